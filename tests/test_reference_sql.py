@@ -1,0 +1,32 @@
+"""Each job with a reference SQL statement returns exactly what DuckDB computes from it."""
+
+from __future__ import annotations
+
+import glob
+import os
+
+import pytest
+
+from leadloom.plans import collect, ingest, insights, outreach, reports, upkeep
+from tests.compare import duckdb_over, normalized, spark_rows
+
+SQL_DIR = os.path.join(os.path.dirname(collect.__file__))
+SQL_FILES = sorted(glob.glob(os.path.join(SQL_DIR, "*.sql")))
+MODULES = (collect, ingest, insights, outreach, reports, upkeep)
+
+
+def job_for(name: str):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("path", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
+def test_matches_reference_sql(spark, sf001, path):
+    name = os.path.basename(path)[:-4]
+    expected = normalized(duckdb_over(sf001).execute(open(path).read()).fetchall())
+    df = job_for(name)(spark, sf001)
+    got = spark_rows(df)
+    assert len(got) == len(expected), (name, len(got), len(expected))
+    assert got == expected
