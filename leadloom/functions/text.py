@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace removed by trim: the Unicode white-space class plus the byte-order mark.
-_EDGE_SPACE = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+# White space of any kind: ASCII, next-line, no-break and the other Unicode spaces,
+# line and paragraph separators, and the byte-order mark. Spelled out as a class
+# because the Unicode-class regex flag is several times slower.
+SPACE_CLASS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+_EDGE_SPACE = "^" + SPACE_CLASS + "+|" + SPACE_CLASS + "+$"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -32,6 +35,11 @@ def trim_space(c: str | Column) -> Column:
     return F.regexp_replace(col(c), _EDGE_SPACE, "")
 
 
+def collapse_space(c: str | Column) -> Column:
+    """Runs of white space become one space, and the edges are trimmed."""
+    return trim_space(F.regexp_replace(col(c), SPACE_CLASS + "+", " "))
+
+
 def ascii_lower(c: str | Column) -> Column:
     """Lower-case ASCII letters only, leaving every other character as it is."""
     return F.translate(col(c), _UPPER, _LOWER)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.phones import messaging_number
-from leadloom.functions.text import present, trim_space
+from leadloom.functions.text import collapse_space, present, trim_space
 from leadloom.session import cut_lineage
 
 MIN_NUMBER_DIGITS = 8
@@ -76,8 +77,7 @@ def contact_identity_clusters(leads: DataFrame, max_rounds: int = 200) -> DataFr
 
 def name_grams(leads: DataFrame) -> DataFrame:
     """(id, city, norm, grams): the set of 3-character pieces of each normalized name."""
-    norm = F.trim(F.regexp_replace(F.lower(F.col("name")), r"(?U)\s+", " "))
-    norm = F.regexp_replace(norm, r"(?U)^\s+|\s+$", "")
+    norm = collapse_space(F.lower(F.col("name")))
     with_norm = leads.filter(F.col("city").isNotNull()).select("id", "city", norm.alias("norm")).filter(
         F.col("norm") != ""
     )
@@ -99,8 +99,9 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     only through those rare prefix grams (per city), verified exactly, and then
     expanded to the leads holding each name. Identical names are never paired.
     """
-    grams = name_grams(leads)
-    names = grams.select("city", "norm", "grams").distinct()
+    # Reused several times below: keep each once instead of re-deriving it from the scan.
+    grams = name_grams(leads).persist(StorageLevel.MEMORY_AND_DISK)
+    names = grams.select("city", "norm", "grams").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     freq = names.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
     ranked = (
         names.select("city", "norm", "grams", F.explode("grams").alias("g"))
@@ -113,18 +114,25 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     prefixes = ranked.select(
         "city", "norm", "grams", F.explode(F.slice("order", 1, prefix_len)).alias("p")
     ).select("city", "norm", "grams", F.col("p.g").alias("g"))
-    a = prefixes.select("city", "g", F.col("norm").alias("na"), F.col("grams").alias("ga"))
-    b = prefixes.select("city", "g", F.col("norm").alias("nb"), F.col("grams").alias("gb"))
-    pairs = (
+    # Pair names through shared prefix grams carrying only the names and set sizes;
+    # the gram sets join back once per distinct candidate pair.
+    keys = prefixes.select("city", "g", "norm", F.size("grams").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    a = keys.select("city", "g", F.col("norm").alias("na"), F.col("n").alias("sa"))
+    b = keys.select("city", "g", F.col("norm").alias("nb"), F.col("n").alias("sb"))
+    candidates = (
         a.join(b, ["city", "g"])
         .filter(F.col("na") < F.col("nb"))
         .filter(
-            (F.size("ga") >= F.size("gb") * F.lit(threshold) - F.lit(1e-9))
-            & (F.size("gb") >= F.size("ga") * F.lit(threshold) - F.lit(1e-9))
+            (F.col("sa") >= F.col("sb") * F.lit(threshold) - F.lit(1e-9))
+            & (F.col("sb") >= F.col("sa") * F.lit(threshold) - F.lit(1e-9))
         )
-        .select("city", "na", "nb", "ga", "gb")
-        .dropDuplicates(["city", "na", "nb"])
+        .select("city", "na", "nb")
+        .distinct()
     )
+    sets = names.select("city", "norm", "grams")
+    pairs = candidates.join(
+        sets.select("city", F.col("norm").alias("na"), F.col("grams").alias("ga")), ["city", "na"]
+    ).join(sets.select("city", F.col("norm").alias("nb"), F.col("grams").alias("gb")), ["city", "nb"])
     inter = F.size(F.array_intersect("ga", "gb"))
     sim = inter / (F.size("ga") + F.size("gb") - inter)
     similar = pairs.select("city", "na", "nb", sim.alias("similarity")).filter(

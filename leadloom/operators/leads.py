@@ -113,13 +113,16 @@ def dedupe_key_columns() -> list[Column]:
 _KEY = ["_k_source", "_k_name", "_k_phone", "_k_job"]
 
 
-def dedupe_insert(stored: DataFrame, batch: DataFrame, order_col: str = "seq") -> DataFrame:
+def dedupe_insert(
+    stored: DataFrame, batch: DataFrame, order_col: str = "seq", id_base: int | None = None
+) -> DataFrame:
     """Judge each batch row against the stored leads and the rows before it.
 
     ``batch`` carries ``order_col`` (unique, orderable) and normalized lead fields.
     Returns the batch with ``outcome`` (``inserted``, ``duplicate``, ``invalid``)
     and ``id``: above every stored id and increasing with ``order_col`` for inserted
-    rows, NULL otherwise. Stored rows never change.
+    rows, NULL otherwise: ``id_base`` (default the largest stored id) + 1 + the
+    order value. Stored rows never change.
 
     Hot keys are safe: the earliest row of each key comes from a grouped minimum
     (combined map-side), and the join back includes the row's own order value, so
@@ -138,7 +141,10 @@ def dedupe_insert(stored: DataFrame, batch: DataFrame, order_col: str = "seq") -
         .filter(F.col("_stored").isNull())
         .select(F.col("_first").alias(order_col), F.lit(True).alias("_new"))
     )
-    max_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    if id_base is None:
+        max_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    else:
+        max_id = F.lit(int(id_base)).cast("long")
     judged = keyed.join(new_firsts, order_col, "left")
     outcome = (
         F.when(~valid, F.lit("invalid"))

@@ -5,16 +5,21 @@ partition. Here the rows are range-partitioned and sorted instead; each partitio
 numbers its own rows and adds the number of rows held by the partitions before it.
 The per-partition counts are one row per partition, so that side table is bounded
 by the partition count, not by the data.
+
+As with ``RDD.zipWithIndex``, the sorted data is read twice (once for the counts,
+once for the rows). With a total order both reads see the same rows in the same
+partitions, and the sorted rows are persisted so the second read is cheap; a
+lost block is recomputed to the same content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.session import cut_lineage
 
 # Above this many rows a top-k is numbered with the distributed method.
 _SMALL_TOP_K = 100_000
@@ -29,8 +34,7 @@ def add_position(df: DataFrame, order: Sequence[Column], name: str, base: int =
         .withColumn("_lp_part", F.spark_partition_id())
         .withColumn("_lp_mid", F.monotonically_increasing_id())
     )
-    # Materialize once so that the counts and the rows come from one and the same run.
-    tagged = cut_lineage(tagged)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_lp_part").agg(F.count(F.lit(1)).alias("_lp_n"))
     offsets = counts.select(
         "_lp_part",

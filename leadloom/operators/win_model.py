@@ -29,7 +29,7 @@ def win_features(leads: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _featurizer() -> Pipeline:
     indexers = [
         StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
         for c in CATEGORICAL
@@ -41,8 +41,11 @@ def _pipeline() -> Pipeline:
         inputCols=[f"o_{c}" for c in CATEGORICAL] + ["f_score", "f_contactable"] + [f"f_has_{c}" for c in PRESENCE],
         outputCol="features",
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, assembler])
+
+
+def _classifier() -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=40)
 
 
 def labelled_leads(leads: DataFrame) -> DataFrame:
@@ -62,11 +65,13 @@ def _p_win(scored: DataFrame) -> F.Column:
 
 def win_probability_model(leads: DataFrame) -> DataFrame:
     """(id, fold, label, p_win): each fold scored by a model fit on the other folds."""
-    data = labelled_leads(leads).cache()
+    labelled = labelled_leads(leads)
+    # The encoding learns only which values exist (no labels), so it is fit once.
+    encoded = _featurizer().fit(labelled).transform(labelled).select("id", "fold", "label", "features").cache()
     parts = []
     for fold in range(FOLDS):
-        model = _pipeline().fit(data.filter(F.col("fold") != fold))
-        scored = model.transform(data.filter(F.col("fold") == fold))
+        model = _classifier().fit(encoded.filter(F.col("fold") != fold))
+        scored = model.transform(encoded.filter(F.col("fold") == fold))
         parts.append(scored.select("id", "fold", "label", _p_win(scored).alias("p_win")))
     out = parts[0]
     for p in parts[1:]:
@@ -82,7 +87,8 @@ def out_of_fold_auc(scored: DataFrame) -> float:
 
 def score_open_leads(leads: DataFrame) -> DataFrame:
     """(id, p_win) for contactable ``new`` leads, from a model fit on every labelled lead."""
-    model = _pipeline().fit(labelled_leads(leads))
+    labelled = labelled_leads(leads)
+    model = Pipeline(stages=[*_featurizer().getStages(), _classifier()]).fit(labelled)
     open_leads = leads.filter((F.col("status") == "new") & (F.col("contactable") == F.lit(True)))
     scored = model.transform(win_features(open_leads))
     return scored.select("id", _p_win(scored).alias("p_win"))

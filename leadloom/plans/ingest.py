@@ -11,7 +11,7 @@ from leadloom.operators import ingest as ig
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.plans.collect import landed_sources
-from leadloom.session import read_table, use_utc
+from leadloom.session import is_complete, read_table, use_utc
 from leadloom.sources import imports as im
 
 DEFAULT_INGEST_AT = "2026-08-31 09:00:00"
@@ -60,8 +60,6 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.ingest_report(judged_batch(spark, data_dir))
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
 
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_INGEST_AT) -> dict[str, str]:
@@ -76,9 +74,9 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     stamp = str(as_of).replace(" ", "T").replace(":", "")
     base = os.path.join(out_dir, f"ingest_{stamp}")
     paths = {name: os.path.join(base, name) for name in ("judged", "leads", "report")}
-    if all(_done(p) for p in paths.values()):
+    if all(is_complete(spark, p) for p in paths.values()):
         return paths
-    if not _done(paths["judged"]):
+    if not is_complete(spark, paths["judged"]):
         judged_batch(spark, data_dir).write.mode("overwrite").parquet(paths["judged"])
     judged = spark.read.parquet(paths["judged"])
     stored = read_table(spark, data_dir, "leads").select(*LEAD_COLUMNS)
@@ -112,10 +110,10 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     stamp = str(as_of).replace(" ", "T").replace(":", "")
     base = os.path.join(out_dir, f"import_{stamp}")
     paths = {name: os.path.join(base, name) for name in ("judged", "leads", "quarantine", "counts")}
-    if all(_done(p) for p in paths.values()):
+    if all(is_complete(spark, p) for p in paths.values()):
         return paths
     stored = read_table(spark, data_dir, "leads")
-    if not _done(paths["judged"]):
+    if not is_complete(spark, paths["judged"]):
         im.judge_import_lines(stored, read_table(spark, data_dir, "lead_imports")).write.mode("overwrite").parquet(
             paths["judged"]
         )

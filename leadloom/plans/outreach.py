@@ -14,7 +14,7 @@ from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
 from leadloom.operators import ingest as ig
 from leadloom.plans.ingest import judged_batch, run_ingest
-from leadloom.session import read_table, use_utc
+from leadloom.session import is_complete, read_table, use_utc
 
 DEFAULT_AS_OF = "2026-08-31"
 DEFAULT_RUN_DAY = "2026-09-01"
@@ -151,7 +151,7 @@ def run_daily(
     outbox_path = os.path.join(out_dir, f"outbox_{day.isoformat()}")
     paths = run_ingest(spark, data_dir, out_dir, f"{day.isoformat()} 09:00:00")
     paths = dict(paths, outbox=outbox_path)
-    if os.path.exists(os.path.join(outbox_path, "_SUCCESS")):
+    if is_complete(spark, outbox_path):
         return paths
     leads = spark.read.parquet(paths["leads"])
     _plan(spark, data_dir, leads, day.isoformat(), limits, whatsapp_enabled, seed).write.mode("overwrite").parquet(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +76,9 @@ def write_leads_csv(rows: DataFrame, path: str) -> str:
         .option("nullValue", "")
         .csv(path)
     )
-    parts = [p for p in os.listdir(path) if p.startswith("part-") and p.endswith(".csv")]
-    return os.path.join(path, parts[0]) if parts else path
+    written = rows.sparkSession.read.format("binaryFile").load(path.rstrip("/") + "/part-*.csv").select("path")
+    first = written.first()
+    return first["path"] if first is not None else path
 
 
 def lead_stats(spark: SparkSession, data_dir: str) -> DataFrame:

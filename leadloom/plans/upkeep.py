@@ -12,7 +12,7 @@ from leadloom.operators import changes as ch
 from leadloom.operators import messages as ms
 from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
-from leadloom.session import read_table, use_utc
+from leadloom.session import is_complete, read_table, use_utc
 
 EDIT_OUTPUT = ("id", "status", "priority", "notes", "follow_up_date")
 
@@ -100,13 +100,11 @@ def apply_template_changes(
     return ms.apply_template_changes(read_table(spark, data_dir, "message_templates"), adds, set_default, deletes)
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write a new table snapshot; an existing complete snapshot is kept as it is."""
-    if not _done(path):
+    if not is_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
     return path
 
@@ -134,7 +132,7 @@ def store_receipts(spark, leads_path: str, log_path: str, receipts: DataFrame, o
     a new leads snapshot. Sends already in the log are skipped, so a replay adds nothing."""
     use_utc(spark)
     leads = spark.read.parquet(leads_path)
-    logged = spark.read.parquet(log_path) if os.path.exists(log_path) else None
+    logged = spark.read.parquet(log_path) if is_complete(spark, log_path) else None
     contacted, new_log = ch.record_delivery_receipts(leads, receipts, after_id)
     if logged is not None:
         new_log = new_log.join(logged.select("lead_id", "channel", "sent_at"), ["lead_id", "channel", "sent_at"], "left_anti")

@@ -42,8 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for tables a job writes for itself."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{os.getpid()}-{next(_COUNTER)}"
 
 
 def _counter():
@@ -56,6 +56,21 @@ def _counter():
 _COUNTER = _counter()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists, on any file system Spark can read."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return not spark.read.format("binaryFile").load(path).select("path").isEmpty()
+    except AnalysisException:
+        return False
+
+
+def is_complete(spark: SparkSession, table_path: str) -> bool:
+    """Whether a table folder was completely written (it has the ``_SUCCESS`` marker)."""
+    return path_exists(spark, table_path.rstrip("/") + "/_SUCCESS")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and restart its lineage there."""
     checkpoint_dir(df.sparkSession)

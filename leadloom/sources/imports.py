@@ -62,12 +62,13 @@ def score_imports(lead_imports: DataFrame) -> DataFrame:
     return normalize_leads(lead_imports).select("import_id", lead_score().alias("score"))
 
 
-def judge_import_lines(stored: DataFrame, lead_imports: DataFrame) -> DataFrame:
+def judge_import_lines(stored: DataFrame, lead_imports: DataFrame, id_base: int | None = None) -> DataFrame:
     """Every line with its outcome (``rejected``, ``invalid``, ``duplicate``, ``inserted``),
-    normalized fields, score and the id given to inserted lines."""
+    normalized fields, score and the id given to inserted lines (``id_base`` + 1 +
+    import_id; ``id_base`` defaults to the largest stored id)."""
     parsed = parse_import_lines(lead_imports)
     records = apply_insert_defaults(parsed.filter("is_record")).withColumn("score", lead_score())
-    judged = dedupe_insert(stored, records, order_col="import_id")
+    judged = dedupe_insert(stored, records, order_col="import_id", id_base=id_base)
     rejected = parsed.filter(~F.col("is_record")).select(
         "import_id", "file_name", "line_no", "landed_at", F.lit("rejected").alias("outcome")
     )

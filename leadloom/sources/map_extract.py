@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.phones import messaging_number
 from leadloom.functions.text import blank_to_null, present
 from leadloom.operators.positions import add_position
+from leadloom.session import cut_lineage
 
 EARTH_RADIUS_M = 6_371_000.0
 DEFAULT_RADIUS_M = 6000.0
@@ -254,7 +255,7 @@ def uncovered_businesses(
     niche_tags: DataFrame,
     centres: DataFrame,
     radius_m: float = DEFAULT_RADIUS_M,
-    levels_deg: Sequence[float] = (0.5, 2.0, 6.0, 30.0, 180.0),
+    levels_deg: Sequence[float] = (1.0, 10.0, 180.0),
 ) -> DataFrame:
     """Named niche businesses outside every search circle, with their nearest centre.
 
@@ -274,7 +275,7 @@ def uncovered_businesses(
         .join(profiles, ["type", "id"])
     )
     covered = within_radius(elements, centres, radius_m).select("type", "id").distinct()
-    remaining = candidates.join(covered, ["type", "id"], "left_anti")
+    remaining = cut_lineage(candidates.join(covered, ["type", "id"], "left_anti"))
     results = []
     for level, size in enumerate(levels_deg):
         n_lon = int(round(360.0 / size))
@@ -324,10 +325,12 @@ def uncovered_businesses(
                 F.cos(F.radians(F.col("plat"))) * F.lit(math.sin(math.radians(min(size, 90.0))))
             )
             done = best.filter(F.col("m.d") <= F.least(lat_bound, lon_bound))
+        done = cut_lineage(done)
         results.append(
             done.select("type", "id", "name", F.col("m.c").alias("nearest_city"), F.col("m.d").alias("distance_m"))
         )
-        remaining = remaining.join(done.select("type", "id"), ["type", "id"], "left_anti")
+        if level < len(levels_deg) - 1:
+            remaining = cut_lineage(remaining.join(done.select("type", "id"), ["type", "id"], "left_anti"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
