@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.emails import page_emails
 from leadloom.functions.text import present, trim_space
-from leadloom.sources.site_pages import mailto_of
+from leadloom.sources.site_pages import mailto_of, may_have_mailto
 
 # Paths tried on a lead's site, in order.
 CONTACT_PATHS = ("", "/contact", "/contact-us", "/about", "/about-us")
@@ -34,12 +34,14 @@ def page_answers(site_pages: DataFrame) -> DataFrame:
     latest = site_pages.groupBy("url").agg(
         F.min(F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"), F.col("html"))).alias("p")
     )
-    first_email = F.get(page_emails("p.html"), 0)
-    answered = latest.select(
-        "url",
-        F.when(first_email.isNotNull(), first_email).otherwise(mailto_of("p.html")).alias("answer"),
+    pages = latest.select("url", F.col("p.html").alias("html"), F.get(page_emails("p.html"), 0).alias("email"))
+    by_email = pages.filter(F.col("email").isNotNull()).select("url", F.col("email").alias("answer"))
+    by_link = (
+        pages.filter(F.col("email").isNull() & may_have_mailto("html"))
+        .select("url", mailto_of("html").alias("answer"))
+        .filter(F.col("answer").isNotNull())
     )
-    return answered.filter(F.col("answer").isNotNull())
+    return by_email.unionByName(by_link)
 
 
 def enrich_emails(candidates: DataFrame, answers: DataFrame, key: str = "id") -> DataFrame:

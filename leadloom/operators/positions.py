@@ -29,6 +29,9 @@ _LOW_BITS = (1 << 33) - 1
 
 def add_position(df: DataFrame, order: Sequence[Column], name: str, base: int = 0) -> DataFrame:
     """Add ``name``: the row's position in ``order`` (which should be total), from ``base``."""
+    # The range partitioner samples its input in a job of its own before sorting it:
+    # keep the input so that an expensive upstream plan runs once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
         df.orderBy(*order)
         .withColumn("_lp_part", F.spark_partition_id())

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import ingest as ig
-from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults
+from leadloom.operators.changes import refresh_leads_state
+from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, empty_leads
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.plans.collect import landed_sources
-from leadloom.session import is_complete, read_table, use_utc
+from leadloom.session import cut_lineage, is_complete, read_table, use_utc
 from leadloom.sources import imports as im
 
 DEFAULT_INGEST_AT = "2026-08-31 09:00:00"
@@ -125,3 +126,39 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(paths["counts"])
     return paths
 
+
+
+def rebuild_leads_from_history(spark: SparkSession, data_dir: str, ingest_at: str | None = None) -> DataFrame:
+    """Backfill the leads table from history alone, replayed in time order.
+
+    1. One ingest of every landed response into an empty table, created at
+       ``ingest_at`` (default: the earliest fetch time among landed pages).
+    2. Every import line in import order, judged against the ingested rows and the
+       earlier lines, created at its file's landing time.
+    3. User edits and delivery receipts replayed by event time.
+
+    Ids follow the replay (ingest candidates, then import lines). Edits and
+    receipts address leads by id, so they land on the rebuilt numbering.
+    """
+    use_utc(spark)
+    if ingest_at is None:
+        first = (
+            read_table(spark, data_dir, "search_pages").select("fetched_at")
+            .unionByName(read_table(spark, data_dir, "site_pages").select("fetched_at"))
+            .agg(F.min("fetched_at"))
+            .first()[0]
+        )
+        ingest_at = str(first) if first is not None else "1970-01-01 00:00:00"
+    empty = empty_leads(spark)
+    judged = ig.judge_candidates(empty, candidates(spark, data_dir), read_table(spark, data_dir, "site_pages"))
+    # Each step's result is materialized once; the next step reads it several times.
+    ingested = cut_lineage(ig.new_lead_rows(judged, ingest_at).select(*LEAD_COLUMNS))
+    lines = read_table(spark, data_dir, "lead_imports")
+    imported = cut_lineage(im.judge_import_lines(ingested, lines).filter(F.col("outcome") == "inserted"))
+    imported_rows = im.imported_leads(imported, ingest_at).drop("created_at").join(
+        imported.select("id", F.col("landed_at").alias("created_at")), "id"
+    ).select(*LEAD_COLUMNS)
+    rebuilt = ingested.unionByName(imported_rows)
+    return refresh_leads_state(
+        rebuilt, read_table(spark, data_dir, "lead_edits"), read_table(spark, data_dir, "delivery_receipts")
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from leadloom.functions.emails import page_emails
 from leadloom.sources.html_text import first_mailto
 
-# Pages that could hold a mail link after entity decoding: an anchor with an href.
-_MAY_LINK = r"(?i)<a\s[^>]*href"
+# Pages that could hold a mail link: an href whose value starts with "m" or with an
+# entity (which may decode to "m"). Only these pages go to the HTML parser.
+_MAY_LINK = r"""[Hh][Rr][Ee][Ff]\s*=\s*["']?(m|&)"""
 
 
 @F.pandas_udf(T.StringType())
@@ -38,18 +39,26 @@ def extract_emails(site_pages: DataFrame) -> DataFrame:
     )
 
 
+def may_have_mailto(html_col: str = "html"):
+    """Cheap test that rules out pages without any possible mail link."""
+    return F.col(html_col).rlike(_MAY_LINK)
+
+
 def mailto_of(html_col: str = "html"):
     """The first mail link of a page ('' when empty), NULL without one.
 
-    The HTML parser runs only for pages that have an anchor with an href.
+    A Python UDF runs for every row that reaches it, whatever condition surrounds
+    it, so callers filter with :func:`may_have_mailto` first.
     """
-    html = F.col(html_col)
-    return F.when(html.rlike(_MAY_LINK), _first_mailto(html))
+    return _first_mailto(F.col(html_col))
 
 
 def extract_mailto(site_pages: DataFrame) -> DataFrame:
     """(url, fetched_at, mailto) for pages that have a mail link."""
-    found = distinct_pages(site_pages).select(
-        "url", "fetched_at", "_html_sha", mailto_of().alias("mailto")
-    ).filter(F.col("mailto").isNotNull())
+    found = (
+        distinct_pages(site_pages)
+        .filter(may_have_mailto())
+        .select("url", "fetched_at", "_html_sha", mailto_of().alias("mailto"))
+        .filter(F.col("mailto").isNotNull())
+    )
     return found.dropDuplicates(["url", "fetched_at", "_html_sha"]).select("url", "fetched_at", "mailto")

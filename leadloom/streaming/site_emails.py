@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.emails import page_emails
 from leadloom.operators.enrich import candidate_urls
-from leadloom.sources.site_pages import mailto_of
+from leadloom.sources.site_pages import mailto_of, may_have_mailto
 from leadloom.streaming.common import landing_stream, latest_per_key, read_batches, write_batch
 
 ANSWER_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("email", T.StringType()), T.StructField("found_rank", T.IntegerType())])
@@ -79,13 +79,19 @@ def start_site_emails(
     """
     cands = candidate_urls(spark.read.parquet(leads_path))
     pages = landing_stream(spark, source_dir, schema, files_per_batch)
-    first_email = F.get(page_emails("html"), 0)
-    answered = pages.select(
-        "url",
-        "html",
-        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("t"),
-        F.when(first_email.isNotNull(), first_email).otherwise(mailto_of("html")).alias("answer"),
+    timed = pages.select(
+        "url", "html", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("t"),
+        F.get(page_emails("html"), 0).alias("email"),
     )
+    # Only pages without an address and with a possible mail link reach the parser.
+    by_email = timed.filter(F.col("email").isNotNull()).select("url", "html", "t", F.col("email").alias("answer"))
+    by_link = timed.filter(F.col("email").isNull() & may_have_mailto("html")).select(
+        "url", "html", "t", mailto_of("html").alias("answer")
+    )
+    neither = timed.filter(F.col("email").isNull() & ~may_have_mailto("html")).select(
+        "url", "html", "t", F.lit(None).cast("string").alias("answer")
+    )
+    answered = by_email.unionByName(by_link).unionByName(neither)
     routed = answered.join(cands, "url")
     changes = routed.groupBy("id").applyInPandasWithState(
         _update, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
