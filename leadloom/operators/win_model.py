@@ -53,7 +53,7 @@ def labelled_leads(leads: DataFrame) -> DataFrame:
     reached = leads.filter(F.col("contacted_at").isNotNull())
     labels = reached.select(
         "id",
-        (F.col("status") == "won").cast("int").alias("label"),
+        F.coalesce(F.col("status") == "won", F.lit(False)).cast("int").alias("label"),
         F.pmod(F.col("id"), F.lit(FOLDS)).cast("int").alias("fold"),
     )
     return win_features(reached).join(labels, "id")

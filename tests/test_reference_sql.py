@@ -22,11 +22,19 @@ def job_for(name: str):
     raise LookupError(name)
 
 
+SCALES = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("path", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
-def test_matches_reference_sql(spark, sf001, path):
+def test_matches_reference_sql(spark, data_root, scale, path):
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     name = os.path.basename(path)[:-4]
-    expected = normalized(duckdb_over(sf001).execute(open(path).read()).fetchall())
-    df = job_for(name)(spark, sf001)
+    with open(path) as f:
+        expected = normalized(duckdb_over(data_dir).execute(f.read()).fetchall())
+    df = job_for(name)(spark, data_dir)
     got = spark_rows(df)
     assert len(got) == len(expected), (name, len(got), len(expected))
     assert got == expected
