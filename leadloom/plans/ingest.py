@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import ingest as ig
-from leadloom.operators.changes import refresh_leads_state
+from leadloom.operators import changes as ch
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, empty_leads
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.plans.collect import landed_sources
@@ -159,6 +159,6 @@ def rebuild_leads_from_history(spark: SparkSession, data_dir: str, ingest_at: st
         imported.select("id", F.col("landed_at").alias("created_at")), "id"
     ).select(*LEAD_COLUMNS)
     rebuilt = ingested.unionByName(imported_rows)
-    return refresh_leads_state(
+    return ch.refresh_leads_state(
         rebuilt, read_table(spark, data_dir, "lead_edits"), read_table(spark, data_dir, "delivery_receipts")
     )

@@ -17,8 +17,9 @@ MODULES = (collect, ingest, insights, outreach, reports, upkeep)
 
 def job_for(name: str):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and fn.__module__ == m.__name__:
+            return fn
     raise LookupError(name)
 
 
