@@ -16,41 +16,61 @@ from pyspark.sql.types import StructType
 from leadloom.streaming.common import BATCH, landing_stream, read_batches, write_batch
 
 # A change: an insert carries the lead's source and status, an edit the new status.
+# Inserts come before the edits of the same lead.
 CHANGE_SCHEMA = T.StructType([T.StructField("ord", T.LongType()), T.StructField("lead_id", T.LongType()), T.StructField("is_insert", T.BooleanType()), T.StructField("source", T.StringType()), T.StructField("status", T.StringType())])
 DELTA_SCHEMA = "dimension STRING, value STRING, delta BIGINT"
-STATE_SCHEMA = "known BOOLEAN, source STRING, status STRING"
+STATE_SCHEMA = "status STRING"
 COUNT_SCHEMA = T.StructType([T.StructField("dimension", T.StringType()), T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def _deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Turn one lead's changes (in order) into +1/-1 count deltas, remembering its status."""
-    known, source, status = state.get if state.exists else (False, None, None)
-    out = []
-    events = pd.concat(list(batches)).sort_values("ord")
-    for is_insert, src, new_status in zip(events["is_insert"], events["source"], events["status"]):
-        if is_insert:
-            if not known:
-                out += [("total", None, 1), ("status", new_status, 1), ("source", src, 1)]
-                known, source, status = True, src, new_status
-        elif known:
-            out += [("status", status, -1), ("status", new_status, 1)]
-            status = new_status
-    state.update((known, source, status))
-    yield pd.DataFrame(out, columns=["dimension", "value", "delta"])
+def _edit_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One lead's status edits (in order) as -1/+1 count deltas.
+
+    The status an edit replaces is the one set by the lead's previous edit (kept in
+    state), or the stored status for its first edit.
+    """
+    events = pd.concat(list(batches))
+    if len(events) > 1:
+        events = events.sort_values("ord")
+    status = state.get[0] if state.exists else events["stored_status"].iloc[0]
+    old, new = [], []
+    for value in events["status"]:
+        old.append(status)
+        new.append(value)
+        status = value
+    state.update((status,))
+    n = len(new)
+    yield pd.DataFrame(
+        {"dimension": ["status"] * (2 * n), "value": old + new, "delta": [-1] * n + [1] * n}
+    )
 
 
 def start_lead_stats(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, leads_path: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep (dimension, value, count) current; every micro-batch writes the full counts.
 
-    Per-lead status lives in checkpointed state (so an edit knows the status it
-    replaces); the counts are the previous batch's counts plus this batch's deltas.
+    Inserts add to the counts directly. Only leads that get status edits keep
+    state (their latest status); an edit's previous status comes from that state,
+    or from the stored leads table for the lead's first edit. The counts are the
+    previous batch's counts plus this batch's deltas.
     """
     changes = landing_stream(spark, source_dir, CHANGE_SCHEMA, files_per_batch)
-    deltas = changes.groupBy("lead_id").applyInPandasWithState(
-        _deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    inserts = changes.filter("is_insert").select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value")),
+                F.struct(F.lit("status").alias("dimension"), F.col("status").alias("value")),
+                F.struct(F.lit("source").alias("dimension"), F.col("source").alias("value")),
+            )
+        ).alias("d")
+    ).select("d.dimension", "d.value", F.lit(1).cast("long").alias("delta"))
+    stored = spark.read.parquet(leads_path).select(F.col("id").alias("lead_id"), F.col("status").alias("stored_status"))
+    edits = changes.filter(~F.col("is_insert")).join(stored, "lead_id").select("ord", "lead_id", "status", "stored_status")
+    edit_deltas = edits.groupBy("lead_id").applyInPandasWithState(
+        _edit_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    deltas = inserts.unionByName(edit_deltas)
     base = os.path.join(out_dir, "lead_stats")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
