@@ -6,7 +6,6 @@ writes as a new snapshot next to the one it read.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame

@@ -172,7 +172,8 @@ def frequent_email_domains(leads: DataFrame, min_share: float = 0.01) -> DataFra
 
 def contact_latency_quantiles(leads: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per source: count and the 50th, 90th and 99th percentile hours to first contact."""
-    wait = (F.unix_micros(F.col("contacted_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    micros = F.unix_micros(F.col("contacted_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    wait = micros / F.lit(3_600_000_000.0)
     timed = leads.filter(F.col("contacted_at").isNotNull() & (F.col("contacted_at") >= F.col("created_at")))
     q = F.percentile_approx(wait, [0.5, 0.9, 0.99], accuracy)
     return timed.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(

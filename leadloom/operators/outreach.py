@@ -177,7 +177,14 @@ def plan_due_followups(
     )
 
 
-def followup_counts(leads: DataFrame, accepted: DataFrame, templates: DataFrame, as_of, weekdays=(0, 1, 2, 3, 4, 5, 6), seed: str = "2026-08-31") -> DataFrame:
+def followup_counts(
+    leads: DataFrame,
+    accepted: DataFrame,
+    templates: DataFrame,
+    as_of,
+    weekdays=(0, 1, 2, 3, 4, 5, 6),
+    seed: str = "2026-08-31",
+) -> DataFrame:
     """eligible (planned follow-ups) and total (stale leads) for a follow-up run."""
     total = stale_followups(leads, as_of).agg(F.count(F.lit(1))).scalar()
     planned = plan_due_followups(leads, accepted, templates, as_of, weekdays, seed)

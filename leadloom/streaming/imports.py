@@ -14,8 +14,22 @@ from leadloom.operators.leads import LEAD_COLUMNS
 from leadloom.sources import imports as im
 from leadloom.streaming.common import landing_stream, read_batches, write_batch
 
-JUDGED_SCHEMA = T.StructType([T.StructField("import_id", T.LongType()), T.StructField("outcome", T.StringType()), T.StructField("id", T.LongType()), T.StructField("score", T.IntegerType())])
-QUARANTINE_SCHEMA = T.StructType([T.StructField("import_id", T.LongType()), T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("reason", T.StringType())])
+JUDGED_SCHEMA = T.StructType(
+    [
+        T.StructField("import_id", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("score", T.IntegerType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("import_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def start_import_stream(

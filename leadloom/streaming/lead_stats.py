@@ -11,16 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from leadloom.streaming.common import BATCH, landing_stream, read_batches, write_batch
 
 # A change: an insert carries the lead's source and status, an edit the new status.
 # Inserts come before the edits of the same lead.
-CHANGE_SCHEMA = T.StructType([T.StructField("ord", T.LongType()), T.StructField("lead_id", T.LongType()), T.StructField("is_insert", T.BooleanType()), T.StructField("source", T.StringType()), T.StructField("status", T.StringType())])
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("ord", T.LongType()),
+        T.StructField("lead_id", T.LongType()),
+        T.StructField("is_insert", T.BooleanType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
 DELTA_SCHEMA = "dimension STRING, value STRING, delta BIGINT"
 STATE_SCHEMA = "status STRING"
-COUNT_SCHEMA = T.StructType([T.StructField("dimension", T.StringType()), T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
+COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("dimension", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
 
 
 def _edit_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

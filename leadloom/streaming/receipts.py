@@ -20,10 +20,37 @@ from leadloom.streaming.common import (
 
 LATENESS = "7 days"
 
-SEND_COUNT_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("channel", T.StringType()), T.StructField("sent", T.LongType())])
-HEALTH_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("channel", T.StringType()), T.StructField("attempts", T.LongType()), T.StructField("failures", T.LongType()), T.StructField("failure_rate", T.DoubleType())])
-LOG_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("lead_id", T.LongType()), T.StructField("channel", T.StringType()), T.StructField("sent_at", T.TimestampNTZType()), T.StructField("day", T.DateType())])
-CONTACT_SCHEMA = T.StructType([T.StructField("lead_id", T.LongType()), T.StructField("contacted_at", T.TimestampNTZType())])
+SEND_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("sent", T.LongType()),
+    ]
+)
+HEALTH_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("attempts", T.LongType()),
+        T.StructField("failures", T.LongType()),
+        T.StructField("failure_rate", T.DoubleType()),
+    ]
+)
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("lead_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+CONTACT_SCHEMA = T.StructType(
+    [
+        T.StructField("lead_id", T.LongType()),
+        T.StructField("contacted_at", T.TimestampNTZType()),
+    ]
+)
 
 
 def _event_time(receipts: DataFrame) -> DataFrame:

@@ -18,7 +18,13 @@ from leadloom.operators.enrich import candidate_urls
 from leadloom.sources.site_pages import mailto_of, may_have_mailto
 from leadloom.streaming.common import landing_stream, latest_per_key, read_batches, write_batch
 
-ANSWER_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("email", T.StringType()), T.StructField("found_rank", T.IntegerType())])
+ANSWER_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("found_rank", T.IntegerType()),
+    ]
+)
 OUT_SCHEMA = "id BIGINT, email STRING, found_rank INT"
 # Per lead: the latest page seen at each candidate rank, and the answer last emitted.
 STATE_SCHEMA = (

@@ -1,6 +1,5 @@
 """Field rules: messaging numbers, scores, spam scores and hand-typed dates."""
 
-from pyspark.sql import functions as F
 
 from leadloom.functions.dates import strict_date
 from leadloom.functions.phones import messaging_number
@@ -63,4 +62,3 @@ def test_strict_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strict_date("t")).collect()]
     assert [str(g) if g else None for g in got] == ["2026-08-05"] + [None] * 8
-    assert F is not None

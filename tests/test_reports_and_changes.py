@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from leadloom.operators import analytics as an
 from leadloom.operators import changes as ch
@@ -147,4 +146,3 @@ def test_template_changes(spark):
     out = apply_template_changes(templates, [("email", None, "S", "m", None, True)], [2, 42], [1])
     got = {r.id: (r.channel, r.is_default) for r in out.collect()}
     assert got == {2: ("whatsapp", True), 3: ("email", True), 4: ("email", True)}
-    assert F is not None
