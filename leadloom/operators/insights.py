@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +98,9 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     only through those rare prefix grams (per city), verified exactly, and then
     expanded to the leads holding each name. Identical names are never paired.
     """
-    # Reused several times below: keep each once instead of re-deriving it from the scan.
-    grams = name_grams(leads).persist(StorageLevel.MEMORY_AND_DISK)
-    names = grams.select("city", "norm", "grams").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Reused several times below: materialize each once instead of re-deriving it from the scan.
+    grams = cut_lineage(name_grams(leads))
+    names = cut_lineage(grams.select("city", "norm", "grams").distinct())
     freq = names.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
     ranked = (
         names.select("city", "norm", "grams", F.explode("grams").alias("g"))
@@ -116,7 +115,7 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     ).select("city", "norm", "grams", F.col("p.g").alias("g"))
     # Pair names through shared prefix grams carrying only the names and set sizes;
     # the gram sets join back once per distinct candidate pair.
-    keys = prefixes.select("city", "g", "norm", F.size("grams").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = cut_lineage(prefixes.select("city", "g", "norm", F.size("grams").alias("n")))
     a = keys.select("city", "g", F.col("norm").alias("na"), F.col("n").alias("sa"))
     b = keys.select("city", "g", F.col("norm").alias("nb"), F.col("n").alias("sb"))
     candidates = (

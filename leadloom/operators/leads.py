@@ -145,11 +145,9 @@ def dedupe_insert(
         .groupBy(*_KEY)
         .agg(F.min(order_col).alias("_first"))
     )
-    stored_keys = stored.select(*dedupe_key_columns()).distinct().withColumn("_stored", F.lit(True))
-    new_firsts = (
-        firsts.join(stored_keys, _KEY, "left")
-        .filter(F.col("_stored").isNull())
-        .select(F.col("_first").alias(order_col), F.lit(True).alias("_new"))
+    # An anti-join needs no de-duplication of the stored keys.
+    new_firsts = firsts.join(stored.select(*dedupe_key_columns()), _KEY, "left_anti").select(
+        F.col("_first").alias(order_col), F.lit(True).alias("_new")
     )
     if id_base is None:
         max_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()

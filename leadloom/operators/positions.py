@@ -6,10 +6,9 @@ numbers its own rows and adds the number of rows held by the partitions before i
 The per-partition counts are one row per partition, so that side table is bounded
 by the partition count, not by the data.
 
-As with ``RDD.zipWithIndex``, the sorted data is read twice (once for the counts,
-once for the rows). With a total order both reads see the same rows in the same
-partitions, and the sorted rows are persisted so the second read is cheap; a
-lost block is recomputed to the same content.
+The sorted rows are checkpointed once (the counts and the numbering then read the
+same materialized rows), and the input is held only while the range partitioner
+samples it and the sort runs, so an expensive upstream plan is computed once.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.session import cut_lineage
 
 # Above this many rows a top-k is numbered with the distributed method.
 _SMALL_TOP_K = 100_000
@@ -30,14 +30,14 @@ _LOW_BITS = (1 << 33) - 1
 def add_position(df: DataFrame, order: Sequence[Column], name: str, base: int = 0) -> DataFrame:
     """Add ``name``: the row's position in ``order`` (which should be total), from ``base``."""
     # The range partitioner samples its input in a job of its own before sorting it:
-    # keep the input so that an expensive upstream plan runs once.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = (
-        df.orderBy(*order)
+    # hold the input until the sorted rows are materialized.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = cut_lineage(
+        held.orderBy(*order)
         .withColumn("_lp_part", F.spark_partition_id())
         .withColumn("_lp_mid", F.monotonically_increasing_id())
     )
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    held.unpersist()
     counts = tagged.groupBy("_lp_part").agg(F.count(F.lit(1)).alias("_lp_n"))
     offsets = counts.select(
         "_lp_part",

@@ -38,7 +38,7 @@ def blacklist_add(blacklist: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Returns every request with ``accepted`` and its phone and email ('' as NULL).
     """
     spark = blacklist.sparkSession
-    requests = _requests(blacklist).cache()
+    requests = cut_lineage(_requests(blacklist))
     pending = cut_lineage(requests.select("id", "phone", "email"))
     accepted_parts: list[DataFrame] = []
     for _ in range(max_rounds):

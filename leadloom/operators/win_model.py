@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import present
+from leadloom.session import cut_lineage
 
 CATEGORICAL = ("source", "category", "city", "priority")
 PRESENCE = ("phone", "whatsapp", "email", "website")
@@ -67,7 +68,7 @@ def win_probability_model(leads: DataFrame) -> DataFrame:
     """(id, fold, label, p_win): each fold scored by a model fit on the other folds."""
     labelled = labelled_leads(leads)
     # The encoding learns only which values exist (no labels), so it is fit once.
-    encoded = _featurizer().fit(labelled).transform(labelled).select("id", "fold", "label", "features").cache()
+    encoded = cut_lineage(_featurizer().fit(labelled).transform(labelled).select("id", "fold", "label", "features"))
     parts = []
     for fold in range(FOLDS):
         model = _classifier().fit(encoded.filter(F.col("fold") != fold))
