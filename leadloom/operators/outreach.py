@@ -204,8 +204,9 @@ def outreach_backlog_days(leads: DataFrame, accepted: DataFrame, limits: Mapping
                 F.lit(channel).alias("channel"),
                 "waiting",
                 F.lit(int(limit)).alias("daily_limit"),
+                # No allowance means the queue never clears: days is NULL then.
                 F.when(F.col("waiting") == 0, F.lit(0))
-                .otherwise(F.ceil(F.col("waiting") / F.lit(int(limit))))
+                .when(F.lit(int(limit)) > 0, F.ceil(F.col("waiting") / F.lit(max(int(limit), 1))))
                 .cast("long")
                 .alias("days"),
             )
