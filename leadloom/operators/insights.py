@@ -95,8 +95,9 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     Exact prefix filtering: grams are ordered by how rare they are overall; two
     gram sets with Jaccard similarity at least t must share one of the first
     |A| - ceil(t |A|) + 1 grams of each. Pairs of distinct names are generated
-    only through those rare prefix grams (per city), verified exactly, and then
-    expanded to the leads holding each name. Identical names are never paired.
+    only through those rare prefix grams (per city), pruned by length and by
+    gram position, verified exactly, and then expanded to the leads holding each
+    name. Identical names are never paired.
     """
     # Reused several times below: materialize each once instead of re-deriving it from the scan.
     grams = cut_lineage(name_grams(leads))
@@ -111,19 +112,24 @@ def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     size = F.size("grams")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
     prefixes = ranked.select(
-        "city", "norm", "grams", F.explode(F.slice("order", 1, prefix_len)).alias("p")
-    ).select("city", "norm", "grams", F.col("p.g").alias("g"))
-    # Pair names through shared prefix grams carrying only the names and set sizes;
-    # the gram sets join back once per distinct candidate pair.
-    keys = cut_lineage(prefixes.select("city", "g", "norm", F.size("grams").alias("n")))
-    a = keys.select("city", "g", F.col("norm").alias("na"), F.col("n").alias("sa"))
-    b = keys.select("city", "g", F.col("norm").alias("nb"), F.col("n").alias("sb"))
+        "city", "norm", "grams", F.posexplode(F.slice("order", 1, prefix_len)).alias("i", "p")
+    ).select("city", "norm", "grams", "i", F.col("p.g").alias("g"))
+    # Pair names through shared prefix grams carrying only the names, set sizes and
+    # gram positions; the gram sets join back once per distinct candidate pair.
+    keys = cut_lineage(prefixes.select("city", "g", "norm", F.size("grams").alias("n"), "i"))
+    a = keys.select("city", "g", F.col("norm").alias("na"), F.col("n").alias("sa"), F.col("i").alias("ia"))
+    b = keys.select("city", "g", F.col("norm").alias("nb"), F.col("n").alias("sb"), F.col("i").alias("ib"))
+    # Length filter, and the positional filter: at the first shared gram, the
+    # overlap can be at most 1 plus the grams left after it in either name.
+    needed = F.ceil((F.col("sa") + F.col("sb")) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
+    reachable = F.lit(1) + F.least(F.col("sa") - F.col("ia") - 1, F.col("sb") - F.col("ib") - 1)
     candidates = (
         a.join(b, ["city", "g"])
         .filter(F.col("na") < F.col("nb"))
         .filter(
             (F.col("sa") >= F.col("sb") * F.lit(threshold) - F.lit(1e-9))
             & (F.col("sb") >= F.col("sa") * F.lit(threshold) - F.lit(1e-9))
+            & (reachable >= needed)
         )
         .select("city", "na", "nb")
         .distinct()
