@@ -12,7 +12,7 @@ from leadloom.operators import changes as ch
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, empty_leads
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.plans.collect import landed_sources
-from leadloom.session import cut_lineage, is_complete, read_table, use_utc
+from leadloom.session import cut_lineage, read_table, use_utc, write_once
 from leadloom.sources import imports as im
 
 DEFAULT_INGEST_AT = "2026-08-31 09:00:00"
@@ -68,23 +68,19 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
 
     Writes ``leads`` (every stored row unchanged plus the inserted rows, a new
     snapshot beside the one read) and ``report``. The judged batch is written
-    first and both outputs are derived from that copy, so they agree. A run
-    whose outputs exist already is not repeated.
+    first and both outputs are derived from that copy, so they agree. Outputs
+    already complete are not written again. Returns the folder of each output.
     """
     use_utc(spark)
     stamp = str(as_of).replace(" ", "T").replace(":", "")
     base = os.path.join(out_dir, f"ingest_{stamp}")
-    paths = {name: os.path.join(base, name) for name in ("judged", "leads", "report")}
-    if all(is_complete(spark, p) for p in paths.values()):
-        return paths
-    if not is_complete(spark, paths["judged"]):
-        judged_batch(spark, data_dir).write.mode("overwrite").parquet(paths["judged"])
-    judged = spark.read.parquet(paths["judged"])
+    out = {"judged": write_once(judged_batch(spark, data_dir), os.path.join(base, "judged"))}
+    judged = spark.read.parquet(out["judged"])
     stored = read_table(spark, data_dir, "leads").select(*LEAD_COLUMNS)
     new_rows = ig.new_lead_rows(judged, as_of).select(*LEAD_COLUMNS)
-    stored.unionByName(new_rows).write.mode("overwrite").parquet(paths["leads"])
-    ig.ingest_report(judged).write.mode("overwrite").parquet(paths["report"])
-    return paths
+    out["leads"] = write_once(stored.unionByName(new_rows), os.path.join(base, "leads"))
+    out["report"] = write_once(ig.ingest_report(judged), os.path.join(base, "report"))
+    return out
 
 
 def normalize_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +106,18 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     use_utc(spark)
     stamp = str(as_of).replace(" ", "T").replace(":", "")
     base = os.path.join(out_dir, f"import_{stamp}")
-    paths = {name: os.path.join(base, name) for name in ("judged", "leads", "quarantine", "counts")}
-    if all(is_complete(spark, p) for p in paths.values()):
-        return paths
     stored = read_table(spark, data_dir, "leads")
-    if not is_complete(spark, paths["judged"]):
-        im.judge_import_lines(stored, read_table(spark, data_dir, "lead_imports")).write.mode("overwrite").parquet(
-            paths["judged"]
-        )
-    judged = spark.read.parquet(paths["judged"])
-    stored.select(*LEAD_COLUMNS).unionByName(im.imported_leads(judged, as_of)).write.mode("overwrite").parquet(
-        paths["leads"]
+    lines = read_table(spark, data_dir, "lead_imports")
+    out = {"judged": write_once(im.judge_import_lines(stored, lines), os.path.join(base, "judged"))}
+    judged = spark.read.parquet(out["judged"])
+    out["leads"] = write_once(
+        stored.select(*LEAD_COLUMNS).unionByName(im.imported_leads(judged, as_of)), os.path.join(base, "leads")
+    )
+    out["quarantine"] = write_once(im.quarantine(judged), os.path.join(base, "quarantine"))
+    out["counts"] = write_once(
+        judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines")), os.path.join(base, "counts")
     )
-    im.quarantine(judged).write.mode("overwrite").parquet(paths["quarantine"])
-    judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(paths["counts"])
-    return paths
+    return out
 
 
 

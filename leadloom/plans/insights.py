@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import enrich as en
 from leadloom.operators import insights as ins
 from leadloom.operators import win_model as wm
-from leadloom.session import read_table, use_utc
+from leadloom.session import read_table, use_utc, write_once
 
 
 def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,13 @@ def enrich_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: website-only leads, those with pages landed and those enriched."""
     return en.enrichment_coverage(_leads(spark, data_dir), read_table(spark, data_dir, "site_pages"))
+
+
+def run_win_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, object]:
+    """Write out-of-fold scores and open-lead scores, and report the out-of-fold ROC area."""
+    leads = _leads(spark, data_dir)
+    paths = {
+        "folds": write_once(wm.win_probability_model(leads), os.path.join(out_dir, "win_folds")),
+        "open": write_once(wm.score_open_leads(leads), os.path.join(out_dir, "win_open_leads")),
+    }
+    return dict(paths, auc=wm.out_of_fold_auc(spark.read.parquet(paths["folds"])))

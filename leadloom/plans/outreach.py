@@ -14,7 +14,7 @@ from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
 from leadloom.operators import ingest as ig
 from leadloom.plans.ingest import judged_batch, run_ingest
-from leadloom.session import is_complete, read_table, use_utc
+from leadloom.session import completed_path, read_table, use_utc, write_once
 
 DEFAULT_AS_OF = "2026-08-31"
 DEFAULT_RUN_DAY = "2026-09-01"
@@ -150,18 +150,33 @@ def run_daily(
     day = dt.date.fromisoformat(str(as_of))
     outbox_path = os.path.join(out_dir, f"outbox_{day.isoformat()}")
     paths = run_ingest(spark, data_dir, out_dir, f"{day.isoformat()} 09:00:00")
-    paths = dict(paths, outbox=outbox_path)
-    if is_complete(spark, outbox_path):
-        return paths
+    done = completed_path(spark, outbox_path)
+    if done is not None:
+        return dict(paths, outbox=done)
     leads = spark.read.parquet(paths["leads"])
-    _plan(spark, data_dir, leads, day.isoformat(), limits, whatsapp_enabled, seed).write.mode("overwrite").parquet(
-        outbox_path
-    )
-    return paths
+    outbox = write_once(_plan(spark, data_dir, leads, day.isoformat(), limits, whatsapp_enabled, seed), outbox_path)
+    return dict(paths, outbox=outbox)
 
 
 __all__ = [
     "send_quota", "channel_queue", "suppress_blacklisted", "assign_templates", "render_chat_messages",
     "render_emails", "plan_daily_outreach", "plan_due_followups", "followup_run_counts",
-    "outreach_backlog_days", "daily_scheduled_run", "run_daily",
+    "outreach_backlog_days", "daily_scheduled_run", "run_daily", "run_followups",
 ]
+
+
+def run_followups(
+    spark, data_dir, out_dir: str, as_of: str = DEFAULT_AS_OF, weekdays: Sequence[int] = (0, 1, 2, 3, 4, 5, 6),
+    seed: str = DEFAULT_SEED,
+) -> dict[str, str]:
+    """Write the follow-up outbox and its eligible and total counts for one day."""
+    use_utc(spark)
+    day = dt.date.fromisoformat(str(as_of)).isoformat()
+    return {
+        "outbox": write_once(
+            plan_due_followups(spark, data_dir, day, weekdays, seed), os.path.join(out_dir, f"followups_{day}")
+        ),
+        "counts": write_once(
+            followup_run_counts(spark, data_dir, day, weekdays), os.path.join(out_dir, f"followup_counts_{day}")
+        ),
+    }

@@ -59,14 +59,14 @@ def write_leads_csv(rows: DataFrame, path: str) -> str:
 
     Fields holding a comma, quote or line break are quoted and inner quotes
     doubled; white space is kept. The export is bounded by its limit, so one
-    writer task is enough.
+    writer task is enough. ``path`` must not exist yet.
     """
     header = [h for _, h in EXPORT_COLUMNS]
     out = rows.repartition(1).sortWithinPartitions("row_no").select(
         *[F.col(c).alias(h) for (c, _), h in zip(EXPORT_COLUMNS, header)]
     )
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -12,7 +12,9 @@ from leadloom.operators import changes as ch
 from leadloom.operators import messages as ms
 from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
-from leadloom.session import is_complete, read_table, use_utc
+from pyspark.errors import AnalysisException
+
+from leadloom.session import read_table, use_utc, write_once
 
 EDIT_OUTPUT = ("id", "status", "priority", "notes", "follow_up_date")
 
@@ -104,9 +106,7 @@ def apply_template_changes(
 
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write a new table snapshot; an existing complete snapshot is kept as it is."""
-    if not is_complete(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
-    return path
+    return write_once(df, path)
 
 
 def store_lead_edits(spark, data_dir, out_path: str) -> str:
@@ -132,11 +132,13 @@ def store_receipts(spark, leads_path: str, log_path: str, receipts: DataFrame, o
     a new leads snapshot. Sends already in the log are skipped, so a replay adds nothing."""
     use_utc(spark)
     leads = spark.read.parquet(leads_path)
-    logged = spark.read.parquet(log_path) if is_complete(spark, log_path) else None
+    try:
+        logged = spark.read.parquet(log_path)
+    except AnalysisException:
+        logged = None
     contacted, new_log = ch.record_delivery_receipts(leads, receipts, after_id)
     if logged is not None:
         new_log = new_log.join(logged.select("lead_id", "channel", "sent_at"), ["lead_id", "channel", "sent_at"], "left_anti")
     new_log.write.mode("append").partitionBy("day").parquet(log_path)
-    snapshot = os.path.join(out_dir, f"leads_after_{after_id}")
-    write_snapshot(ch.apply_contacts(leads, contacted), snapshot)
+    snapshot = write_snapshot(ch.apply_contacts(leads, contacted), os.path.join(out_dir, f"leads_after_{after_id}"))
     return {"send_log": log_path, "leads": snapshot}

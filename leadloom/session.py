@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,19 +57,44 @@ def _counter():
 _COUNTER = _counter()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file exists, on any file system Spark can read."""
+def _marker(table_path: str) -> str:
+    return table_path.rstrip("/") + ".complete"
+
+
+def completed_path(spark: SparkSession, table_path: str) -> str | None:
+    """Where the completed copy of a table written by :func:`write_once` lives, if any.
+
+    Completion is recorded as a small table next to it (Spark's own ``_SUCCESS``
+    file is hidden from its readers), so the check works on any file system.
+    """
     from pyspark.errors import AnalysisException
 
     try:
-        return not spark.read.format("binaryFile").load(path).select("path").isEmpty()
+        row = spark.read.parquet(_marker(table_path)).first()
     except AnalysisException:
-        return False
+        return None
+    return row["path"] if row is not None else None
 
 
 def is_complete(spark: SparkSession, table_path: str) -> bool:
-    """Whether a table folder was completely written (it has the ``_SUCCESS`` marker)."""
-    return path_exists(spark, table_path.rstrip("/") + "/_SUCCESS")
+    return completed_path(spark, table_path) is not None
+
+
+def write_once(df: DataFrame, table_path: str) -> str:
+    """Write ``df`` as Parquet under ``table_path`` unless a complete copy exists.
+
+    Each attempt writes a folder of its own (nothing existing is overwritten or
+    removed); the completed attempt is recorded next to ``table_path``. Returns
+    the folder holding the complete copy.
+    """
+    spark = df.sparkSession
+    done = completed_path(spark, table_path)
+    if done is not None:
+        return done
+    data_path = f"{table_path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(data_path)
+    spark.createDataFrame([(data_path,)], "path string").write.mode("errorifexists").parquet(_marker(table_path))
+    return data_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
