@@ -36,7 +36,7 @@ def within_radius(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFAU
     """Map elements within the search radius of each geocoded city centre."""
     use_utc(spark)
     elements = read_table(spark, data_dir, "map_elements")
-    return mx.within_radius(elements, mx.geocode_cities(elements), radius_m)
+    return mx.within_radius(elements, mx.all_centres(elements), radius_m)
 
 
 def build_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def osm_leads(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFAULT_R
     use_utc(spark)
     elements = read_table(spark, data_dir, "map_elements")
     niche_tags = read_table(spark, data_dir, "niche_tags")
-    return mx.osm_leads(elements, niche_tags, mx.geocode_cities(elements), radius_m)
+    return mx.osm_leads(elements, niche_tags, mx.all_centres(elements), radius_m)
 
 
 def search_grid(
@@ -80,7 +80,7 @@ def uncovered_businesses(spark: SparkSession, data_dir: str, radius_m: float = m
     use_utc(spark)
     elements = read_table(spark, data_dir, "map_elements")
     niche_tags = read_table(spark, data_dir, "niche_tags")
-    return mx.uncovered_businesses(elements, niche_tags, mx.geocode_cities(elements), radius_m)
+    return mx.uncovered_businesses(elements, niche_tags, mx.all_centres(elements), radius_m)
 
 
 def cap_search_results(spark: SparkSession, data_dir: str, max_pages: int = 3, k: int = 15) -> DataFrame:
@@ -136,7 +136,7 @@ def landed_sources(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFA
     """(map leads, place leads, job leads) from the landed responses in ``data_dir``."""
     elements = read_table(spark, data_dir, "map_elements")
     niche_tags = read_table(spark, data_dir, "niche_tags")
-    osm = mx.osm_leads(elements, niche_tags, mx.geocode_cities(elements), radius_m)
+    osm = mx.osm_leads(elements, niche_tags, mx.all_centres(elements), radius_m)
     hits = pl.cap_search_results(read_table(spark, data_dir, "search_pages"))
     places = pl.places_leads(hits, read_table(spark, data_dir, "place_details"))
     jobs = jp.job_leads(read_table(spark, data_dir, "job_pages"))

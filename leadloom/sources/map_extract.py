@@ -57,6 +57,10 @@ def city_list(spark, cities: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(p, c) for c, p in seen.items()], "pos int, city string")
 
 
+def _first_hits(elements: DataFrame) -> DataFrame:
+    return place_nodes(elements).groupBy("name").agg(F.min(F.struct("id", "lat", "lon")).alias("h"))
+
+
 def geocode_cities(elements: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Each listed city's centre: the lowest-id place node named exactly like it.
 
@@ -65,12 +69,20 @@ def geocode_cities(elements: DataFrame, cities: DataFrame | None = None) -> Data
     """
     if cities is None:
         cities = default_cities(elements)
-    first_hit = place_nodes(elements).groupBy("name").agg(F.min(F.struct("id", "lat", "lon")).alias("h"))
+    first_hit = _first_hits(elements)
     return cities.join(first_hit, cities["city"] == first_hit["name"]).select(
         "city", F.col("pos").cast("int"), F.col("h.lat").alias("lat"), F.col("h.lon").alias("lon")
     )
 
 
+def all_centres(elements: DataFrame) -> DataFrame:
+    """(city, lat, lon) of every place name: the default city list without positions,
+    for jobs that search around every centre and need no list order."""
+    return _first_hits(elements).select(
+        F.col("name").alias("city"), F.col("h.lat").alias("lat"), F.col("h.lon").alias("lon")
+    )
+
+
 def match_niches(elements: DataFrame, niche_tags: DataFrame) -> DataFrame:
     """(type, id, niche) for every niche whose exact tag pair an element carries.
 
