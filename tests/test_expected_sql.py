@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly what DuckDB computes from it."""
+"""Each job with an expected-result SQL statement returns exactly what DuckDB computes from it."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ SCALES = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("path", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
-def test_matches_reference_sql(spark, data_root, scale, path):
+def test_matches_expected_sql(spark, data_root, scale, path):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {scale} tables")
