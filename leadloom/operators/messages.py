@@ -58,8 +58,8 @@ def assign_templates(leads: DataFrame, templates: DataFrame, channel: str = "wha
     With a category the pool is that category's templates, else the generic
     (NULL-category) ones; without a category the generic ones, else all of the
     channel's. The pool is sorted by id and indexed by the seeded hash. The
-    template table is small and bounded, so pools travel as broadcast rows and
-    scalar subqueries.
+    generic and whole-channel pools are scalar subqueries; the per-category pools
+    are joined, and Spark broadcasts them when their measured size allows.
     """
     cands = templates.filter(F.col("channel") == F.lit(channel))
     by_category = cands.filter(F.col("category").isNotNull()).groupBy(
@@ -69,7 +69,7 @@ def assign_templates(leads: DataFrame, templates: DataFrame, channel: str = "wha
     everything = cands.agg(F.array_sort(F.collect_list("id"))).scalar()
     generic_or_null = F.when(F.size(generic) > 0, generic)
     joined = leads.join(
-        F.broadcast(by_category), leads["category"] == F.col("_pool_category"), "left"
+        by_category, leads["category"] == F.col("_pool_category"), "left"
     )
     pool = F.when(present("category"), F.coalesce(F.col("_cat_pool"), generic_or_null)).otherwise(
         F.coalesce(generic_or_null, F.when(F.size(everything) > 0, everything))
@@ -103,7 +103,7 @@ def render_chat_messages(leads: DataFrame, templates: DataFrame, seed: str = "20
     reachable = leads.filter(present("whatsapp"))
     assigned = assign_templates(reachable, templates, "whatsapp", seed)
     texts = templates.select(F.col("id").alias("_tid"), F.col("message").alias("_message"))
-    joined = assigned.join(F.broadcast(texts), F.col("template_id") == F.col("_tid"), "left")
+    joined = assigned.join(texts, F.col("template_id") == F.col("_tid"), "left")
     return joined.select(
         "id",
         "template_id",

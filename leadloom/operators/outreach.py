@@ -40,7 +40,7 @@ def send_quota(receipts: DataFrame, as_of: str | dt.date, limits: Mapping[str, i
     spark = receipts.sparkSession
     limit_rows = spark.createDataFrame([(c, int(n)) for c, n in limits.items()], "channel string, daily_limit int")
     return (
-        limit_rows.join(F.broadcast(sent), "channel", "left")
+        limit_rows.join(sent, "channel", "left")
         .select(
             "channel",
             F.coalesce(F.col("sent"), F.lit(0)).cast("long").alias("sent"),
