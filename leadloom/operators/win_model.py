@@ -46,7 +46,7 @@ def _featurizer() -> Pipeline:
 
 
 def _classifier() -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=40)
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=15)
 
 
 def labelled_leads(leads: DataFrame) -> DataFrame:
