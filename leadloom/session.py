@@ -44,17 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for tables a job writes for itself."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(_COUNTER)}"
-
-
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_COUNTER = _counter()
+    return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
 def _marker(table_path: str) -> str:
