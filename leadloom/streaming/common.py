@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from leadloom.session import ship_package
+
 BATCH = "batch"
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Files landing in ``source_dir``, oldest first, ``files_per_batch`` per micro-batch."""
+    ship_package(spark)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
