@@ -34,35 +34,31 @@ FEATURES = {
 BINS = 24
 
 
-def _repeated_window_words(tokens: Column) -> Column:
+def _repeated_window_words(tokens: Column, bits: Column) -> Column:
     """Words covered by a 3-word window that occurs at least twice in the array ``tokens``.
 
-    Windows are sorted by hash, so that equal ones are neighbours; the starts of the repeated ones, in order,
-    then cover three words each, less their overlap with the next.
+    Each window is one number: the hash of its words above, its place in the lowest ``bits``. Once
+    sorted, equal windows are neighbours. The places of the repeated ones, in order, then cover three words
+    each, less the overlap with the next.
     """
-    starts = F.sequence(F.lit(0), F.size(tokens) - 3)
-    hashed = F.transform(starts, lambda i: F.struct(F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)).alias("h"), i.alias("i")))
-    return F.when(F.size(tokens) < 4, F.lit(0)).otherwise(_covered(F.sort_array(hashed)))
-
-
-def _covered(ordered: Column) -> Column:
-    def repeated(x: Column, n: Column, all_: Column) -> Column:
-        return (x["h"] == F.get(all_, n + 1)["h"]) | (x["h"] == F.get(all_, n - 1)["h"])
-
-    return F.aggregate(
-        F.array(ordered),
-        F.lit(0),
-        lambda _, all_: F.aggregate(
-            F.array(F.sort_array(F.transform(F.filter(all_, lambda x, n: F.coalesce(repeated(x, n, all_), F.lit(False))), lambda x: x["i"]))),
-            F.lit(0),
-            lambda _, s: F.aggregate(
-                s,
-                F.struct(F.lit(0).alias("sum"), F.lit(-3).alias("last")),
-                lambda a, i: F.struct((a["sum"] + F.least(F.lit(3), i - a["last"])).alias("sum"), i.alias("last")),
-                lambda a: a["sum"],
-            ),
-        ),
-    )
+    places = F.sequence(F.lit(0), F.size(tokens) - 3)
+    windows = F.transform(places, lambda i: F.call_function("shiftleft", F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)), bits).bitwiseOR(i))
+
+    def same(x: Column, y: Column) -> Column:
+        return F.call_function("shiftright", x.bitwiseXOR(y), bits) == 0
+
+    def repeated(x: Column, n: Column, ordered: Column) -> Column:
+        return F.coalesce(same(x, F.get(ordered, n + 1)), F.lit(False)) | F.coalesce(same(x, F.get(ordered, n - 1)), F.lit(False))
+
+    def starts(ordered: Column) -> Column:
+        found = F.filter(ordered, lambda x, n: repeated(x, n, ordered))
+        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+
+    # A transform over a single element names the sorted array, so that it is made once.
+    found = F.get(F.transform(F.array(F.sort_array(windows)), starts), 0)
+    none = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-3).cast("long").alias("last"))
+    covered = F.aggregate(found, none, lambda a, i: F.struct((a["sum"] + F.least(F.lit(3), i - a["last"])).alias("sum"), i.alias("last")), lambda a: a["sum"])
+    return F.when(F.size(tokens) < 4, F.lit(0)).otherwise(covered)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -70,15 +66,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     n_repeat_words`` and those that only the learned rules use. All are 0 for a null or blank text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    split = docs.withColumns({"_words": words(text), "_lines": lines})
+    split = docs.withColumns({"_words": words(text), "_lines": lines}).withColumn("_bits", F.length(F.bin(F.size("_words"))))
     measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         count_characters(text, SYMBOLS).alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_window_words(F.col("_words")).cast("long").alias("n_repeat_words"),
+        _repeated_window_words(F.col("_words"), F.col("_bits")).cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
-        count_characters(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
+        count_characters(text, "A-Z").alias("n_capitals"),
         count_characters(text, "!").alias("n_exclamations"),
     )
     # As a generated row, the measures are computed once, however often later filters and rules use them.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm import mixing, near_copies, packing, passages, quality_rules, token_counts, url_rules, vector_search
+from leadloom.llm import mixing, near_copies, packing, passages, quality_rules, suffixes, token_counts, url_rules, vector_search
 from leadloom.session import read_table
 
 URL_RULES = [
@@ -68,3 +68,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share four fifths or more of their word pairs, and keep the first of each group."""
     return near_copies.group_near_copies(read_table(spark, data_dir, "documents"), k=2)
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return suffixes.without_repeated_strings(read_table(spark, data_dir, "documents"))

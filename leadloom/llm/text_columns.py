@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -20,14 +20,5 @@ def word_count(text: Column) -> Column:
 
 
 def count_characters(text: Column, characters: str) -> Column:
-    """How many characters of a text are among ``characters``."""
-    text = F.coalesce(text, F.lit(""))
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores in front until no column of ``df`` is called so."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name = "_" + name
-    return name
+    """How many characters of a text are in ``characters``, the inside of a regular expression's class."""
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{characters}]+", "")).cast("long")

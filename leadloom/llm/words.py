@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20260301).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20260301).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -82,7 +82,7 @@ class Chunk:
         """As :meth:`words`, with the hash of every word first."""
         starts, ends, bounds = self.words()
         data = _LOWER[self.data] if lower else self.data
-        return span_hash(prefix_hash(_BYTE_CODES[data]), starts, ends), starts, ends, bounds
+        return span_hash(prefix_hash(BYTE_CODES[data]), starts, ends), starts, ends, bounds
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
