@@ -24,12 +24,12 @@ MAX_REPEATED_PERCENT = 50
 
 #: Measures that thresholds may use; all are shares or means, so that they suit any length.
 FEATURES = {
-    "word_length": "word_chars / n_words",
-    "symbols": "n_symbols / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "capitals": "n_capitals / word_chars",
-    "exclamations": "n_exclamations / n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols": "try_divide(n_symbols, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "exclamations": "try_divide(n_exclamations, n_words)",
 }
 BINS = 24
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 Keys = Callable[[pa.Table], np.ndarray]
 
