@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.phones import messaging_number
 from leadloom.functions.text import collapse_space, present, trim_space
+from leadloom.operators.graph import connected_components
 from leadloom.session import cut_lineage
 
 MIN_NUMBER_DIGITS = 8
@@ -40,32 +41,16 @@ def contact_keys(leads: DataFrame) -> DataFrame:
     )
 
 
-def contact_identity_clusters(leads: DataFrame, max_rounds: int = 200) -> DataFrame:
+def contact_identity_clusters(leads: DataFrame) -> DataFrame:
     """(id, cluster_id, cluster_size): connected components of leads sharing a key.
 
-    Min-label propagation over the lead-key graph. Only keys held by two or more
-    leads become edges. Each round every key takes the smallest label of its leads
-    and every lead the smallest label of its keys; both steps are grouped minima,
-    combined map-side, so a key shared by a third of all leads is no hot spot.
-    Labels are checkpointed each round; rounds stop when no label changes.
+    Every lead is linked to the smallest id that holds each of its keys, so a key shared
+    by a third of all leads gives one link per lead, not one per pair.
     """
-    keys = contact_keys(leads)
-    shared = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-    edges = cut_lineage(keys.join(shared, ["kind", "key"], "left_semi").distinct())
-    labels = cut_lineage(edges.groupBy("id").agg(F.col("id").alias("label")).select("id", "label"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("kind", "key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, ["kind", "key"]).groupBy("id").agg(F.min("klabel").alias("new"))
-        updated = cut_lineage(
-            labels.join(proposed, "id", "left").select(
-                "id", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = not updated.filter("_changed").isEmpty()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    keys = contact_keys(leads).distinct()
+    first = keys.groupBy("kind", "key").agg(F.min("id").alias("first"))
+    links = cut_lineage(keys.join(first, ["kind", "key"]).select("id", "first").filter("id <> first").distinct())
+    labels = connected_components(links, "id", "first").select(F.col("node").alias("id"), F.col("component").alias("label"))
     all_ids = leads.select("id").distinct()
     assigned = all_ids.join(labels, "id", "left").select(
         "id", F.coalesce(F.col("label"), F.col("id")).alias("cluster_id")

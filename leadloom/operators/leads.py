@@ -145,8 +145,8 @@ def dedupe_insert(
         .groupBy(*_KEY)
         .agg(F.min(order_col).alias("_first"))
     )
-    # An anti-join needs no de-duplication of the stored keys.
-    new_firsts = firsts.join(stored.select(*dedupe_key_columns()), _KEY, "left_anti").select(
+    # Distinct stored keys are combined map-side, so that a frequent one is no hot spot in the join.
+    new_firsts = firsts.join(stored.select(*dedupe_key_columns()).distinct(), _KEY, "left_anti").select(
         F.col("_first").alias(order_col), F.lit(True).alias("_new")
     )
     if id_base is None:

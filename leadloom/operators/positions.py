@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from leadloom.session import cut_lineage
 
-# Above this many rows a top-k is numbered with the distributed method.
-_SMALL_TOP_K = 100_000
-
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -65,13 +62,11 @@ def top_ranked(
 ) -> DataFrame:
     """The first ``k`` rows of ``order`` (all rows when ``k`` is None), numbered from ``base``.
 
-    A small ``k`` plans as a top-k (``TakeOrderedAndProject``) and numbers the few
-    survivors; a large or missing ``k`` uses :func:`add_position`.
+    With a ``k`` this plans as a top-k and numbers the survivors; all rows are numbered
+    with :func:`add_position`.
     """
-    if k is not None and k <= _SMALL_TOP_K:
+    if k is not None:
         top = df.orderBy(*order).limit(max(k, 0))
         return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("int"))
     ranked = add_position(df, order, name, base)
-    if k is not None:
-        ranked = ranked.filter(F.col(name) < k + base)
     return ranked.withColumn(name, F.col(name).cast("int"))

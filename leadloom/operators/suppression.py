@@ -23,7 +23,7 @@ def _requests(blacklist: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_add(blacklist: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def blacklist_add(blacklist: DataFrame) -> DataFrame:
     """Accept opt-out requests in id order, each phone and each email at most once.
 
     A request is rejected when an earlier *accepted* request holds its phone or its
@@ -41,9 +41,7 @@ def blacklist_add(blacklist: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     requests = cut_lineage(_requests(blacklist))
     pending = cut_lineage(requests.select("id", "phone", "email"))
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         first_phone = (
             pending.filter(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("id").alias("_pmin"))
         )

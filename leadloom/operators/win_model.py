@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +30,14 @@ def win_features(leads: DataFrame) -> DataFrame:
     )
 
 
-def _featurizer() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"o_{c}" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"o_{c}" for c in CATEGORICAL] + ["f_score", "f_contactable"] + [f"f_has_{c}" for c in PRESENCE],
-        outputCol="features",
-    )
-    return Pipeline(stages=[*indexers, encoder, assembler])
+def _featurizer() -> FeatureHasher:
+    """Fields as one vector. Values are hashed, not indexed: cities and categories are free text without a bound."""
+    columns = [f"f_{c}" for c in CATEGORICAL] + ["f_score", "f_contactable"] + [f"f_has_{c}" for c in PRESENCE]
+    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=1 << 14)
 
 
 def _classifier() -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=15)
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=40)
 
 
 def labelled_leads(leads: DataFrame) -> DataFrame:
@@ -67,8 +58,7 @@ def _p_win(scored: DataFrame) -> F.Column:
 def win_probability_model(leads: DataFrame) -> DataFrame:
     """(id, fold, label, p_win): each fold scored by a model fit on the other folds."""
     labelled = labelled_leads(leads)
-    # The encoding learns only which values exist (no labels), so it is fit once.
-    encoded = cut_lineage(_featurizer().fit(labelled).transform(labelled).select("id", "fold", "label", "features"))
+    encoded = cut_lineage(_featurizer().transform(labelled).select("id", "fold", "label", "features"))
     parts = []
     for fold in range(FOLDS):
         model = _classifier().fit(encoded.filter(F.col("fold") != fold))
@@ -89,7 +79,7 @@ def out_of_fold_auc(scored: DataFrame) -> float:
 def score_open_leads(leads: DataFrame) -> DataFrame:
     """(id, p_win) for contactable ``new`` leads, from a model fit on every labelled lead."""
     labelled = labelled_leads(leads)
-    model = Pipeline(stages=[*_featurizer().getStages(), _classifier()]).fit(labelled)
+    model = Pipeline(stages=[_featurizer(), _classifier()]).fit(labelled)
     open_leads = leads.filter((F.col("status") == "new") & (F.col("contactable") == F.lit(True)))
     scored = model.transform(win_features(open_leads))
     return scored.select("id", _p_win(scored).alias("p_win"))

@@ -129,7 +129,7 @@ def store_refreshed_leads(spark, data_dir, out_path: str) -> str:
 
 def store_receipts(spark, leads_path: str, log_path: str, receipts: DataFrame, out_dir: str, after_id: int = 0) -> dict:
     """Merge a receipt batch: append new sends to the log (partitioned by day) and write
-    a new leads snapshot. Sends already in the log are skipped, so a replay adds nothing."""
+    a new leads snapshot, named for the last receipt it covers. Sends already in the log are skipped, so a replay adds nothing."""
     use_utc(spark)
     leads = spark.read.parquet(leads_path)
     try:
@@ -140,5 +140,6 @@ def store_receipts(spark, leads_path: str, log_path: str, receipts: DataFrame, o
     if logged is not None:
         new_log = new_log.join(logged.select("lead_id", "channel", "sent_at"), ["lead_id", "channel", "sent_at"], "left_anti")
     new_log.write.mode("append").partitionBy("day").parquet(log_path)
-    snapshot = write_snapshot(ch.apply_contacts(leads, contacted), os.path.join(out_dir, f"leads_after_{after_id}"))
+    last = receipts.agg(F.max("receipt_id")).first()[0] or after_id
+    snapshot = write_snapshot(ch.apply_contacts(leads, contacted), os.path.join(out_dir, f"leads_after_{last}"))
     return {"send_log": log_path, "leads": snapshot}

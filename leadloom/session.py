@@ -100,7 +100,8 @@ def write_once(df: DataFrame, table_path: str) -> str:
 
     Each attempt writes a folder of its own (nothing existing is overwritten or
     removed); the completed attempt is recorded next to ``table_path``. Returns
-    the folder holding the complete copy.
+    the folder holding the complete copy. A marker that a crash left unfinished has no rows
+    and is completed.
     """
     spark = df.sparkSession
     done = completed_path(spark, table_path)
@@ -108,7 +109,7 @@ def write_once(df: DataFrame, table_path: str) -> str:
         return done
     data_path = f"{table_path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(data_path)
-    spark.createDataFrame([(data_path,)], "path string").write.mode("errorifexists").parquet(_marker(table_path))
+    spark.createDataFrame([(data_path,)], "path string").write.mode("append").parquet(_marker(table_path))
     return data_path
 
 
