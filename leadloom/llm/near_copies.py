@@ -98,7 +98,7 @@ def n_trees(n_docs: int, similarity: float) -> int:
 
 
 def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFrame:
-    """``a, b`` (``a < b``) of documents that may be similar enough."""
+    """``a, b, near`` of documents ``a < b`` that may be similar enough; ``near`` are next neighbours and pairs with a typical member."""
     orders = [np.random.default_rng(t).permutation(MINIMA) for t in range(trees)]
     # An estimate from 64 minima is this far below the true similarity once in some ten thousand pairs.
     enough = math.floor(MINIMA * similarity - 3.7 * math.sqrt(MINIMA * similarity * (1 - similarity)))
@@ -111,13 +111,14 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
                 keys = pa.array([x.tobytes() for x in whole[:, order]], pa.binary())
                 yield pa.record_batch([pa.array(np.full(len(batch), tree, dtype=np.int32)), keys, batch.column(0)], ["tree", "key", "doc_id"])
 
-    def pairs(tree: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = [], []
+    def pairs(tree: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        left, right, near = [], [], []
         for step in range(1, REACH + 1):
             alike = (keys[step:] == keys[:-step]).sum(axis=1)
             found = np.flatnonzero((alike >= enough) & (tree[step:] == tree[:-step]))
             left.append(ids[found])
             right.append(ids[found + step])
+            near.append(np.full(len(found), step == 1))
             if step == 1:
                 breaks = np.flatnonzero((alike < related) | (tree[1:] != tree[:-1])) + 1
         edges = np.concatenate([[0], breaks, [len(ids)]]).astype(int)
@@ -130,7 +131,8 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
                     found = a + np.flatnonzero((region == region[hub]).sum(axis=1) >= enough)
                     left.append(np.full(len(found), ids[a + hub]))
                     right.append(ids[found])
-        return np.concatenate(left), np.concatenate(right)
+                    near.append(np.full(len(found), True))
+        return np.concatenate(left), np.concatenate(right), np.concatenate(near)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -138,9 +140,9 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
         def look() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
             keys = np.frombuffer(b"".join(rows["key"].to_pylist()), dtype=np.uint8).reshape(-1, MINIMA)
-            a, b = pairs(rows["tree"].to_numpy(), keys, rows["doc_id"].to_numpy())
-            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b], axis=0)
-            return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+            a, b, near = pairs(rows["tree"].to_numpy(), keys, rows["doc_id"].to_numpy())
+            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), near], axis=1)[a != b], axis=0)
+            return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(both[:, 2] > 0)], ["a", "b", "near"])
 
         for batch in batches:
             held.append(batch)
@@ -152,15 +154,20 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
 
     planted = signatures.select("doc_id", "signature").mapInArrow(plant, "tree int, key binary, doc_id long")
     ordered = planted.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-    return ordered.mapInArrow(meet, "a long, b long").distinct()
+    return ordered.mapInArrow(meet, "a long, b long, near boolean").groupBy("a", "b").agg(F.max("near").alias("near"))
 
 
 def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between documents of ``signatures`` whose full shingle sets are similar enough."""
+    """Links ``a, b`` between documents of ``signatures`` whose full shingle sets are similar enough.
+
+    The nearest candidates are compared first. Of the others, those that these links already connect
+    can't change a component and need no comparison.
+    """
     trees = n_trees(signatures.count(), percent / 100)
     pairs = cut_lineage(_candidates(signatures, trees, percent / 100))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id long, set binary")
+    sets = cut_lineage(sets)
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +179,15 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+    def compare(some: DataFrame) -> DataFrame:
+        return some.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+
+    first = cut_lineage(compare(pairs.where("near")))
+    known = connected_components(first, "a", "b")
+    of_a, of_b = (known.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
+    others = pairs.where("NOT near").join(of_a, "a", "left").join(of_b, "b", "left")
+    others = cut_lineage(others.where("component_a IS NULL OR component_b IS NULL OR component_a <> component_b").select("a", "b"))
+    return first.unionAll(compare(others))
 
 
 def group_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
