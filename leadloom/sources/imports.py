@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.strict_json import json_object
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, dedupe_insert, lead_score
 
 IMPORT_TEXT_FIELDS = (
@@ -14,37 +15,29 @@ IMPORT_TEXT_FIELDS = (
 )
 
 
-def _field_text(v: Column, name: str) -> Column:
+def _field_text(value: Column) -> Column:
     """A field as text: strings as they are, numbers and booleans as their JSON text;
     NULL when absent, null, an object or an array."""
-    value = F.variant_get(v, f"$.{name}", "variant")
     kind = F.schema_of_variant(value)
-    return F.when(
-        ~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.variant_get(v, f"$.{name}", "string")
-    )
+    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.variant_get(value, "$", "string"))
 
 
 def parse_import_lines(lead_imports: DataFrame) -> DataFrame:
     """Every line with ``is_record`` (the body is a JSON object) and its lead fields.
 
-    Bodies are parsed once into a variant (strict JSON); a line that is not an
-    object (bad JSON, an array, empty) gets ``is_record`` false. Only JSON
-    ``false`` clears ``contactable``. Ids, scores, statuses and dates in the body
-    are ignored.
+    A line that is not one JSON object and nothing else gets ``is_record`` false. Of a
+    repeated key the last value counts. Only JSON ``false`` clears ``contactable``. Ids,
+    scores, statuses and dates in the body are ignored.
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = lead_imports.select("import_id", "file_name", "line_no", "landed_at", v.alias("_v"))
-    is_record = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    flag = F.variant_get(F.col("_v"), "$.contactable", "variant")
-    is_false = (F.schema_of_variant(flag) == "BOOLEAN") & (F.variant_get(F.col("_v"), "$.contactable", "boolean") == F.lit(False))
+    lines = ["import_id", "file_name", "line_no", "landed_at"]
+    parsed = lead_imports.select(*lines, json_object(F.col("body"), [*IMPORT_TEXT_FIELDS, "contactable"]).alias("_v"))
+    flag = F.col("_v.contactable")
+    is_false = (F.schema_of_variant(flag) == "BOOLEAN") & (F.variant_get(flag, "$", "string") == "false")
     return parsed.select(
-        "import_id",
-        "file_name",
-        "line_no",
-        "landed_at",
-        is_record.alias("is_record"),
-        *[_field_text(F.col("_v"), f).alias(f) for f in IMPORT_TEXT_FIELDS],
-        F.when(F.coalesce(is_false, F.lit(False)), F.lit(False)).alias("contactable"),
+        *lines,
+        F.col("_v").isNotNull().alias("is_record"),
+        *[_field_text(F.col(f"_v.{f}")).alias(f) for f in IMPORT_TEXT_FIELDS],
+        F.when(is_false, F.lit(False)).alias("contactable"),
     )
 
 
