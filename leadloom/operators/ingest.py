@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from leadloom.operators.positions import add_position
 LOCAL_SOURCES = {"osm": (0,), "google": (1,), "both": (0, 1)}
 
 
-def union_sources(osm: DataFrame, places: DataFrame, jobs: DataFrame, local_source: str = "google") -> DataFrame:
+def union_sources(
+    osm: DataFrame, places: DataFrame, jobs: DataFrame, local_source: str = "google", place_columns: Sequence[str] = ()
+) -> DataFrame:
     """One ordered candidate batch: map, then place, then job leads (a bag union).
 
     ``seq`` is the position in the order: source rank; for map and place leads the
     city and category; then element id and type (map), hit rank (places), or page
-    and item (jobs).
+    and item (jobs). ``place_columns`` of place leads come along; other leads have NULL there.
     """
     wanted = LOCAL_SOURCES.get((local_source or "").lower(), (1,))
     fields = [F.col(c) for c in RAW_FIELDS]
@@ -33,7 +36,7 @@ def union_sources(osm: DataFrame, places: DataFrame, jobs: DataFrame, local_sour
         ))
     if 1 in wanted:
         parts.append(places.select(
-            F.lit(1).alias("src_rank"), *fields,
+            F.lit(1).alias("src_rank"), *fields, *place_columns,
             F.struct(F.col("city").alias("a"), F.col("category").alias("b"), F.col("rank").cast("long").alias("c"),
                      F.lit(None).cast("string").alias("d")).alias("_o"),
         ))
@@ -44,7 +47,7 @@ def union_sources(osm: DataFrame, places: DataFrame, jobs: DataFrame, local_sour
     ))
     batch = parts[0]
     for p in parts[1:]:
-        batch = batch.unionByName(p)
+        batch = batch.unionByName(p, allowMissingColumns=True)
     # Jobs order by item as a number: pad it so that text order is numeric order.
     batch = batch.withColumn(
         "_o",
@@ -57,7 +60,7 @@ def union_sources(osm: DataFrame, places: DataFrame, jobs: DataFrame, local_sour
         [F.col("src_rank"), F.col("_o.a"), F.col("_o.b"), F.col("_o.c"), F.col("_o.d")],
         "seq",
     )
-    return ordered.select("seq", F.col("src_rank").cast("int"), *RAW_FIELDS)
+    return ordered.select("seq", F.col("src_rank").cast("int"), *RAW_FIELDS, *(c for c in place_columns if c in ordered.columns))
 
 
 def enrich_candidates(candidates: DataFrame, site_pages: DataFrame) -> DataFrame:

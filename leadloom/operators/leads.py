@@ -23,16 +23,6 @@ LEAD_COLUMNS = (
     "created_at", "contacted_at",
 )
 
-def empty_leads(spark) -> DataFrame:
-    """A leads table with no rows, in the stored schema."""
-    return spark.createDataFrame(
-        [],
-        "id bigint, source string, category string, name string, city string, phone string, whatsapp string, "
-        "email string, website string, job_url string, notes string, status string, contactable boolean, "
-        "priority string, follow_up_date string, score int, created_at timestamp_ntz, contacted_at timestamp_ntz",
-    )
-
-
 # Points per present contact field, and the cap of the sum.
 SCORE_POINTS = (("phone", 30), ("whatsapp", 30), ("email", 20), ("website", 15), ("category", 5))
 SCORE_CAP = 100

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.operators import history as hs
 from leadloom.operators import ingest as ig
-from leadloom.operators import changes as ch
-from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, empty_leads
+from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.plans.collect import landed_sources
 from leadloom.session import cut_lineage, read_table, use_utc, write_once
@@ -120,38 +120,39 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     return out
 
 
+def _first_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that all landed responses and import lines give, before any edit or receipt."""
+    osm, places, jobs = landed_sources(spark, data_dir)
+    fetched = read_table(spark, data_dir, "search_pages").groupBy(F.col("query").alias("_query")).agg(F.min("fetched_at").alias("at"))
+    places = places.join(fetched, F.col("query").eqNullSafe(F.col("_query")), "left")
+    batch = ig.union_sources(osm, places, jobs, "both", place_columns=["at"])
+    landed = ig.enrich_candidates(batch, read_table(spark, data_dir, "site_pages"))
+    lines = im.parse_import_lines(read_table(spark, data_dir, "lead_imports")).where("is_record")
+    stored = read_table(spark, data_dir, "leads")
+    return cut_lineage(hs.first_leads(landed, lines.withColumnRenamed("landed_at", "at"), stored))
+
 
-def rebuild_leads_from_history(spark: SparkSession, data_dir: str, ingest_at: str | None = None) -> DataFrame:
-    """Backfill the leads table from history alone, replayed in time order.
+def _history_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("leads", "lead_edits", "delivery_receipts")]
 
-    1. One ingest of every landed response into an empty table, created at
-       ``ingest_at`` (default: the earliest fetch time among landed pages).
-    2. Every import line in import order, judged against the ingested rows and the
-       earlier lines, created at its file's landing time.
-    3. User edits and delivery receipts replayed by event time.
 
-    Ids follow the replay (ingest candidates, then import lines). Edits and
-    receipts address leads by id, so they land on the rebuilt numbering.
+def rebuild_leads_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the leads table from all landed responses, import lines, edits and receipts, by time.
+
+    The stored table only tells which lead each id stands for, so that edits and receipts reach the
+    right one. Stored leads that no response or line gives don't come back.
     """
     use_utc(spark)
-    if ingest_at is None:
-        first = (
-            read_table(spark, data_dir, "search_pages").select("fetched_at")
-            .unionByName(read_table(spark, data_dir, "site_pages").select("fetched_at"))
-            .agg(F.min("fetched_at"))
-            .first()[0]
-        )
-        ingest_at = str(first) if first is not None else "1970-01-01 00:00:00"
-    empty = empty_leads(spark)
-    judged = ig.judge_candidates(empty, candidates(spark, data_dir), read_table(spark, data_dir, "site_pages"))
-    # Each step's result is materialized once; the next step reads it several times.
-    ingested = cut_lineage(ig.new_lead_rows(judged, ingest_at).select(*LEAD_COLUMNS))
-    lines = read_table(spark, data_dir, "lead_imports")
-    imported = cut_lineage(im.judge_import_lines(ingested, lines).filter(F.col("outcome") == "inserted"))
-    imported_rows = im.imported_leads(imported, ingest_at).drop("created_at").join(
-        imported.select("id", F.col("landed_at").alias("created_at")), "id"
-    ).select(*LEAD_COLUMNS)
-    rebuilt = ingested.unionByName(imported_rows)
-    return ch.refresh_leads_state(
-        rebuilt, read_table(spark, data_dir, "lead_edits"), read_table(spark, data_dir, "delivery_receipts")
-    )
+    return hs.replay(_first_leads(spark, data_dir), *_history_events(spark, data_dir)).drop("created_at")
+
+
+def run_rebuild(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the rebuilt ``leads`` and the ``unmatched`` edits and receipts under ``out_dir/rebuild/``."""
+    use_utc(spark)
+    base = os.path.join(out_dir, "rebuild")
+    first = write_once(_first_leads(spark, data_dir), os.path.join(base, "first"))
+    leads, events = spark.read.parquet(first), _history_events(spark, data_dir)
+    return {
+        "leads": write_once(hs.replay(leads, *events), os.path.join(base, "leads")),
+        "unmatched": write_once(hs.unmatched_events(leads, *events), os.path.join(base, "unmatched")),
+    }
