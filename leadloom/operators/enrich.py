@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.emails import page_emails
 from leadloom.functions.text import present, trim_space
+from leadloom.session import stored_copy
 from leadloom.sources.site_pages import mailto_of, may_have_mailto
 
 # Paths tried on a lead's site, in order.
@@ -24,24 +25,35 @@ def candidate_urls(leads: DataFrame, key: str = "id") -> DataFrame:
     ).select(key, F.col("rank").cast("int"), "url")
 
 
+def _answer(pages: DataFrame, *keep: Column) -> DataFrame:
+    """``keep`` and ``answer``: the first address in ``html``, else its first mail link, else NULL."""
+    read = pages.select(*keep, "html", F.get(page_emails("html"), 0).alias("_email"))
+    # The HTML parser is given only pages without an address that may hold a mail link.
+    unread = F.when(F.col("_email").isNull() & may_have_mailto("html"), F.col("html"))
+    read = read.withColumn("html", unread).withColumn("answer", F.coalesce("_email", mailto_of("html")))
+    return read.drop("html", "_email")
+
+
 def page_answers(site_pages: DataFrame) -> DataFrame:
     """Per url, what its latest fetch answers: (url, answer), answer '' meaning "stop, none".
 
     The latest fetch wins (ties: the smallest html). A page answers with its first
-    address, else with its first mail link; a page with neither gives no row. The
-    page body is reduced to the answer before any shuffle except the per-url pick.
+    address, else with its first mail link; a page with neither gives no row. Pages are
+    reduced to their answers where they are stored. Only different pages of one url that were
+    fetched at the same, latest time are shuffled to be compared.
     """
-    latest = site_pages.groupBy("url").agg(
-        F.min(F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"), F.col("html"))).alias("p")
-    )
-    pages = latest.select("url", F.col("p.html").alias("html"), F.get(page_emails("p.html"), 0).alias("email"))
-    by_email = pages.filter(F.col("email").isNotNull()).select("url", F.col("email").alias("answer"))
-    by_link = (
-        pages.filter(F.col("email").isNull() & may_have_mailto("html"))
-        .select("url", mailto_of("html").alias("answer"))
-        .filter(F.col("answer").isNotNull())
-    )
-    return by_email.unionByName(by_link)
+    spark = site_pages.sparkSession
+    # A page without a fetch time counts as the latest.
+    time = F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit((1 << 63) - 1)).alias("t")
+    read = _answer(site_pages, F.col("url"), time, F.xxhash64("html").alias("body"))
+    fetches = read.groupBy("url", "t").agg(F.min("answer").alias("answer"), (F.min("body") != F.max("body")).alias("tied"))
+    latest = fetches.groupBy("url").agg(F.max(F.struct("t", "answer", "tied")).alias("p")).select("url", "p.*")
+    latest = stored_copy(latest, "page-answers")
+    # Stored too, so that Spark knows how few there are when it plans the join with the pages.
+    ties = stored_copy(latest.where("tied").select("url", "t"), "page-ties")
+    tied = site_pages.select("url", time, "html").join(ties, ["url", "t"], "left_semi")
+    smallest = _answer(tied.groupBy("url").agg(F.min(F.struct("html")).alias("p")).select("url", "p.html"), F.col("url"))
+    return latest.where("NOT tied").select("url", "answer").unionByName(smallest).where("answer IS NOT NULL")
 
 
 def enrich_emails(candidates: DataFrame, answers: DataFrame, key: str = "id") -> DataFrame:

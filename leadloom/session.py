@@ -72,6 +72,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back; unlike after a checkpoint, its size is known to the planner."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _marker(table_path: str) -> str:
     return table_path.rstrip("/") + ".complete"
 

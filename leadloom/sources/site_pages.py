@@ -48,7 +48,7 @@ def mailto_of(html_col: str = "html"):
     """The first mail link of a page ('' when empty), NULL without one.
 
     A Python UDF runs for every row that reaches it, whatever condition surrounds
-    it, so callers filter with :func:`may_have_mailto` first.
+    it, so callers leave out pages that fail :func:`may_have_mailto`, or pass NULL for them.
     """
     return _first_mailto(F.col(html_col))
 

@@ -54,7 +54,10 @@ CONTACT_SCHEMA = T.StructType(
 
 
 def _event_time(receipts: DataFrame) -> DataFrame:
-    """Receipts with ``t``: sent_at as an instant (the session is UTC), for watermarks."""
+    """Receipts with ``t``: sent_at as an instant (the session is UTC), for watermarks.
+
+    Repeats are told by ``t`` itself: Spark forgets old keys only if they hold the watermarked time.
+    """
     return receipts.withColumn("t", F.col("sent_at").cast("timestamp"))
 
 
@@ -70,7 +73,7 @@ def start_send_counts(
     sends = (
         receipts.filter(F.col("ok"))
         .withWatermark("t", LATENESS)
-        .dropDuplicates(["lead_id", "channel", "sent_at"])
+        .dropDuplicates(["lead_id", "channel", "t"])
     )
     counts = sends.groupBy(F.window("t", "1 day").alias("w"), "channel").agg(F.count(F.lit(1)).alias("sent"))
     base = os.path.join(out_dir, "send_counts")
@@ -100,7 +103,7 @@ def start_delivery_health(
 ) -> StreamingQuery:
     """Attempts and failures per channel in tumbling UTC hours, updated every micro-batch."""
     receipts = _event_time(landing_stream(spark, source_dir, schema, files_per_batch))
-    once = receipts.withWatermark("t", LATENESS).dropDuplicates(["lead_id", "channel", "sent_at", "ok"])
+    once = receipts.withWatermark("t", LATENESS).dropDuplicates(["lead_id", "channel", "t", "ok"])
     hourly = once.groupBy(F.window("t", "1 hour").alias("w"), "channel").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
     )

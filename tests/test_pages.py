@@ -120,3 +120,15 @@ def test_job_tiers(spark):
     assert {p for p, _ in leads} == {1, 3, 4}  # page 2: an empty list still settles tier 1
     assert leads == {(1, 1), (3, 2), (4, 3)}
     assert job_leads(pages).filter(F.col("contactable")).count() == 0
+
+
+def test_pages_fetched_at_the_same_time(spark):
+    t1, t2 = ts("2026-05-01 10:00:00"), ts("2026-05-02 10:00:00")
+    pages = [
+        ("u1", "b a1@shop.example", t2), ("u1", "a a2@shop.example", t2), ("u1", "a a2@shop.example", t2), ("u1", "A a3@shop.example", t1),
+        ("u2", "a none", t2), ("u2", "b b1@shop.example", t2),
+        ("u3", "c1@shop.example", t2), ("u3", "c2@shop.example", None),
+        ("u4", '<a href="mailto:">', t1), ("u5", None, t1),
+    ]
+    got = {r.url: r.answer for r in page_answers(spark.createDataFrame(pages, PAGES)).collect()}
+    assert got == {"u1": "a2@shop.example", "u3": "c2@shop.example", "u4": ""}

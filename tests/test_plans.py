@@ -3,10 +3,13 @@ Python runs only where HTML is parsed."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from leadloom.operators.enrich import page_answers
 from leadloom.plans import collect, insights, outreach, reports, upkeep
+from leadloom.session import read_table
 
 
 def plan_of(df) -> str:
@@ -49,3 +52,9 @@ def test_queue_filter_reaches_the_scan(spark, sf001):
 def test_lead_stats_scans_once_for_all_dimensions(spark, sf001):
     plan = plan_of(reports.lead_stats(spark, sf001))
     assert "Generate" in plan or "Expand" in plan
+
+
+def test_page_bodies_are_not_shuffled(spark, sf001):
+    plan = plan_of(page_answers(read_table(spark, sf001, "site_pages")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "BroadcastHashJoin LeftSemi" in plan and not any("html#" in columns for columns in shuffled)
