@@ -28,9 +28,9 @@ def first_leads(landed: DataFrame, lines: DataFrame, stored: DataFrame) -> DataF
     firsts = rows.groupBy(*KEY).agg(F.min(F.struct(*fields)).alias("lead")).select(*KEY, "lead.*")
     ids = stored.select("id", *dedupe_key_columns()).groupBy(*KEY).agg(F.min("id").alias("id"))
     known = cut_lineage(firsts.join(ids, KEY, "left").withColumn("score", lead_score()))
-    above = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("above"))
+    above = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     new = add_position(known.where("id IS NULL"), [F.col(c) for c in ("at", "kind", "n", *KEY)], "position", base=1)
-    new = new.crossJoin(F.broadcast(above)).withColumn("id", F.col("above") + F.col("position"))
+    new = new.withColumn("id", above + F.col("position"))
     return known.where("id IS NOT NULL").unionByName(new.select(*known.columns)).select(
         *KEY,
         *[
