@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import strict_date
@@ -219,3 +219,9 @@ def funnel_dashboard(leads: DataFrame, as_of: str | dt.date) -> DataFrame:
         "total_leads",
         *[v.alias(k) for k, v in sections.items()],
     )
+
+
+def source_daily_mix(leads: DataFrame) -> DataFrame:
+    """(day, source, leads, share): where the leads created on each UTC day came from."""
+    counts = leads.groupBy(F.to_date("created_at").alias("day"), "source").agg(F.count(F.lit(1)).alias("leads"))
+    return counts.withColumn("share", F.col("leads") / F.sum("leads").over(Window.partitionBy("day")))

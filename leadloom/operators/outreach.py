@@ -50,6 +50,21 @@ def send_quota(receipts: DataFrame, as_of: str | dt.date, limits: Mapping[str, i
     )
 
 
+def quota_utilisation(receipts: DataFrame, limits: Mapping[str, int] = DEFAULT_LIMITS) -> DataFrame:
+    """(day, channel, sent, daily_limit, utilisation) for every UTC day from the first logged send to the last.
+
+    Days without sends are included. ``utilisation`` is NULL where the limit is 0.
+    """
+    sends = send_log(receipts.filter(F.col("channel").isin(*limits) & F.col("sent_at").isNotNull()))
+    sent = sends.groupBy(F.to_date("sent_at").alias("day"), "channel").agg(F.count(F.lit(1)).alias("sent"))
+    days = sent.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    channels = F.array(*[F.struct(F.lit(c).alias("channel"), F.lit(int(n)).alias("daily_limit")) for c, n in limits.items()])
+    every = days.select("day", F.inline(channels))
+    n = F.coalesce("sent", F.lit(0)).cast("long")
+    used = F.when(F.col("daily_limit") != 0, n / F.col("daily_limit"))
+    return every.join(sent, ["day", "channel"], "left").select("day", "channel", n.alias("sent"), "daily_limit", used.alias("utilisation"))
+
+
 def channel_field(channel: str) -> str:
     return "whatsapp" if channel == "whatsapp" else "email"
 

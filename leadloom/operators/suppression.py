@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.phones import DEFAULT_COUNTRY_CODE, messaging_number
-from leadloom.functions.text import blank_to_null, present
+from leadloom.functions.text import blank_to_null, present, trim_space
 from leadloom.operators.positions import add_position
 from leadloom.session import cut_lineage
 
@@ -127,3 +127,29 @@ def optout_misses(
     return candidates.join(
         listed.filter(F.col("_n").isNotNull()), candidates["whatsapp"] == listed["_n"]
     ).select("id", "blacklist_id", "whatsapp", "listed_phone")
+
+
+def sends_after_optout(
+    sends: DataFrame, leads: DataFrame, requests: DataFrame, country_code: str = DEFAULT_COUNTRY_CODE
+) -> DataFrame:
+    """Sends to leads that had asked before to be left alone, each with the earliest such request.
+
+    ``sends`` has ``lead_id, channel, sent_at``. Every request counts, accepted or not. It covers a lead by
+    phone (as stored or in messaging form) or by email (case and edge space don't matter), on both channels.
+    The requests are reduced to the earliest of each phone and email before they meet the leads.
+    """
+    asked = requests.filter(F.col("created_at").isNotNull())
+    first = F.min(F.struct(F.col("created_at").alias("at"), F.col("id").alias("request")))
+    numbers = F.explode(F.array("phone", messaging_number("phone", country_code)))
+    phones = asked.select("id", "created_at", numbers.alias("_phone")).filter(present("_phone")).groupBy("_phone").agg(first.alias("_by_phone"))
+    address = F.lower(trim_space("email"))
+    emails = asked.withColumn("_email", address).filter(present("_email")).groupBy("_email").agg(first.alias("_by_email"))
+    covered = (
+        leads.select("id", F.col("whatsapp").alias("_phone"), address.alias("_email"))
+        .join(phones, "_phone", "left")
+        .join(emails, "_email", "left")
+        .groupBy(F.col("id").alias("lead_id"))
+        .agg(F.min(F.least("_by_phone", "_by_email")).alias("first"))
+    )
+    late = sends.join(covered, "lead_id").filter(F.col("first.at") < F.col("sent_at"))
+    return late.select("lead_id", "channel", "sent_at", F.col("first.request").alias("request_id"), F.col("first.at").alias("requested_at"))

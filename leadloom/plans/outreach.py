@@ -180,3 +180,16 @@ def run_followups(
             followup_run_counts(spark, data_dir, day, weekdays), os.path.join(out_dir, f"followup_counts_{day}")
         ),
     }
+
+
+def quota_utilisation(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = ot.DEFAULT_LIMITS) -> DataFrame:
+    """Each channel's sends of every day against its daily limit."""
+    use_utc(spark)
+    return ot.quota_utilisation(read_table(spark, data_dir, "delivery_receipts"), limits)
+
+
+def sends_after_optout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered to people who had already opted out."""
+    use_utc(spark)
+    sends = ot.send_log(read_table(spark, data_dir, "delivery_receipts"))
+    return sp.sends_after_optout(sends, read_table(spark, data_dir, "leads"), read_table(spark, data_dir, "blacklist"))

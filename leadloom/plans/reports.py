@@ -144,3 +144,8 @@ def reply_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def niche_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, mean score and reachability per niche of local leads."""
     return an.niche_yield(_leads(spark, data_dir))
+
+
+def source_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads created per day and source, and each source's share of the day."""
+    return an.source_daily_mix(_leads(spark, data_dir))
