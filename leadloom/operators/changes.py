@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.leads import LEAD_COLUMNS
@@ -156,3 +156,32 @@ def refresh_leads_state(leads: DataFrame, edits: DataFrame, receipts: DataFrame)
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def lead_status_history(leads: DataFrame, edits: DataFrame, receipts: DataFrame) -> DataFrame:
+    """(lead_id, status, valid_from, valid_to): the periods each lead spent in a status, since it was created.
+
+    Every lead starts as ``new``. Events apply as in :func:`refresh_leads_state`; those dated before the
+    lead count from its creation. Events of one moment are reduced to the last before the periods are cut.
+    """
+    created = leads.select(F.col("id").alias("lead_id"), "created_at")
+    moved = edits.filter(F.col("field") == "status").select(
+        "lead_id", F.struct(F.col("edited_at").alias("t"), F.lit(1).alias("kind"), F.col("seq").alias("n")).alias("order"), "value"
+    )
+    sent = receipts.filter(F.col("ok")).select(
+        "lead_id", F.struct(F.col("sent_at").alias("t"), F.lit(0).alias("kind"), F.col("receipt_id").alias("n")).alias("order"),
+        F.lit("contacted").alias("value"),
+    )
+    events = moved.unionByName(sent).join(created, "lead_id").select(
+        "lead_id", F.greatest("order.t", "created_at").alias("valid_from"), "order", "value"
+    )
+    # A NULL order sorts before every event.
+    start = created.select("lead_id", F.col("created_at").alias("valid_from"), F.lit(None).alias("order"), F.lit("new").alias("value"))
+    moments = events.unionByName(start).groupBy("lead_id", "valid_from").agg(F.max(F.struct("order", "value")).alias("last"))
+    by_time = Window.partitionBy("lead_id").orderBy("valid_from")
+    status = F.col("last.value")
+    changes = moments.select(
+        "lead_id", status.alias("status"), "valid_from",
+        (F.row_number().over(by_time) == 1).alias("first"), F.lag(status).over(by_time).alias("before"),
+    ).filter(F.col("first") | ~F.col("status").eqNullSafe(F.col("before")))
+    return changes.select("lead_id", "status", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))

@@ -17,16 +17,18 @@ LOCAL_SOURCES = {"osm": (0,), "google": (1,), "both": (0, 1)}
 
 
 def union_sources(
-    osm: DataFrame, places: DataFrame, jobs: DataFrame, local_source: str = "google", place_columns: Sequence[str] = ()
+    osm: DataFrame, places: DataFrame, jobs: DataFrame, local_source: str = "google", place_columns: Sequence[str] = (),
+    list_order: Sequence[str] = (),
 ) -> DataFrame:
     """One ordered candidate batch: map, then place, then job leads (a bag union).
 
     ``seq`` is the position in the order: source rank; for map and place leads the
     city and category; then element id and type (map), hit rank (places), or page
     and item (jobs). ``place_columns`` of place leads come along; other leads have NULL there.
+    Columns named in ``list_order``, which all three inputs then have, order the leads of a source first.
     """
     wanted = LOCAL_SOURCES.get((local_source or "").lower(), (1,))
-    fields = [F.col(c) for c in RAW_FIELDS]
+    fields = [F.col(c) for c in (*RAW_FIELDS, *list_order)]
     parts = []
     if 0 in wanted:
         parts.append(osm.select(
@@ -57,12 +59,18 @@ def union_sources(
     )
     ordered = add_position(
         batch,
-        [F.col("src_rank"), F.col("_o.a"), F.col("_o.b"), F.col("_o.c"), F.col("_o.d")],
+        [F.col("src_rank"), *list_order, F.col("_o.a"), F.col("_o.b"), F.col("_o.c"), F.col("_o.d")],
         "seq",
     )
     return ordered.select("seq", F.col("src_rank").cast("int"), *RAW_FIELDS, *(c for c in place_columns if c in ordered.columns))
 
 
+def in_list_order(leads: DataFrame, column: str, listed: DataFrame, position: str) -> DataFrame:
+    """Leads whose ``column`` is one of ``listed`` (pos, item), with its place in the list as ``position``."""
+    items = listed.select(F.col("item").alias(column), F.col("pos").alias(position))
+    return leads.join(items, column)
+
+
 def enrich_candidates(candidates: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Candidates with a website and no email take the email their site pages give."""
     urls = candidate_urls(candidates, key="seq")

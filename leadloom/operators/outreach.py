@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import present
 from leadloom.operators.analytics import stale_followups
 from leadloom.operators.messages import render_chat_messages, render_emails
-from leadloom.operators.positions import top_ranked
+from leadloom.operators.positions import add_position, top_ranked
 from leadloom.operators.suppression import suppress_blacklisted
 
 DEFAULT_LIMITS = {"whatsapp": 20, "email": 40}
@@ -87,15 +87,17 @@ def channel_queue(leads: DataFrame, channel: str = "whatsapp", limit: int | None
     return ranked.select("rank", "id", "name", "category", "city", "source", "whatsapp", "email", "created_at")
 
 
-def _planned(leads: DataFrame, accepted: DataFrame, channel: str, daily_limit: int, remaining) -> DataFrame:
-    """Queue cut to the remaining quota, then listed leads dropped (they still use slots).
+def _planned(leads: DataFrame, accepted: DataFrame, channel: str, daily_limit: int, remaining, suppress_first: bool) -> DataFrame:
+    """Queue cut to the remaining quota, then listed leads dropped (they still use slots), or the other way round.
 
     The queue is cut to the literal daily limit first, which plans as a top-k,
     and only then compared with the remainder computed from the data.
     """
-    queue = top_ranked(queue_candidates(leads, channel), queue_order(), daily_limit, "position")
-    queue = queue.filter(F.col("position") < remaining)
-    return suppress_blacklisted(queue, accepted)
+    waiting = queue_candidates(leads, channel)
+    if suppress_first:
+        waiting = suppress_blacklisted(waiting, accepted)
+    queue = top_ranked(waiting, queue_order(), daily_limit, "position").filter(F.col("position") < remaining)
+    return queue if suppress_first else suppress_blacklisted(queue, accepted)
 
 
 def plan_daily_outreach(
@@ -107,11 +109,13 @@ def plan_daily_outreach(
     limits: Mapping[str, int] = DEFAULT_LIMITS,
     whatsapp_enabled: bool = False,
     seed: str = "2026-08-31",
+    suppress_first: bool = False,
 ) -> DataFrame:
     """Today's outbox: chat messages first (when enabled), then emails to the rest.
 
     Each channel takes the oldest queue entries up to its remaining quota; listed
-    leads are dropped after the cut. Emails skip leads already planned for chat.
+    leads are dropped after the cut, or with ``suppress_first`` before it, so that they
+    use no slots. Emails skip leads already planned for chat.
     """
     quota = send_quota(receipts, as_of, limits)
 
@@ -121,7 +125,7 @@ def plan_daily_outreach(
     parts = []
     pool = leads
     if whatsapp_enabled and "whatsapp" in limits:
-        chat = _planned(leads, accepted, "whatsapp", int(limits["whatsapp"]), remaining("whatsapp"))
+        chat = _planned(leads, accepted, "whatsapp", int(limits["whatsapp"]), remaining("whatsapp"), suppress_first)
         rendered = render_chat_messages(chat.select("id", "name", "city", "category", "source", "whatsapp"), templates, seed)
         chat_out = chat.select("id", "position").join(rendered, "id").select(
             F.col("id").alias("lead_id"),
@@ -135,7 +139,7 @@ def plan_daily_outreach(
         parts.append(chat_out)
         pool = leads.join(chat_out.select(F.col("lead_id").alias("id")), "id", "left_anti")
     if "email" in limits:
-        mail = _planned(pool, accepted, "email", int(limits["email"]), remaining("email"))
+        mail = _planned(pool, accepted, "email", int(limits["email"]), remaining("email"), suppress_first)
         rendered = render_emails(mail.select("id", "name", "city", "source", "email"))
         parts.append(
             mail.select("id", "position").join(rendered, "id").select(
@@ -232,3 +236,51 @@ def outreach_backlog_days(leads: DataFrame, accepted: DataFrame, limits: Mapping
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def outreach_calendar(
+    leads: DataFrame, accepted: DataFrame, receipts: DataFrame, as_of: str | dt.date, limits: Mapping[str, int] = DEFAULT_LIMITS
+) -> DataFrame:
+    """(channel, lead_id, position, send_day): every channel's whole queue, laid out over the days from ``as_of``.
+
+    Opted-out leads use no slots. ``as_of`` takes what its quota has left, each later day the full limit.
+    A channel without a daily limit gives no rows.
+    """
+    out = leads.sparkSession.createDataFrame([], "channel string, lead_id long, position long, send_day date")
+    quota = send_quota(receipts, as_of, limits)
+    for channel, limit in limits.items():
+        if int(limit) <= 0:
+            continue
+        waiting = suppress_blacklisted(queue_candidates(leads, channel), accepted).select("id", "created_at")
+        today = quota.filter(F.col("channel") == channel).select("remaining").scalar()
+        later = F.floor((F.col("position") - today) / F.lit(int(limit))).cast("int") + 1
+        days = F.when(F.col("position") < today, F.lit(0)).otherwise(later)
+        out = out.unionByName(
+            add_position(waiting, queue_order(), "position").select(
+                F.lit(channel).alias("channel"),
+                F.col("id").alias("lead_id"),
+                "position",
+                F.date_add(F.lit(str(as_of)).cast("date"), days).alias("send_day"),
+            )
+        )
+    return out
+
+
+def template_performance(outbox: DataFrame, receipts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Replies and wins by the template of each lead's first delivered message.
+
+    A NULL template is the built-in text, a group of its own in each channel.
+    """
+    delivered = outbox.join(send_log(receipts), ["lead_id", "channel", "sent_at"], "left_semi")
+    first = delivered.groupBy("lead_id").agg(F.min(F.struct("sent_at", "message_id", "channel", "template_id")).alias("m"))
+    outcomes = first.join(leads.select(F.col("id").alias("lead_id"), "status"), "lead_id")
+    counts = outcomes.groupBy(F.col("m.channel").alias("channel"), F.col("m.template_id").alias("template_id")).agg(
+        F.count(F.lit(1)).alias("contacted"),
+        F.count_if(F.col("status").isin("replied", "won", "lost")).alias("replied"),
+        F.count_if(F.col("status") == "won").alias("won"),
+    )
+    return counts.select(
+        "*",
+        (F.col("replied") / F.col("contacted")).alias("reply_rate"),
+        (F.col("won") / F.col("contacted")).alias("win_rate"),
+    )

@@ -113,6 +113,19 @@ def blacklist_remove(accepted: DataFrame, ids: DataFrame | Iterable[int]) -> Dat
     return accepted.join(ids.select("id").distinct(), "id", "left_anti")
 
 
+def merge_optouts(stored: DataFrame, requests: DataFrame, remove_ids: DataFrame | Iterable[int] = ()) -> DataFrame:
+    """The stored list without the entries ``remove_ids``, and with new requests merged in, in id order.
+
+    Only the new requests are judged: those that an entry of the list blocks leave first, and the rest
+    settle among themselves. Requests that the list holds already are passed over, so a replay adds nothing.
+    """
+    kept = blacklist_remove(stored, remove_ids)
+    fresh = _requests(requests).join(stored.select("id"), "id", "left_anti")
+    for field in ("phone", "email"):
+        fresh = fresh.join(kept.select(field).filter(F.col(field).isNotNull()), field, "left_anti")
+    return kept.unionByName(accepted_entries(fresh))
+
+
 def optout_misses(
     leads: DataFrame, accepted: DataFrame, country_code: str = DEFAULT_COUNTRY_CODE
 ) -> DataFrame:

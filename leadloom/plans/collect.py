@@ -132,11 +132,14 @@ def extract_mailto(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract_mailto(read_table(spark, data_dir, "site_pages"))
 
 
-def landed_sources(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFAULT_RADIUS_M):
-    """(map leads, place leads, job leads) from the landed responses in ``data_dir``."""
+def landed_sources(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFAULT_RADIUS_M, cities: DataFrame | None = None):
+    """(map leads, place leads, job leads) from the landed responses in ``data_dir``; map leads around ``cities`` only, if given."""
     elements = read_table(spark, data_dir, "map_elements")
     niche_tags = read_table(spark, data_dir, "niche_tags")
-    osm = mx.osm_leads(elements, niche_tags, mx.all_centres(elements), radius_m)
+    centres = mx.all_centres(elements)
+    if cities is not None:
+        centres = centres.join(cities, "city", "left_semi")
+    osm = mx.osm_leads(elements, niche_tags, centres, radius_m)
     hits = pl.cap_search_results(read_table(spark, data_dir, "search_pages"))
     places = pl.places_leads(hits, read_table(spark, data_dir, "place_details"))
     jobs = jp.job_leads(read_table(spark, data_dir, "job_pages"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from leadloom.operators import history as hs
 from leadloom.operators import ingest as ig
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults
 from leadloom.operators.leads import dedupe_insert as judge_batch
+from leadloom.operators.positions import add_position
 from leadloom.plans.collect import landed_sources
 from leadloom.session import cut_lineage, read_table, use_utc, write_once
 from leadloom.sources import imports as im
 
 DEFAULT_INGEST_AT = "2026-08-31 09:00:00"
 DEFAULT_IMPORT_AT = "2026-08-31 10:00:00"
+DEFAULT_CITIES = "Orvane, Kestrelby,, Owkesoror , Darrmeremereor"
 
 
 def candidates(spark: SparkSession, data_dir: str, local_source: str = "both") -> DataFrame:
@@ -63,18 +67,22 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_INGEST_AT) -> dict[str, str]:
+def run_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_INGEST_AT, searches: dict | None = None
+) -> dict[str, str]:
     """Run the ingest and store its results under ``out_dir/ingest_<as_of>/``.
 
     Writes ``leads`` (every stored row unchanged plus the inserted rows, a new
     snapshot beside the one read) and ``report``. The judged batch is written
     first and both outputs are derived from that copy, so they agree. Outputs
     already complete are not written again. Returns the folder of each output.
+    ``searches`` limits the run to configured searches, as in :func:`configured_batch`.
     """
     use_utc(spark)
     stamp = str(as_of).replace(" ", "T").replace(":", "")
     base = os.path.join(out_dir, f"ingest_{stamp}")
-    out = {"judged": write_once(judged_batch(spark, data_dir), os.path.join(base, "judged"))}
+    batch = judged_batch(spark, data_dir) if searches is None else configured_batch(spark, data_dir, **searches)
+    out = {"judged": write_once(batch, os.path.join(base, "judged"))}
     judged = spark.read.parquet(out["judged"])
     stored = read_table(spark, data_dir, "leads").select(*LEAD_COLUMNS)
     new_rows = ig.new_lead_rows(judged, as_of).select(*LEAD_COLUMNS)
@@ -83,6 +91,42 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DE
     return out
 
 
+def _listed(spark: SparkSession, items: str | Sequence[str]) -> DataFrame:
+    """(pos, item) of a configured list; text is split at commas. Blanks and repeats are dropped."""
+    parts = items.split(",") if isinstance(items, str) else items
+    unique = dict.fromkeys(p.strip() for p in parts if p.strip())
+    return spark.createDataFrame(list(enumerate(unique)), "pos long, item string")
+
+
+def _all_values(values: DataFrame) -> DataFrame:
+    """(pos, item) of every distinct value of a one-column table, ascending."""
+    return add_position(values.toDF("item").distinct(), [F.col("item")], "pos")
+
+
+def configured_batch(
+    spark: SparkSession, data_dir: str, cities: str | Sequence[str] = DEFAULT_CITIES, niches: str | Sequence[str] | None = None,
+    keywords: str | Sequence[str] | None = None, radius_m: float = 6000, local_source: str = "both",
+) -> DataFrame:
+    """Every candidate of the configured searches, in the order of the lists, enriched and judged."""
+    city_list = _listed(spark, cities)
+    niche_list = _all_values(read_table(spark, data_dir, "niche_tags").select("niche")) if niches is None else _listed(spark, niches)
+    word_list = _all_values(read_table(spark, data_dir, "job_pages").select("keyword")) if keywords is None else _listed(spark, keywords)
+    osm, places, jobs = landed_sources(spark, data_dir, radius_m, city_list.select(F.col("item").alias("city")))
+    osm, places = (
+        ig.in_list_order(ig.in_list_order(found, "city", city_list, "city_pos"), "category", niche_list, "term_pos")
+        for found in (osm, places)
+    )
+    jobs = ig.in_list_order(jobs, "category", word_list, "term_pos").withColumn("city_pos", F.lit(0).cast("long"))
+    batch = ig.union_sources(osm, places, jobs, local_source, list_order=("city_pos", "term_pos"))
+    return ig.judge_candidates(read_table(spark, data_dir, "leads"), batch, read_table(spark, data_dir, "site_pages"))
+
+
+def ingest_configured_searches(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_INGEST_AT, **searches) -> DataFrame:
+    """New lead rows of the configured cities, niches and keywords only; ``searches`` as in :func:`configured_batch`."""
+    use_utc(spark)
+    return ig.new_lead_rows(configured_batch(spark, data_dir, **searches), as_of)
+
+
 def normalize_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import records read with a fixed schema, with insert defaults applied."""
     use_utc(spark)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadloom.operators import businesses as bs
 from leadloom.operators import enrich as en
 from leadloom.operators import insights as ins
+from leadloom.operators import niche_model as nm
 from leadloom.operators import win_model as wm
 from leadloom.session import read_table, use_utc, write_once
 
@@ -88,3 +91,37 @@ def run_win_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         "open": write_once(wm.score_open_leads(leads), os.path.join(out_dir, "win_open_leads")),
     }
     return dict(paths, auc=wm.out_of_fold_auc(spark.read.parquet(paths["folds"])))
+
+
+MERGED_COLUMNS = (
+    "id", "source", "name", "category", "city", "phone", "whatsapp", "email", "website", "status", "contacted_at", "merged",
+)
+
+
+def merge_duplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per business, with all contact details of its leads."""
+    leads = _leads(spark, data_dir)
+    return bs.merge_duplicate_leads(leads, ins.contact_identity_clusters(leads)).select(*MERGED_COLUMNS)
+
+
+def run_merge(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the merged ``leads``, and ``lead_map`` from every lead id to the id that stands for it now."""
+    leads = _leads(spark, data_dir)
+    clusters = ins.contact_identity_clusters(leads).select("id", "cluster_id")
+    lead_map = write_once(clusters, os.path.join(out_dir, "lead_map"))
+    merged = bs.merge_duplicate_leads(leads, spark.read.parquet(lead_map)).drop("merged")
+    return {"lead_map": lead_map, "leads": write_once(merged, os.path.join(out_dir, "merged_leads"))}
+
+
+def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The niche that each local lead's name suggests, beside its known one."""
+    return nm.predict_niches(_leads(spark, data_dir), read_table(spark, data_dir, "niche_tags"))
+
+
+def run_category_fill(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, object]:
+    """Write the leads with absent categories filled, and report the share of known niches predicted right."""
+    path = write_once(fill_missing_categories(spark, data_dir), os.path.join(out_dir, "niche_predictions"))
+    predictions = spark.read.parquet(path)
+    leads = write_once(nm.fill_missing_categories(_leads(spark, data_dir), predictions), os.path.join(out_dir, "categorised_leads"))
+    right = predictions.filter("label IS NOT NULL").agg(F.avg((F.col("label") == F.coalesce("predicted", F.lit(""))).cast("double")))
+    return {"predictions": path, "leads": leads, "accuracy": right.first()[0]}

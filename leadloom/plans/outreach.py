@@ -33,7 +33,10 @@ def channel_queue(spark, data_dir, channel: str = "whatsapp", limit: int = 20) -
     return ot.channel_queue(read_table(spark, data_dir, "leads"), channel, limit)
 
 
-def accepted_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_blacklist(spark: SparkSession, data_dir: str, optouts: str | None = None) -> DataFrame:
+    """The opt-out list: the stored one at ``optouts``, or what all requests give."""
+    if optouts is not None:
+        return spark.read.parquet(optouts)
     return sp.accepted_entries(read_table(spark, data_dir, "blacklist"))
 
 
@@ -66,26 +69,29 @@ def render_emails(spark, data_dir) -> DataFrame:
     return ms.render_emails(read_table(spark, data_dir, "leads"))
 
 
-def _plan(spark, data_dir, leads, as_of, limits, whatsapp_enabled, seed) -> DataFrame:
+def _plan(spark, data_dir, leads, as_of, limits, whatsapp_enabled, seed, optouts=None, suppress_first=False) -> DataFrame:
     return ot.plan_daily_outreach(
         leads,
-        accepted_blacklist(spark, data_dir),
+        accepted_blacklist(spark, data_dir, optouts),
         read_table(spark, data_dir, "delivery_receipts"),
         read_table(spark, data_dir, "message_templates"),
         as_of,
         limits,
         whatsapp_enabled,
         seed,
+        suppress_first,
     )
 
 
 def plan_daily_outreach(
     spark, data_dir, as_of: str = DEFAULT_RUN_DAY, limits: Mapping[str, int] = ot.DEFAULT_LIMITS,
-    whatsapp_enabled: bool = False, seed: str = DEFAULT_SEED,
+    whatsapp_enabled: bool = False, seed: str = DEFAULT_SEED, optouts: str | None = None, suppress_first: bool = False,
 ) -> DataFrame:
-    """Today's outbox within quotas and opt-outs."""
+    """Today's outbox within quotas and opt-outs. ``optouts`` names a stored opt-out list; with ``suppress_first``
+    opted-out leads use no slots."""
     use_utc(spark)
-    return _plan(spark, data_dir, read_table(spark, data_dir, "leads"), as_of, limits, whatsapp_enabled, seed)
+    leads = read_table(spark, data_dir, "leads")
+    return _plan(spark, data_dir, leads, as_of, limits, whatsapp_enabled, seed, optouts, suppress_first)
 
 
 def plan_due_followups(
@@ -139,7 +145,8 @@ def daily_scheduled_run(
 
 def run_daily(
     spark, data_dir, out_dir: str, as_of: str = DEFAULT_RUN_DAY, limits: Mapping[str, int] = ot.DEFAULT_LIMITS,
-    whatsapp_enabled: bool = False, seed: str = DEFAULT_SEED,
+    whatsapp_enabled: bool = False, seed: str = DEFAULT_SEED, optouts: str | None = None, suppress_first: bool = False,
+    searches: dict | None = None,
 ) -> dict[str, str]:
     """The scheduled day: ingest (new leads snapshot and report), then write the outbox.
 
@@ -149,12 +156,13 @@ def run_daily(
     use_utc(spark)
     day = dt.date.fromisoformat(str(as_of))
     outbox_path = os.path.join(out_dir, f"outbox_{day.isoformat()}")
-    paths = run_ingest(spark, data_dir, out_dir, f"{day.isoformat()} 09:00:00")
+    paths = run_ingest(spark, data_dir, out_dir, f"{day.isoformat()} 09:00:00", searches)
     done = completed_path(spark, outbox_path)
     if done is not None:
         return dict(paths, outbox=done)
     leads = spark.read.parquet(paths["leads"])
-    outbox = write_once(_plan(spark, data_dir, leads, day.isoformat(), limits, whatsapp_enabled, seed), outbox_path)
+    plan = _plan(spark, data_dir, leads, day.isoformat(), limits, whatsapp_enabled, seed, optouts, suppress_first)
+    outbox = write_once(plan, outbox_path)
     return dict(paths, outbox=outbox)
 
 
@@ -193,3 +201,17 @@ def sends_after_optout(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     sends = ot.send_log(read_table(spark, data_dir, "delivery_receipts"))
     return sp.sends_after_optout(sends, read_table(spark, data_dir, "leads"), read_table(spark, data_dir, "blacklist"))
+
+
+def outreach_calendar(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RUN_DAY, limits: Mapping[str, int] = ot.DEFAULT_LIMITS) -> DataFrame:
+    """The day on which each waiting lead's turn comes, per channel."""
+    use_utc(spark)
+    receipts = read_table(spark, data_dir, "delivery_receipts")
+    return ot.outreach_calendar(read_table(spark, data_dir, "leads"), accepted_blacklist(spark, data_dir), receipts, as_of, limits)
+
+
+def template_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply and win rates by the template that first reached a lead."""
+    use_utc(spark)
+    tables = (read_table(spark, data_dir, name) for name in ("outbox_history", "delivery_receipts", "leads"))
+    return ot.template_performance(*tables)

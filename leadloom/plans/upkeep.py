@@ -81,6 +81,39 @@ def blacklist_remove(spark, data_dir, ids: Iterable[int] | None = None) -> DataF
     )
 
 
+DEFAULT_SINCE = "2026-06-01 00:00:00"
+
+
+def merge_optout_requests(spark, data_dir, since: str = DEFAULT_SINCE, ids: Iterable[int] | None = None) -> DataFrame:
+    """The opt-out list as of ``since``, less the removed entries (default: wrong numbers), with later requests merged in."""
+    use_utc(spark)
+    requests = read_table(spark, data_dir, "blacklist")
+    start = F.lit(str(since)).cast("timestamp_ntz")
+    stored = sp.accepted_entries(requests.filter(F.col("created_at") < start))
+    if ids is None:
+        ids = stored.filter(F.col("reason") == "wrong number").select("id")
+    return sp.merge_optouts(stored, requests.filter(F.col("created_at") >= start), ids).select("id", "phone", "email", "reason", "created_at")
+
+
+def store_optouts(
+    spark, requests: DataFrame, out_path: str, stored_path: str | None = None, remove_ids: Iterable[int] = ()
+) -> str:
+    """Write the opt-out list that follows from the one at ``stored_path`` and new requests, and return its folder.
+
+    The list being read stays as it is. Planning jobs take the new folder as ``optouts``.
+    """
+    use_utc(spark)
+    if stored_path is None:
+        return write_once(sp.accepted_entries(requests), out_path)
+    return write_once(sp.merge_optouts(spark.read.parquet(stored_path), requests, remove_ids), out_path)
+
+
+def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that every lead spent in each status."""
+    use_utc(spark)
+    return ch.lead_status_history(*(read_table(spark, data_dir, name) for name in ("leads", "lead_edits", "delivery_receipts")))
+
+
 def optout_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose number matches a listed phone only after normalization."""
     use_utc(spark)
