@@ -21,6 +21,8 @@ SLOTS = 1 << 18
 _CELLS = 4096
 #: Documents of a source summed up in one window group.
 _GROUP_ROWS = 10_000
+#: Groups that the documents of a source are dealt into when they take up its plan.
+_SALTS = 32
 
 
 def cyclic_weights(sources: DataFrame, weights: list[float]) -> DataFrame:
@@ -92,7 +94,9 @@ def mix_sources(
         .select(F.col("source").alias("_source"), "n_docs", "source_size", "target", "block", "quota")
     )
 
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    rows = rows.withColumn("_salt", F.shiftrightunsigned("shuffle", 32) % _SALTS)
+    plan = plan.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_salt") == F.col("_of"))).drop("_source", "_salt", "_of")
     rows = rows.withColumn("part", F.pmod(F.col("shuffle"), F.ceil(F.col("n_docs") / _GROUP_ROWS)))
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
