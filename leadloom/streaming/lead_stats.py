@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from leadloom.streaming.common import BATCH, landing_stream, read_batches, write_batch
+from leadloom.streaming.common import BATCH, landing_stream, read_batches, run_until_caught_up, write_batch
 
 # A change: an insert carries the lead's source and status, an edit the new status.
-# Inserts come before the edits of the same lead.
+# ``ord`` puts the changes of a lead in order, its insert first.
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("ord", T.LongType()),
@@ -26,7 +26,7 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 DELTA_SCHEMA = "dimension STRING, value STRING, delta BIGINT"
-STATE_SCHEMA = "status STRING"
+STATE_SCHEMA = "known BOOLEAN, status STRING, last BIGINT"
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("dimension", T.StringType()),
@@ -36,74 +36,55 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def _edit_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One lead's status edits (in order) as -1/+1 count deltas.
+def _lead_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What one lead's changes of a micro-batch add to the counts; its latest status stays in state.
 
-    The status an edit replaces is the one set by the lead's previous edit (kept in
-    state), or the stored status for its first edit.
+    The change with the greatest ``ord`` sets the status, in whatever order files land. Edits of a lead
+    that has not arrived wait in state and count once it does. Repeated changes count once.
     """
-    events = pd.concat(list(batches))
-    if len(events) > 1:
-        events = events.sort_values("ord")
-    status = state.get[0] if state.exists else events["stored_status"].iloc[0]
-    old, new = [], []
-    for value in events["status"]:
-        old.append(status)
-        new.append(value)
-        status = value
-    state.update((status,))
-    n = len(new)
-    yield pd.DataFrame(
-        {"dimension": ["status"] * (2 * n), "value": old + new, "delta": [-1] * n + [1] * n}
-    )
+    known, before, last = state.get if state.exists else (False, None, None)
+    events = pd.concat(list(batches)).sort_values("ord")
+    rows, status, counted = [], before, known
+    for at, is_insert, source, value in zip(events["ord"], events["is_insert"], events["source"], events["status"]):
+        if is_insert and not known:
+            known = True
+            rows += [("total", None, 1), ("source", source, 1)]
+        if last is None or at > last:
+            status, last = value, int(at)
+    state.update((known, status, last))
+    if counted and status != before:
+        rows += [("status", before, -1)]
+    if known and (not counted or status != before):
+        rows += [("status", status, 1)]
+    yield pd.DataFrame(rows, columns=["dimension", "value", "delta"])
 
 
 def start_lead_stats(
-    spark: SparkSession, source_dir: str, leads_path: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep (dimension, value, count) current; every micro-batch writes the full counts.
 
-    Inserts add to the counts directly. Only leads that get status edits keep
-    state (their latest status); an edit's previous status comes from that state,
-    or from the stored leads table for the lead's first edit. The counts are the
-    previous batch's counts plus this batch's deltas.
+    Two streams run one after the other. The first keeps every lead's status in state and lands what each
+    change adds to the counts. The second sums that up; its running counts are state too. Returns the second.
     """
     changes = landing_stream(spark, source_dir, CHANGE_SCHEMA, files_per_batch)
-    inserts = changes.filter("is_insert").select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value")),
-                F.struct(F.lit("status").alias("dimension"), F.col("status").alias("value")),
-                F.struct(F.lit("source").alias("dimension"), F.col("source").alias("value")),
-            )
-        ).alias("d")
-    ).select("d.dimension", "d.value", F.lit(1).cast("long").alias("delta"))
-    stored = spark.read.parquet(leads_path).select(F.col("id").alias("lead_id"), F.col("status").alias("stored_status"))
-    edits = changes.filter(~F.col("is_insert")).join(stored, "lead_id").select("ord", "lead_id", "status", "stored_status")
-    edit_deltas = edits.groupBy("lead_id").applyInPandasWithState(
-        _edit_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    deltas = changes.groupBy("lead_id").applyInPandasWithState(
+        _lead_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    landed = os.path.join(out_dir, "lead_stats_deltas")
+    run_until_caught_up(
+        deltas.writeStream.format("parquet")
+        .option("path", landed)
+        .option("checkpointLocation", os.path.join(checkpoint, "deltas"))
+        .trigger(availableNow=True)
+        .start()
     )
-    deltas = inserts.unionByName(edit_deltas)
     base = os.path.join(out_dir, "lead_stats")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        earlier = read_batches(session, base, COUNT_SCHEMA, before=batch_id)
-        last = earlier.agg(F.max(BATCH)).first()[0]
-        previous = (
-            earlier.filter(F.col(BATCH) == last).drop(BATCH)
-            if last is not None
-            else session.createDataFrame([("total", None, 0)], COUNT_SCHEMA)
-        )
-        merged = previous.unionByName(batch.withColumnRenamed("delta", "count")).groupBy("dimension", "value").agg(
-            F.sum("count").cast("long").alias("count")
-        )
-        write_batch(merged, base, batch_id)
-
+    counts = spark.readStream.schema(DELTA_SCHEMA).parquet(landed).groupBy("dimension", "value").agg(F.sum("delta").alias("count"))
     return (
-        deltas.writeStream.outputMode("update")
-        .foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, base, batch_id))
+        .option("checkpointLocation", os.path.join(checkpoint, "counts"))
         .trigger(availableNow=True)
         .start()
     )
@@ -113,5 +94,9 @@ def current_lead_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest counts, without groups that dropped to zero (the total always stays)."""
     written = read_batches(spark, os.path.join(out_dir, "lead_stats"), COUNT_SCHEMA)
     last = written.agg(F.max(BATCH)).scalar()
-    latest = written.filter(F.col(BATCH) == last).drop(BATCH)
-    return latest.filter((F.col("count") != 0) | (F.col("dimension") == "total"))
+    latest = written.filter((F.col(BATCH) == last) & (F.col("count") != 0)).drop(BATCH)
+    # The total is there even before the first lead.
+    total = latest.filter("dimension = 'total'").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
+    return latest.filter("dimension <> 'total'").unionByName(
+        total.select(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value"), "count")
+    )
