@@ -1,8 +1,8 @@
 """Write conversations as training windows with a loss mask, and read them back.
 
 Running sums of turn tokens cut a conversation into turn-aligned spans. Each window holds the system turn,
-a little of what came before and the turns of its span; the loss mask covers the assistant texts of the
-span only, so that each is learned once. Text that looks like a turn marker is escaped, reversibly.
+a little of what came before, at least the question of an answer, and turns of its span; the loss mask covers the
+assistant texts of the latter only, so that each is learned once. Text that looks like a turn marker is escaped, reversibly.
 """
 
 from __future__ import annotations
@@ -64,15 +64,17 @@ def chat_windows(turns: DataFrame, budget: int = 2048) -> DataFrame:
     """Training windows of ``conv_id, turn, role, text`` rows, with ``span, part`` giving their order.
 
     ``text`` is the window, ``n_repeated`` says how many of its first turns repeat earlier ones, and
-    ``loss`` has the character spans to learn. Spans take half of the ``budget`` of tokens and history up
-    to an eighth; a turn longer than an eighth has a window of its own. Only a system turn or single turn
-    that is itself longer than that can exceed the budget; no text is cut.
+    ``loss`` has the character spans to learn. A span starts every half ``budget`` of tokens; it has more than one
+    window only if a long turn doesn't fit beside the others. Every window after the first repeats the system turn
+    and the latest turns, up to an eighth of the budget, and the turn just before it even if that is longer. That turn
+    is left out only if the budget can't hold it together with the one to learn. No text is cut, so a window exceeds
+    the budget where its only turn does, or where the system turn takes more than half of it.
 
     Null roles and texts are empty; rows of one turn are ordered by role and text, and repeated rows
     are turns of their own. A null turn comes first. Rows without ``conv_id`` form one conversation.
     Other columns are ignored.
     """
-    stride, small = budget // 2, budget // 8
+    stride, history = budget // 2, budget // 8
     rows = turns.select(
         "conv_id",
         "turn",
@@ -80,42 +82,64 @@ def chat_windows(turns: DataFrame, budget: int = 2048) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.floor(F.col("turn") / _GROUP_TURNS).alias("group"),
     )
-    rows = rows.withColumn("tokens", word_count(F.col("text")) + MARKER_TOKENS).withColumn("long", (F.col("tokens") > small).cast("long"))
+    rows = rows.withColumn("tokens", word_count(F.col("text")) + MARKER_TOKENS)
     # Sums within groups of turns, then over the groups: a long conversation is not one task's work.
     inside = Window.partitionBy("conv_id", "group").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("conv_id").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = rows.groupBy("conv_id", "group").agg(F.sum("tokens").alias("t"), F.sum("long").alias("l"))
-    groups = groups.select(F.col("conv_id").alias("_c"), F.col("group").alias("_g"), *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in "tl"])
-    rows = rows.withColumns({"in_t": F.coalesce(F.sum("tokens").over(inside), F.lit(0)), "in_l": F.coalesce(F.sum("long").over(inside), F.lit(0))})
+    groups = rows.groupBy("conv_id", "group").agg(F.sum("tokens").alias("sum"))
+    groups = groups.select(F.col("conv_id").alias("_c"), F.col("group").alias("_g"), F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("earlier"))
+    rows = rows.withColumn("within", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
     rows = rows.join(groups, F.col("conv_id").eqNullSafe(F.col("_c")) & F.col("group").eqNullSafe(F.col("_g")))
-    rows = rows.withColumn("start", F.col("t") + F.col("in_t"))
-    rows = rows.withColumns({"span": F.floor(F.col("start") / stride), "part": 2 * (F.col("l") + F.col("in_l")) + F.col("long"), "system": (F.col("start") == 0) & (F.col("role") == "system")})
-
-    next_start = (F.col("span") + 1) * stride
-    repeats = (F.col("long") == 0) & ~F.col("system") & (F.col("start") >= next_start - small)
-    places = F.array_compact(F.array(F.struct("span", F.lit(False).alias("repeated")), F.when(repeats, F.struct((F.col("span") + 1).alias("span"), F.lit(True).alias("repeated")))))
-    placed = rows.withColumn("place", F.explode(places))
-    turn = F.struct(~F.col("place.repeated"), "turn", "role", "text", F.col("place.repeated").alias("repeated"))
-    windows = placed.groupBy("conv_id", F.col("place.span").alias("span"), "part").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.max(~F.col("place.repeated")).alias("own"), F.max(F.col("system") & ~F.col("place.repeated")).alias("first")
-    )
-    system = rows.where("system").select(F.col("conv_id").alias("_c"), F.col("text").alias("system_text"))
-    windows = windows.where("own").join(system, F.col("conv_id").eqNullSafe(F.col("_c")), "left")
-    windows = windows.select("conv_id", "span", "part", "turns", F.when(~F.col("first"), F.col("system_text")).alias("system_text"))
-    return windows.mapInPandas(_render_windows, WINDOW_SCHEMA)
-
-
-def _render_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            turns = [(t["role"], t["text"], t["repeated"]) for t in row.turns]
-            if row.system_text is not None:
-                turns.insert(0, ("system", row.system_text, True))
-            text, loss = render(turns)
-            out.append((text, sum(t[2] for t in turns), [{"start": a, "end": b} for a, b in loss]))
-        found = pd.DataFrame(out, columns=["text", "n_repeated", "loss"], index=batch.index)
-        yield pd.concat([batch[["conv_id", "span", "part"]], found], axis=1)
+    rows = rows.withColumn("start", F.col("earlier") + F.col("within"))
+    rows = rows.withColumns({"span": F.floor(F.col("start") / stride), "system": (F.col("start") == 0) & (F.col("role") == "system")})
+
+    # The next turn starts where this one ends, which may be several spans later.
+    after = F.floor((F.col("start") + F.col("tokens")) / stride)
+    later = F.when(after > F.col("span"), after).when(F.col("start") >= (F.col("span") + 1) * stride - history, F.col("span") + 1)
+    places = F.array_compact(F.array("span", F.when(~F.col("system"), later)))
+    placed = rows.select("conv_id", "start", "tokens", "role", "text", "system", F.posexplode(places).alias("repeated", "place"))
+    turn = F.struct("start", "tokens", "role", "text", "system", (F.col("repeated") > 0).alias("repeated"))
+    spans = placed.groupBy("conv_id", F.col("place").alias("span")).agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.min("repeated").alias("repeated"))
+    system = rows.where("system").select(F.col("conv_id").alias("_c"), F.col("text").alias("system_text"), F.col("tokens").alias("system_tokens"))
+    spans = spans.where("repeated = 0").join(system, F.col("conv_id").eqNullSafe(F.col("_c")), "left")
+    spans = spans.select("conv_id", "span", "turns", "system_text", F.coalesce("system_tokens", F.lit(0)).alias("system_tokens"))
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for i, row in enumerate(batch.itertuples(index=False)):
+                room = max(budget - row.system_tokens, budget // 2)
+                for part, (first, own, end) in enumerate(_cut_span(row.turns, room, history)):
+                    shown = [(t["role"], t["text"], at < own) for at, t in enumerate(row.turns[first:end], first)]
+                    if row.system_text is not None and not row.turns[first]["system"]:
+                        shown.insert(0, ("system", row.system_text, True))
+                    text, loss = render(shown)
+                    out.append((i, part, text, sum(t[2] for t in shown), [{"start": a, "end": b} for a, b in loss]))
+            found = pd.DataFrame(out, columns=["row", "part", "text", "n_repeated", "loss"])
+            of = batch[["conv_id", "span"]].iloc[found.pop("row").to_numpy(dtype=int)].reset_index(drop=True)
+            yield pd.concat([of, found], axis=1)
+
+    return spans.mapInPandas(write, WINDOW_SCHEMA)
+
+
+def _cut_span(turns: list[dict], room: int, history: int) -> Iterator[tuple[int, int, int]]:
+    """The windows of a span as places in ``turns``: first turn shown, first turn to learn, and end."""
+    tokens = [0 if t["system"] else t["tokens"] for t in turns]
+    own = sum(t["repeated"] for t in turns)
+    while own < len(turns):
+        first, size = own, tokens[own]
+        while first and not turns[first - 1]["system"]:
+            more = size + tokens[first - 1]
+            if more > room or (first < own and more - tokens[own] > history):
+                break
+            first, size = first - 1, more
+        end = own + 1
+        # Every window repeats the system turn, so that alone needs none.
+        while end < len(turns) and (not size or size + tokens[end] <= room):
+            size += tokens[end]
+            end += 1
+        yield first, own, end
+        own = end
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:

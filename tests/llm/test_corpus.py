@@ -206,3 +206,23 @@ def test_windows_read_back_as_the_conversation(spark):
         learned = "".join(x for _, r, x in said if r == "assistant")
         digests = (hashlib.sha256(s.encode()).hexdigest() for s in ("".join(f"{r}\n{x}\n" for _, r, x in said), learned))
         assert found[conv_id] == (len(said), next(digests), len(learned), next(digests))
+
+
+def test_long_answers_are_learned_with_their_question(spark):
+    # Made-up turns: answers and questions of very different lengths, some longer than a span or an eighth of the budget.
+    rng = random.Random(2)
+    sizes = [rng.choice([3, 20, 60, 150, 230, 390, 700]) for _ in range(300)]
+    turns = [(1, 0, "system", "be kind")] + [(1, i, ("assistant", "user")[i % 2], f"t{i} " + "w " * n) for i, n in enumerate(sizes, 1)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=400)
+    learned = []
+    for row in windows.orderBy("span", "part").collect():
+        shown = chat.parse(row["text"])
+        numbers = [int(text.split()[0][1:]) for _, text in shown[1:]]
+        assert shown[0] == ("system", "be kind") and numbers == [*range(numbers[0], numbers[0] + len(numbers))]
+        own = numbers[max(row["n_repeated"] - 1, 0) :]
+        learned += own
+        used = sum(sizes[i - 1] + 1 + chat.MARKER_TOKENS for i in numbers) + 2 + chat.MARKER_TOKENS
+        assert used <= 400 or len(numbers) == 1
+        if own[0] > 1 and own[0] == numbers[0]:
+            assert sizes[own[0] - 1] + sizes[own[0] - 2] + 2 + 3 * chat.MARKER_TOKENS + 2 > 400
+    assert learned == [*range(1, 301)]
