@@ -1,10 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix consists of equal-token blocks. Slot t of the schedule is the golden-ratio point
+The mix consists of blocks of about equal size. Slot t of the schedule is the golden-ratio point
 frac(t * phi), mapped through the cumulative target shares to a source, so that every stretch of
-the mix is close to the target shares. The documents of a source lie in a shuffled line, cut into
-blocks of the same number of words; its k-th slot takes the k-th block, starting over when the line
-ends. Everything is DataFrame work: text never leaves the JVM and no source is gathered in one task.
+the mix is close to the target shares. The documents of a source lie in a shuffled line that starts over
+when it ends; its target, to the word, is cut into as many blocks as the source has slots, and its k-th
+slot takes the k-th block. So the schedule gives the order only, never the amount. Everything is DataFrame work: text never leaves the JVM and no source is gathered in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadloom.llm.text_columns import word_count, words
 
 GOLDEN = 0.6180339887498949
-#: Slots of the schedule: a source's words are within a few slots of its target.
+#: Slots of the schedule.
 SLOTS = 1 << 18
 #: Cells of [0, 1) by which points find their source in an equi-join.
 _CELLS = 4096
@@ -52,7 +52,10 @@ def targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 
 
 def schedule(targeted: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The slots of the mix: ``slot, source, turn`` (turn: the slot's place among its source's, from 0)."""
+    """The slots of the mix: ``slot, source, turn`` (turn: the slot's place among its source's, from 0).
+
+    A source whose share is too small for any point shares one slot with another source.
+    """
     spark = targeted.sparkSession
     line = Window.orderBy(F.col("source").asc_nulls_last())
     top = F.sum("target").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -61,8 +64,10 @@ def schedule(targeted: DataFrame, slots: int = SLOTS) -> DataFrame:
     shares = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))))
     points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * _CELLS))
-    found = points.join(shares, "cell").where("point >= low AND point < high").select("slot", "source")
-    return found.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
+    found = points.join(shares, "cell").where("point >= low AND point < high").select("slot", "source", F.lit(False).alias("shared"))
+    shared = targeted.where("target > 0").select(F.pmod(F.xxhash64("source"), F.lit(slots)).alias("slot"), "source", F.lit(True).alias("shared"))
+    found = found.unionByName(shared).withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("shared", "slot")) - 1)
+    return found.where("NOT shared OR turn = 0").drop("shared")
 
 
 def mix_sources(
@@ -86,12 +91,10 @@ def mix_sources(
     targeted = targets(cyclic_weights(sources, weights), max_repeats)
     slotted = schedule(targeted, slots)
     counts = slotted.groupBy("source").agg(F.count("*").alias("n_slots"))
-    block = F.sum("source_size").over(Window.partitionBy(F.lit(1))) / F.lit(float(slots))
     plan = (
-        targeted.withColumn("block", block)
-        .join(counts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("quota", F.least(F.round(F.coalesce("n_slots", F.lit(0)) * F.col("block")), F.col("source_size") * max_repeats).cast("long"))
-        .select(F.col("source").alias("_source"), "n_docs", "source_size", "target", "block", "quota")
+        targeted.join(counts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("quota", F.least(F.ceil("target"), F.col("source_size") * max_repeats).cast("long"))
+        .select(F.col("source").alias("_source"), "n_docs", "source_size", "target", "n_slots", "quota")
     )
 
     rows = rows.withColumn("_salt", F.shiftrightunsigned("shuffle", 32) % _SALTS)
@@ -107,10 +110,10 @@ def mix_sources(
 
     start = F.col("offset") + F.col("within")
     taken = F.array(*[F.greatest(F.lit(0), F.least(F.col("quota") - F.col("source_size") * p - start, F.col("size"))) for p in range(max_repeats)])
-    rows = rows.select("doc", "source", "size", "source_size", "target", "block", start.alias("start"), F.posexplode(taken).alias("pass", "taken"))
+    rows = rows.select("doc", "source", "size", "source_size", "target", "quota", "n_slots", start.alias("start"), F.posexplode(taken).alias("pass", "taken"))
     rows = rows.where("taken > 0 OR pass = 0")
-    turn = F.floor((F.col("start") + F.col("pass") * F.col("source_size")) / F.col("block")).cast("int")
-    rows = rows.withColumn("_turn", F.when(F.col("taken") > 0, turn))
+    turn = F.floor((F.col("start") + F.col("pass") * F.col("source_size")) / F.col("quota") * F.col("n_slots"))
+    rows = rows.withColumn("_turn", F.when(F.col("taken") > 0, F.least(turn, F.col("n_slots") - 1)))
     slotted = slotted.withColumnRenamed("source", "_source")
     placed = rows.join(slotted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_turn") == F.col("turn")), "left")
     return placed.select("doc", "size", "source_size", "target", "pass", "taken", "slot")

@@ -132,6 +132,17 @@ def test_sources_reach_their_targets(docs):
     assert mixing.mixed_documents(docs, [1, 2, 3]).columns == docs.columns
 
 
+def test_small_sources_keep_their_share_beside_large_ones(spark):
+    sizes = {"a": 1_000_000, "b": 900, "c": 40, None: 1500, "d": 0}
+    docs = spark.createDataFrame([(i, s, n // 10) for j, (s, n) in enumerate(sizes.items()) for i in range(j * 10, j * 10 + 10)], "doc_id long, source string, size int")
+    # A block of the schedule is far larger than the small sources.
+    mixed = mixing.mix_sources(docs, [1, 2, 3], slots=64, size=F.col("size"))
+    found = {r["source"]: r for r in mixed.groupBy("doc.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.count_if(F.expr("taken > 0 AND slot IS NULL")).alias("lost")).collect()}
+    for source, size in sizes.items():
+        assert 0 <= found[source]["taken"] - found[source]["target"] < 1 and not found[source]["lost"]
+        assert source == "a" or found[source]["taken"] == 3 * size
+
+
 def test_sequences_hold_every_word_and_no_two_copies(docs):
     sized = docs.withColumn("size", mixing.word_count(F.col("text"))).withColumn("cluster", F.xxhash64("text"))
     pieces = packing.pack_documents(sized, capacity=300, with_text=True).collect()
