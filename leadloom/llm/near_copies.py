@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.words import Chunk, chunks, mix, prefix_hash, span_hash, windows
 from leadloom.operators.graph import connected_components
-from leadloom.session import cut_lineage
+from leadloom.session import cut_lineage, stored_copy
 
 MINIMA = 64
 #: Neighbours on each side that are candidates.
@@ -27,6 +27,8 @@ REACH = 4
 LIST_ROWS = 200_000
 #: Chance to miss a pair that is just similar enough, were it alone.
 MISSED = 0.0005
+#: Groups that the members of a component are dealt into when they take up its first document.
+_SALTS = 32
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -66,7 +68,8 @@ def _signatures(k: int):
                     sums[row] = distinct.sum().view(np.int64)
                     xors[row] = np.bitwise_xor.reduce(mix(distinct)).view(np.int64)
             packed = pa.array([s.tobytes() for s in signature], pa.binary())
-            yield pa.record_batch([batch.column(0), pa.array(n), pa.array(sums), pa.array(xors), packed], ["doc_id", "n_shingles", "set_sum", "set_xor", "signature"])
+            columns = [batch.column(0), batch.column(2), pa.array(n), pa.array(sums), pa.array(xors), packed]
+            yield pa.record_batch(columns, ["row", "doc_id", "n_shingles", "set_sum", "set_xor", "signature"])
 
     return sign
 
@@ -160,7 +163,7 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
 def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int) -> DataFrame:
     """Links ``a, b`` between documents of ``signatures`` whose full shingle sets are similar enough.
 
-    The nearest candidates are compared first. Of the others, those that these links already connect
+    ``doc_id`` must tell all rows of ``docs`` apart. The nearest candidates are compared first. Of the others, those that these links already connect
     can't change a component and need no comparison.
     """
     trees = n_trees(signatures.count(), percent / 100)
@@ -190,28 +193,44 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     return first.unionAll(compare(others))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc`` (struct of the input row), stored so that every later reading finds the same numbers."""
+    return stored_copy(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+
+
+def _group_rows(numbered: DataFrame, k: int, percent: int) -> DataFrame:
+    """The result of :func:`group_near_copies` with the number of each ``row``."""
+    rows = numbered.select("row", "doc.text", "doc.doc_id")
+    signed = cut_lineage(rows.mapInArrow(_signatures(k), "row long, doc_id long, n_shingles long, set_sum long, set_xor long, signature binary"))
+    same = ["n_shingles", "set_sum", "set_xor"]
+    # Documents with equal sets are linked through the first of them; only that one is compared with others.
+    firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row", "signature")).alias("first"))
+    firsts = cut_lineage(firsts.select(*same, "first.doc_id", "first.row", "first.signature"))
+    links = similar_pairs(rows.select(F.col("row").alias("doc_id"), "text"), firsts.select(F.col("row").alias("doc_id"), "signature"), k, percent)
+    linked = cut_lineage(connected_components(links, "a", "b").join(firsts.drop("signature"), F.col("node") == F.col("row")))
+    heads = linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *same, "row")).alias("head"))
+    heads = heads.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    heads = linked.withColumn("salt", (F.col("node") % _SALTS).cast("int")).join(heads, ["component", "salt"]).select("node", "head")
+    grouped = firsts.join(heads, F.col("row") == F.col("node"), "left")
+    grouped = grouped.select(*same, F.when(F.isnull("head"), F.struct("doc_id", "row")).otherwise(F.struct("head.doc_id", "head.row")).alias("head"))
+    found = signed.drop("signature").join(grouped, same, "left")
+    component = F.when(F.isnull("head"), F.col("doc_id")).otherwise(F.col("head.doc_id"))
+    return found.select("row", "doc_id", "n_shingles", component.alias("component_id"), (F.isnull("head") | F.equal_null("row", "head.row")).alias("kept"))
+
+
 def group_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``k``-word shingles overlap by ``percent`` or more of their union.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id, n_shingles, component_id, kept`` for each row:
-    ``component_id`` is the smallest id that can be reached over links, and only that document is ``kept``. Case of
-    ASCII letters doesn't matter. A text shorter than ``k`` words is one shingle; a null or blank one has none
-    and is linked with nothing. Rows without an id are left out; repeated rows get a row each.
+    ``component_id`` is the smallest id that can be reached over links, and exactly one row of a group is ``kept``,
+    which has that id. Case of ASCII letters doesn't matter. A text shorter than ``k`` words is one shingle; a null or
+    blank one has none and is linked with nothing. Rows without an id are documents like others, after those with one;
+    a group of such rows only has no ``component_id``. Repeated rows are copies of each other.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    signed = cut_lineage(docs.mapInArrow(_signatures(k), "doc_id long, n_shingles long, set_sum long, set_xor long, signature binary"))
-    same = ["n_shingles", "set_sum", "set_xor"]
-    # Documents with equal sets are linked through the first of them; only that one is compared with others.
-    firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    firsts = cut_lineage(firsts.select(*same, "first.doc_id", "first.signature"))
-    components = connected_components(similar_pairs(docs, firsts.select("doc_id", "signature"), k, percent), "a", "b")
-    grouped = firsts.drop("signature").join(components, F.col("doc_id") == F.col("node"), "left")
-    grouped = grouped.select(*same, F.coalesce("component", "doc_id").alias("component_id"))
-    found = signed.drop("signature").join(grouped, same, "left")
-    component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return _group_rows(_numbered(docs.select("doc_id", "text")), k, percent).drop("row")
 
 
 def without_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, or alone."""
-    return docs.join(group_near_copies(docs, k, percent).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies in ``docs``, the first, and all rows that are alone."""
+    numbered = _numbered(docs)
+    return numbered.join(_group_rows(numbered, k, percent).where("kept").select("row"), "row", "left_semi").select("doc.*")

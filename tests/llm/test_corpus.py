@@ -89,6 +89,16 @@ def test_near_copies_share_a_component(docs, rows):
     assert found == {d: (len(s), component[d], component[d] == d) for d, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays_with_or_without_an_id(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(5, texts[0]), (5, texts[0]), (None, texts[0] + " end"), (None, texts[1]), (None, texts[1]), (None, texts[1] + " end"), (None, texts[2]), (7, texts[3]), (7, texts[2] + " end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = sorted((tuple(r) for r in near_copies.without_near_copies(docs).collect()), key=str)
+    assert left == sorted([(5, texts[0]), (None, texts[1]), (7, texts[2] + " end"), (7, texts[3]), (None, None)], key=str)
+    found = Counter((r["doc_id"], r["component_id"], r["kept"]) for r in near_copies.group_near_copies(docs).collect())
+    assert found == {(5, 5, True): 1, (5, 5, False): 1, (None, 5, False): 1, (None, None, True): 2, (None, None, False): 2, (None, 7, False): 1, (7, 7, True): 2}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
