@@ -1,9 +1,8 @@
 """Remove passages of words that an earlier document has too.
 
-The runs of ``k`` words of all documents are the edges of a de Bruijn graph, each leading from its first to its
-last k - 1 words. An edge is repeated if a document with a smaller id has it. Along a document, neighbouring
-repeated edges form one path, which compacts into one span of words to remove; the join that brings the
-answers back to the documents carries one bit for each distinct edge.
+Every run of ``k`` words is hashed. A run is repeated if a document with a smaller id has one with the same
+hash, and all words of repeated runs are removed. The answers come back to the documents as one bit for each
+distinct run.
 """
 
 from __future__ import annotations
