@@ -67,10 +67,10 @@ class Chunk:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and bounds: document i has words bounds[i] to bounds[i + 1]."""
+    def words(self, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and bounds: document i has words bounds[i] to bounds[i + 1]. ``gaps`` tells for each byte whether it parts words."""
         solid = np.zeros(len(self.data) + 2, dtype=bool)
-        solid[1:-1] = ~_SPACE[self.data]
+        solid[1:-1] = ~gaps[self.data]
         starts, ends = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
         edge = self.offsets[(self.offsets > 0) & (self.offsets < len(self.data))]
         starts[edge] = solid[edge + 1]
@@ -78,9 +78,9 @@ class Chunk:
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
-    def word_hashes(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def word_hashes(self, lower: bool = False, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """As :meth:`words`, with the hash of every word first."""
-        starts, ends, bounds = self.words()
+        starts, ends, bounds = self.words(gaps)
         data = _LOWER[self.data] if lower else self.data
         return span_hash(prefix_hash(BYTE_CODES[data]), starts, ends), starts, ends, bounds
 
