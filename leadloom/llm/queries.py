@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm import mixing, near_copies, packing, passages, quality_rules, suffixes, token_counts, url_rules, vector_search
+from leadloom.llm import licenses, mixing, near_copies, packing, passages, quality_rules, suffixes, token_counts, url_rules, vector_search
 from leadloom.session import read_table
 
 URL_RULES = [
@@ -73,3 +73,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return suffixes.without_repeated_strings(read_table(spark, data_dir, "documents"))
+
+
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))

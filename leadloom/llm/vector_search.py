@@ -8,7 +8,7 @@ which the bounds prove, and those few are scored exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,11 @@ STEPS = 12
 HITS = "query_id long, vec_id long, score long"
 
 
-def integer_vectors(vectors: DataFrame, scale: float = 1024.0) -> DataFrame:
-    """``vec_id`` and ``vector``: each component as ``floor(scale * x)``. Vectors that are null or hold a null or non-finite component are left out."""
+def integer_vectors(vectors: DataFrame, scale: float = 1024.0, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the columns to ``keep`` and ``vector``: each component as ``floor(scale * x)``. Vectors that are null or hold a null or non-finite component are left out."""
     bad: Column = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good = vectors.where(F.col("embedding").isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.col("vec_id").isNotNull())
-    return good.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
+    return good.select("vec_id", *keep, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
 
 
 def _matrix(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
