@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from leadloom.session import stored_copy
 
 BLOCK_ROWS = 4096
-ANCHOR_ROWS = 256
+ANCHOR_ROWS = 128
+#: Trees that one task searches for a block of anchors.
+TREES_AT_ONCE = 16
 #: A node with no more points than this has them as leaves.
 BUCKET = 16
 
@@ -44,14 +46,20 @@ def _angles(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 def _cover(points: np.ndarray, members: np.ndarray, centre: int, angle: float) -> Iterator[tuple[int, np.ndarray]]:
     """Deal members to centres within ``angle`` of them; each new centre is the point farthest from all earlier ones."""
-    apart = np.full(len(members), np.inf)
-    while len(members):
-        angles = _angles(points[members], points[centre])
-        near = (angles <= angle) | (members == centre)
+    held, left = points[members], np.ones(len(members), dtype=bool)
+    nearest = np.full(len(members), -np.inf)  # cosine of the angle to the nearest centre
+    while True:
+        cosines = held @ points[centre]
+        near = left & ((cosines >= np.cos(angle)) | (members == centre))
         yield centre, members[near]
-        apart, members = np.minimum(apart, angles)[~near], members[~near]
-        if len(members):
-            centre = int(members[np.argmax(apart)])
+        left &= ~near
+        n = np.count_nonzero(left)
+        if not n:
+            return
+        nearest = np.maximum(nearest, cosines)
+        if 2 * n < len(members):
+            held, members, nearest, left = held[left], members[left], nearest[left], np.ones(n, dtype=bool)
+        centre = int(members[np.argmin(np.where(left, nearest, np.inf))])
 
 
 def cover_nodes(vectors: np.ndarray) -> np.ndarray:
@@ -71,61 +79,81 @@ def cover_nodes(vectors: np.ndarray) -> np.ndarray:
     return np.array(nodes, dtype=_NODE)
 
 
+class Search:
+    """The best of each score window of one anchor, over all trees that it meets."""
+
+    def __init__(self, anchor: dict, query: np.ndarray, k: int, same_label: bool) -> None:
+        self.id, self.label, self.same_label, self.k = anchor["vec_id"], anchor["label"], same_label, k
+        self.query, self.norm = query, float(np.linalg.norm(query.astype(np.float64)))
+        self.low, self.high = np.array(anchor["low"], dtype=np.float64), np.array(anchor["high"], dtype=np.float64)
+        self.best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)) for _ in self.low]
+
+    def add(self, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> None:
+        """Take leaves into account; a full window's floor rises to its last score."""
+        if scores.max(initial=-np.inf) < self.low.min():
+            return
+        for w in range(len(self.best)):
+            at = np.flatnonzero((scores >= self.low[w]) & (scores <= self.high[w]))
+            at = at[((labels[at] == self.label) == self.same_label) & (ids[at] != self.id)]
+            if not len(at):
+                continue
+            if len(at) > 4 * self.k:
+                at = at[scores[at] >= np.partition(scores[at], -self.k)[-self.k]]
+            new_ids, new_scores = np.concatenate([self.best[w][0], ids[at]]), np.concatenate([self.best[w][1], scores[at].astype(np.int64)])
+            order = np.lexsort((new_ids, -new_scores))[: self.k]
+            self.best[w] = new_ids[order], new_scores[order]
+            if len(order) == self.k:
+                self.low[w] = max(self.low[w], new_scores[order[-1]])
+
+
 class CoverTree:
     """A block of labelled vectors as a tree that is searched by inner product."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> None:
-        self.nodes, self.leaf = nodes, nodes["first"] == nodes["end"]
+        self.nodes, self.inner = nodes, np.flatnonzero(nodes["first"] < nodes["end"])
+        self.inner_before = np.searchsorted(self.inner, np.arange(len(nodes) + 1)).tolist()
         self.ids, self.labels, self.vectors = ids[nodes["point"]], labels[nodes["point"]], vectors[nodes["point"]]
         self.norm = float(np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1)).max())
-        self.floats = self.vectors.astype(np.float64)
-
-    def _scores(self, query: np.ndarray, first: int, end: int) -> np.ndarray:
-        if self.norm * np.linalg.norm(query.astype(np.float64)) * len(query) < 2**52:
-            return (self.floats[first:end] @ query.astype(np.float64)).astype(np.int64)  # sums are exact below 2**53
-        return self.vectors[first:end] @ query
-
-    def search(self, query: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each score window from ``low`` to ``high``, ids and scores of the ``k`` best ``wanted`` leaves, ties to smaller ids."""
-        width = self.vectors.shape[1]
-        query = np.pad(query[:width], (0, max(0, width - len(query))))
-        radius = self.norm * float(np.linalg.norm(query.astype(np.float64)))
+
+    def search(self, searches: list[Search], queries: np.ndarray) -> None:
+        """Let every search find its leaves; ``queries`` has their vectors."""
+        width = min(queries.shape[1], self.vectors.shape[1])
+        vectors, queries = self.vectors[:, :width], queries[:, :width]
+        if self.norm * max(s.norm for s in searches) < 2**52:  # then sums of doubles are exact
+            vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
+        # Every search sees the root and its children, so these are scored together.
+        top = queries @ vectors[: max(1, self.nodes["end"][0])].T
+        for search, query, scores in zip(searches, queries, top, strict=True):
+            if len(self.nodes) == 1:
+                search.add(self.ids, self.labels, scores)
+            else:
+                self._descend(search, vectors, query, scores[1:])
+
+    def _descend(self, search: Search, vectors: np.ndarray, query: np.ndarray, scores: np.ndarray) -> None:
+        radius = self.norm * search.norm
         slack = 1e-6 * radius + 1e-6
-        low = low.astype(np.float64)
-        best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)) for _ in low]
-        heap = [(-np.inf, 0)] if len(self.nodes) > 1 else []
-        if not heap:
-            self._keep(best, low, high, self.ids[wanted], self._scores(query, 0, 1)[wanted], k)
-        while heap:
-            bound, node = heapq.heappop(heap)
-            if -bound < low.min():
-                break
+        first, end = 1, len(scores) + 1
+        heap: list[tuple[float, int]] = []
+        while True:
+            if not self.inner_before[end] - self.inner_before[first]:
+                search.add(self.ids[first:end], self.labels[first:end], scores)
+            else:
+                inner = self.inner[self.inner_before[first] : self.inner_before[end]]
+                at = scores[inner - first].astype(np.float64)
+                leaves = np.ones(len(scores), dtype=bool)
+                leaves[inner - first] = False
+                search.add(self.ids[first:end][leaves], self.labels[first:end][leaves], scores[leaves])
+                angle, reach = np.arccos(np.clip(at / (radius or 1.0), -1, 1)), self.nodes["angle"][inner]
+                most = radius * np.cos(np.maximum(angle - reach, 0)) + slack
+                least = radius * np.cos(np.minimum(angle + reach, np.pi)) - slack
+                useful = ((most[:, None] >= search.low) & (least[:, None] <= search.high)).any(axis=1)
+                for bound, node in zip(most[useful].tolist(), inner[useful].tolist(), strict=True):
+                    heapq.heappush(heap, (-bound, node))
+            if not heap or -heap[0][0] < search.low.min():
+                return
+            node = heapq.heappop(heap)[1]
             first, end = int(self.nodes["first"][node]), int(self.nodes["end"][node])
-            scores, leaf = self._scores(query, first, end), self.leaf[first:end]
-            here = leaf & wanted[first:end]
-            self._keep(best, low, high, self.ids[first:end][here], scores[here], k)
-            inner = np.flatnonzero(~leaf)
-            angle = np.arccos(np.clip(scores[inner] / (radius or 1.0), -1, 1))
-            reach = self.nodes["angle"][first + inner]
-            top = radius * np.cos(np.maximum(angle - reach, 0)) + slack
-            bottom = radius * np.cos(np.minimum(angle + reach, np.pi)) - slack
-            useful = ((top[:, None] >= low) & (bottom[:, None] <= high)).any(axis=1)
-            for t, i in zip(top[useful], first + inner[useful], strict=True):
-                heapq.heappush(heap, (-t, int(i)))
-        return best
-
-    @staticmethod
-    def _keep(best: list, low: np.ndarray, high: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> None:
-        """Merge new leaves into the best of each window, and raise a full window's floor to its last score."""
-        for w in range(len(best)):
-            fits = (scores >= low[w]) & (scores <= high[w])
-            if not fits.any():
-                continue
-            new_ids, new_scores = np.concatenate([best[w][0], ids[fits]]), np.concatenate([best[w][1], scores[fits]])
-            order = np.lexsort((new_ids, -new_scores))[:k]
-            best[w] = new_ids[order], new_scores[order]
-            if len(order) == k:
-                low[w] = max(low[w], best[w][1][-1])
+            scores = vectors[first:end] @ query
 
 
 def build_trees(vectors: DataFrame) -> DataFrame:
@@ -140,34 +168,33 @@ def build_trees(vectors: DataFrame) -> DataFrame:
                 parts = [block.column("vec_id").to_numpy(), block.column("label").to_numpy(), matrix, cover_nodes(matrix)]
                 yield pa.record_batch([pa.array([p.tobytes()], pa.binary()) for p in parts], ["ids", "labels", "vectors", "nodes"])
 
-    return stored_copy(vectors.select("vec_id", "label", "vector").repartition(n).mapInArrow(trees, _TREE), "cover-trees")
+    return stored_copy(vectors.select("vec_id", "label", "vector").repartition(n).mapInArrow(trees, _TREE).withColumn("tree", F.monotonically_increasing_id()), "cover-trees")
 
 
 def search_trees(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-    """``row, window, id, score``: for each score window of each anchor the best ``k`` vectors of every tree.
+    """``row, window, id, score``: for each score window of each anchor the best ``k`` vectors of all trees.
 
-    ``anchors``: ``row, vec_id, label, vector, low, high``, the last two with the bounds of the windows. Each block of anchors meets each tree.
+    ``anchors``: ``row, vec_id, label, vector, low, high``, the last two with the bounds of the windows. A block of anchors
+    meets every tree, some trees in each task, and takes along what it has found.
     """
-    n = max(1, -(-anchors.count() // ANCHOR_ROWS))
-    blocks = anchors.groupBy(F.pmod("row", F.lit(n)).alias("block")).agg(F.collect_list(F.struct("vec_id", "label", "vector", "low", "high", "row")).alias("anchors"))
-    meetings = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))).join(blocks, "block")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, labels, vectors, nodes, rows in zip(*[batch.column(c) for c in ("ids", "labels", "vectors", "nodes", "anchors")], strict=True):
-                ids, labels, vectors = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (ids, labels, vectors))
-                tree = CoverTree(ids, labels, vectors.reshape(len(ids), -1), np.frombuffer(nodes.as_buffer(), dtype=_NODE))
-                out: list[list[np.ndarray]] = [[], [], [], []]
-                for anchor, query in zip(rows.as_py(), padded(rows.values.field("vector")), strict=True):
-                    wanted = (tree.ids != anchor["vec_id"]) & ((tree.labels == anchor["label"]) == same_label)
-                    low, high = np.array(anchor["low"]), np.array(anchor["high"])
-                    for window, (found, scores) in enumerate(tree.search(query, wanted, low, high, k)):
-                        for column, values in zip(out, (np.full(len(found), anchor["row"]), np.full(len(found), window), found, scores), strict=True):
-                            column.append(values)
-                row, window, found, scores = (np.concatenate(c) for c in out)
-                yield pa.record_batch([pa.array(row), pa.array(window, pa.int32()), pa.array(found), pa.array(scores)], ["row", "window", "id", "score"])
-
-    hits = meetings.select("ids", "labels", "vectors", "nodes", "anchors").mapInArrow(search, _HITS)
+    n_blocks, n_trees = max(1, -(-anchors.count() // ANCHOR_ROWS)), trees.count()
+    blocks = anchors.groupBy(F.pmod("row", F.lit(n_blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "label", "vector", "low", "high", "row")).alias("anchors"))
+    dealt = trees.withColumn("run", F.pmod(F.xxhash64("tree"), F.lit(-(-n_trees // TREES_AT_ONCE)))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>")))
+    meetings = dealt.join(blocks, "block").repartition(max(1, n_blocks * -(-n_trees // TREES_AT_ONCE)), "block", "run")
+
+    def search(met: pa.Table) -> pa.Table:
+        rows = met["anchors"][0]
+        queries = padded(rows.values.field("vector"))
+        searches = [Search(anchor, query, k, same_label) for anchor, query in zip(rows.as_py(), queries, strict=True)]
+        for parts in zip(*[met[c] for c in ("ids", "labels", "vectors", "nodes")], strict=True):
+            ids, labels, vectors = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in parts[:3])
+            CoverTree(ids, labels, vectors.reshape(len(ids), -1), np.frombuffer(parts[3].as_buffer(), dtype=_NODE)).search(searches, queries)
+        found = [(a["row"].as_py(), w, ids, scores) for a, s in zip(rows, searches, strict=True) for w, (ids, scores) in enumerate(s.best)]
+        sizes = [len(f[2]) for f in found]
+        columns = [np.repeat([f[i] for f in found], sizes) for i in (0, 1)] + [np.concatenate([f[i] for f in found]) for i in (2, 3)]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)], names=["row", "window", "id", "score"])
+
+    hits = meetings.select("block", "run", "ids", "labels", "vectors", "nodes", "anchors").groupBy("block", "run").applyInArrow(search, _HITS)
     rank = F.row_number().over(Window.partitionBy("row", "window").orderBy(F.desc("score"), "id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
