@@ -4,6 +4,9 @@ A document's set of word shingles gives a signature of byte-sized minima. Each t
 all signatures, sorted after reordering their bytes, so that similar documents share long prefixes and stand
 together at whatever depth their region needs. Neighbours are candidates, and so is every member of a crowded region
 with the region's most typical ones. Candidates whose signatures agree enough are then compared on their full sets.
+
+Where even the last neighbour looked at is still much alike, others may stand behind it. Documents of such regions are joined
+once more, exactly, on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ from leadloom.session import cut_lineage, stored_copy
 MINIMA = 64
 #: Neighbours on each side that are candidates.
 REACH = 4
+#: Share of equal minima that makes a neighbour at the end of the reach a sign of a crowd.
+CROWDED = 0.35
+#: Counters that tell rare shingles from frequent ones, however many there are.
+COUNTERS = 1 << 20
 #: Rows of a sorted list looked at together.
 LIST_ROWS = 200_000
 #: Chance to miss a pair that is just similar enough, were it alone.
@@ -101,7 +108,10 @@ def n_trees(n_docs: int, similarity: float) -> int:
 
 
 def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFrame:
-    """``a, b, near`` of documents ``a < b`` that may be similar enough; ``near`` are next neighbours and pairs with a typical member."""
+    """``a, b, near`` of documents ``a < b`` that may be similar enough; ``near`` are next neighbours and pairs with a typical member.
+
+    A document in a crowd has a row with itself.
+    """
     orders = [np.random.default_rng(t).permutation(MINIMA) for t in range(trees)]
     # An estimate from 64 minima is this far below the true similarity once in some ten thousand pairs.
     enough = math.floor(MINIMA * similarity - 3.7 * math.sqrt(MINIMA * similarity * (1 - similarity)))
@@ -122,6 +132,12 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
             left.append(ids[found])
             right.append(ids[found + step])
             near.append(np.full(len(found), step == 1))
+            if step == REACH:
+                ends = np.flatnonzero((alike >= CROWDED * MINIMA) & (tree[step:] == tree[:-step]))
+                crowd = np.unique(np.concatenate([ids[ends], ids[ends + step]]))
+                left.append(crowd)
+                right.append(crowd)
+                near.append(np.full(len(crowd), False))
             if step == 1:
                 breaks = np.flatnonzero((alike < related) | (tree[1:] != tree[:-1])) + 1
         edges = np.concatenate([[0], breaks, [len(ids)]]).astype(int)
@@ -144,7 +160,7 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
             rows = pa.Table.from_batches(held)
             keys = np.frombuffer(b"".join(rows["key"].to_pylist()), dtype=np.uint8).reshape(-1, MINIMA)
             a, b, near = pairs(rows["tree"].to_numpy(), keys, rows["doc_id"].to_numpy())
-            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), near], axis=1)[a != b], axis=0)
+            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), near], axis=1), axis=0)
             return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(both[:, 2] > 0)], ["a", "b", "near"])
 
         for batch in batches:
@@ -160,6 +176,63 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
     return ordered.mapInArrow(meet, "a long, b long, near boolean").groupBy("a", "b").agg(F.max("near").alias("near"))
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many documents have a shingle of each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for blob in batch.column(0):
+                total += np.bincount(_counter(_unpack(blob.as_py())), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = sets.select("set").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(COUNTERS, dtype=np.int64)
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _counter(shingle: np.ndarray) -> np.ndarray:
+    return (mix(shingle) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _crowded_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of documents in different components that may be similar enough; no such pair is left out.
+
+    ``sets``: ``doc_id, component, set``. Shingles are ordered from rare to frequent. Two similar sets share one among the first
+    of both: a fifth of the larger set and a ninth of the smaller one, at 80 percent. What stands behind the shared shingle bounds the overlap.
+    """
+    counts = _shingle_counts(sets)
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[list[np.ndarray]] = [[] for _ in range(6)]
+            for doc_id, component, blob in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                shingle = _unpack(blob)
+                n = len(shingle)
+                often = counts[_counter(shingle)]
+                order = np.lexsort((shingle, often))[: n - -(-percent * n // 100) + 1]
+                as_smaller = n - -(-2 * percent * n // (100 + percent)) + 1
+                at = np.flatnonzero(often[order] > 1)  # what only one document has is never shared
+                row = (shingle[order[at]].view(np.int64), np.full(len(at), doc_id), np.full(len(at), component), np.full(len(at), n), n - at, at < as_smaller)
+                for column, values in zip(out, row, strict=True):
+                    column.append(values)
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in out], ["shingle", "doc_id", "component", "size", "rest", "first"])
+
+    rows = cut_lineage(sets.select("doc_id", "component", "set").mapInArrow(heads, "shingle long, doc_id long, component long, size long, rest long, first boolean"))
+    held = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("first").alias("first"))
+    # Documents of one component need no comparison: a shingle's largest component only meets the others.
+    held = held.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"), F.max("first").alias("first"))
+    rows = rows.join(held.where("components > 1 AND first").select("shingle", "largest"), "shingle")
+    x, y = rows.where("component <> largest").alias("x"), rows.alias("y")
+    smaller_first = F.expr("CASE WHEN (x.size, x.doc_id) < (y.size, y.doc_id) THEN x.first ELSE y.first END")
+    enough = F.expr(f"least(x.rest, y.rest) * {100 + percent} >= {percent} * (x.size + y.size)")
+    close = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & smaller_first & close & enough)
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int) -> DataFrame:
     """Links ``a, b`` between documents of ``signatures`` whose full shingle sets are similar enough.
 
@@ -168,8 +241,8 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     """
     trees = n_trees(signatures.count(), percent / 100)
     pairs = cut_lineage(_candidates(signatures, trees, percent / 100))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id long, set binary")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), (F.col("a") == F.col("b")).alias("crowded")).groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    sets = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id long, set binary")
     sets = cut_lineage(sets)
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
 
@@ -185,11 +258,14 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     def compare(some: DataFrame) -> DataFrame:
         return some.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
 
-    first = cut_lineage(compare(pairs.where("near")))
+    first = cut_lineage(compare(pairs.where("near AND a < b")))
     known = connected_components(first, "a", "b")
     of_a, of_b = (known.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
-    others = pairs.where("NOT near").join(of_a, "a", "left").join(of_b, "b", "left")
-    others = cut_lineage(others.where("component_a IS NULL OR component_b IS NULL OR component_a <> component_b").select("a", "b"))
+    others = pairs.where("NOT near AND a < b").join(of_a, "a", "left").join(of_b, "b", "left")
+    others = others.where("component_a IS NULL OR component_b IS NULL OR component_a <> component_b").select("a", "b")
+    crowded = sets.join(wanted.where("crowded").select("doc_id"), "doc_id").join(known, F.col("doc_id") == F.col("node"), "left")
+    crowded = crowded.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "set")
+    others = cut_lineage(others.unionAll(_crowded_pairs(crowded, percent)).distinct())
     return first.unionAll(compare(others))
 
 
