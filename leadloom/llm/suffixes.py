@@ -5,6 +5,9 @@ LENGTH bytes has one anchor: the place in it with the smallest hash, taken among
 its successor. Equal strings have equal anchors, so only text around anchors that occur twice is looked at. There the
 suffixes are sorted in two stages: those that start at anchors directly, those before them by induction,
 a bucket scan for each step to the left. Strings that occur twice are where neighbours share LENGTH bytes.
+
+An anchor at the edge of a passage that very many documents share has other text around it in each of them. Such text isn't
+gathered in one place: the strings around anchors of many parts are compared by their hashes, spread over all ranges.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadloom.llm.text_parts import by_id, flags_of, in_parts, shared_keys
 from leadloom.llm.words import BYTE_CODES, chunks, prefix_hash, span_hash, text_buffer
@@ -25,6 +29,8 @@ _PLACES = LENGTH - _WIDTH + 1
 _PLACE_BITS = np.uint64(28)
 #: Contexts sorted at once.
 _SORT_ROWS = 50_000
+#: An anchor in so many parts of the corpus is a frequent one.
+MANY_PARTS = 16
 
 
 def _anchors(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -59,6 +65,13 @@ def _anchors(texts: pa.Array) -> dict[str, np.ndarray]:
     return {c: np.concatenate([f[i] for f in found]) if found else np.zeros(0, dtype=k) for i, (c, k) in enumerate(zip(names, kinds, strict=True))}
 
 
+def _strings(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every string that starts from ``first`` to ``last``."""
+    sizes = last - first + 1
+    start = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return start, span_hash(prefix_hash(BYTE_CODES[data]), start, start + LENGTH) if len(start) else np.zeros(0, dtype=np.uint64)
+
+
 def repeated_starts(texts: list[bytes], before: np.ndarray, group: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Where strings of ``length`` bytes start that two of the given texts share, at equal distance from their anchors.
 
@@ -97,23 +110,37 @@ def repeated_starts(texts: list[bytes], before: np.ndarray, group: np.ndarray, l
     return out
 
 
-def without_repeated_strings(docs: DataFrame) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, many_parts: int = MANY_PARTS) -> DataFrame:
     """What is left of each document without the bytes of any ``LENGTH``-byte string that also starts elsewhere.
 
     ``docs`` has ``doc_id`` and ``text``, taken as UTF-8; the other place may be in the same document and may overlap.
     Strings are judged on the texts given. Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs removed) and
-    ``kept_sha256``. A null text is empty; repeated rows are documents of their own; other columns are ignored.
+    ``kept_sha256``. A null text is empty; repeated rows are documents of their own; other columns are ignored. An empty
+    table gives no rows. Anchors in ``many_parts`` parts of the corpus are settled by hashes of their strings.
     """
     parts, n = in_parts(docs.select("doc_id", "text"))
 
     def keys(part: pa.Table) -> np.ndarray:
         return np.unique(_anchors(by_id(part)["text"])["hash"])
 
+    def frequent(found: dict[str, np.ndarray], answers: pa.Table) -> np.ndarray:
+        distinct, inverse = np.unique(found["hash"], return_inverse=True)
+        return flags_of(distinct, answers, n, "many")[inverse]
+
+    def frequent_strings(part: pa.Table, answers: pa.Table) -> np.ndarray:
+        if not any(answers["many"].to_pylist()):
+            return np.zeros(0, dtype=np.uint64)
+        part = by_id(part)
+        found = _anchors(part["text"])
+        data, offsets = text_buffer(part["text"])
+        often = frequent(found, answers)
+        return np.unique(_strings(data[offsets[0] :], found["first"][often], found["last"][often])[1])
+
     def contexts(part: pa.Table, answers: pa.Table) -> pa.Table:
         number, part = part["part"][0].as_py(), by_id(part)
         found = _anchors(part["text"])
         distinct, inverse, counts = np.unique(found["hash"], return_inverse=True, return_counts=True)
-        repeated = np.flatnonzero((flags_of(distinct, answers, n) | (counts > 1))[inverse])
+        repeated = np.flatnonzero((flags_of(distinct, answers, n) | (counts > 1))[inverse] & ~frequent(found, answers))
         _, once = np.unique(found["text"][repeated], return_index=True)
         sent = {c: v[repeated[once]] for c, v in found.items()}
         data, offsets = text_buffer(part["text"])
@@ -153,6 +180,13 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
         data, offsets = text_buffer(part["text"])
         data, offsets = data[offsets[0] :], offsets - offsets[0]
         starts = np.zeros(offsets[-1] + 1, dtype=bool)
+        kind = answers["kind"].to_numpy()
+        anchors, strings, answers = (answers.filter(pa.array(kind == i)) for i in range(3))
+        if any(anchors["many"].to_pylist()):
+            often = frequent(found, anchors)
+            start, hashes = _strings(data, found["first"][often], found["last"][often])
+            distinct, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            starts[start[(flags_of(distinct, strings, n) | (counts > 1))[inverse]]] = True
         distinct, inverse, counts = np.unique(found["text"], return_inverse=True, return_counts=True)
         whole, bits = counts > 1, [b""] * len(distinct)
         where = np.searchsorted(distinct, answers["key"].to_numpy().view(np.uint64))
@@ -176,6 +210,10 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
         return pa.table([part["doc_id"], *map(pa.array, (np.diff(offsets), n_removed, n_spans, digests))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     grouped = parts.groupBy("part")
-    sent = grouped.cogroup(shared_keys(parts, n, keys, earlier=False).groupBy("part")).applyInArrow(contexts, "range long, part long, hash long, key long, before long, context binary")
-    answers = sent.groupBy("range").applyInArrow(sort, "part long, key long, whole boolean, starts binary")
+    anchors = shared_keys(parts, n, keys, earlier=False, many=many_parts)
+    strings = shared_keys(parts, n, frequent_strings, earlier=False, known=anchors)
+    sent = grouped.cogroup(anchors.groupBy("part")).applyInArrow(contexts, "range long, part long, hash long, key long, before long, context binary")
+    sorted_texts = sent.groupBy("range").applyInArrow(sort, "part long, key long, whole boolean, starts binary")
+    answers = [df.withColumn("kind", F.lit(kind)) for kind, df in enumerate((anchors, strings, sorted_texts))]
+    answers = answers[0].unionByName(answers[1]).unionByName(answers[2], allowMissingColumns=True)
     return grouped.cogroup(answers.groupBy("part")).applyInArrow(apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

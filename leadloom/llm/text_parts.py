@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 PART_BYTES = 8 << 20
 
-Keys = Callable[[pa.Table], np.ndarray]
+#: Gives the keys of a part, from its documents and what is known of it already (if given).
+Keys = Callable[..., np.ndarray]
 
 
 def in_parts(docs: DataFrame, part_bytes: int = PART_BYTES) -> tuple[DataFrame, int]:
@@ -47,15 +48,15 @@ def _cuts(keys: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def shared_keys(parts: DataFrame, n: int, keys: Keys, earlier: bool) -> DataFrame:
-    """Which keys of each part are in another part too (``earlier``: in one with smaller ids).
+def shared_keys(parts: DataFrame, n: int, keys: Keys, earlier: bool, many: int = 1 << 62, known: DataFrame | None = None) -> DataFrame:
+    """Which keys of each part are in another part too (``earlier``: in one with smaller ids), and which are in ``many`` parts.
 
-    ``keys`` gives the sorted distinct 64-bit keys of a part. Returns ``part, range, flags``, to be read by
-    :func:`flags_of`.
+    ``keys`` gives the sorted distinct 64-bit keys of a part; with a table ``known`` it also gets the rows of that table for the part.
+    Returns ``part, range, flags, many``, to be read by :func:`flags_of`.
     """
 
-    def send(part: pa.Table) -> pa.Table:
-        found = keys(part)
+    def send(part: pa.Table, *more: pa.Table) -> pa.Table:
+        found = keys(part, *more)
         cuts = _cuts(found, n)
         blocks = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         number = part["part"][0].as_py()
@@ -68,20 +69,27 @@ def shared_keys(parts: DataFrame, n: int, keys: Keys, earlier: bool) -> DataFram
         order = np.argsort(together, kind="stable")
         ordered = together[order]
         same = ordered[1:] == ordered[:-1]
-        flags = np.zeros(len(together), dtype=bool)
+        flags, often = np.zeros(len(together), dtype=bool), np.zeros(len(together), dtype=bool)
         flags[order[1:]] = same
         if not earlier:
             flags[order[:-1]] |= same
+        if len(arrays) >= many:
+            runs = np.diff(np.flatnonzero(np.concatenate([[True], ~same, [True]])))
+            often[order] = np.repeat(runs >= many, runs)
         ends = np.cumsum([len(a) for a in arrays])[:-1]
-        packed = [np.packbits(f).tobytes() for f in np.split(flags, ends)]
-        return pa.table({"part": blocks["part"], "range": blocks["range"], "flags": pa.array(packed, pa.binary())})
+        packed = [pa.array([np.packbits(f).tobytes() if f.any() else b"" for f in np.split(bits, ends)], pa.binary()) for bits in (flags, often)]
+        return pa.table({"part": blocks["part"], "range": blocks["range"], "flags": packed[0], "many": packed[1]})
 
-    sent = parts.groupBy("part").applyInArrow(send, "range long, part long, keys binary")
-    return sent.groupBy("range").applyInArrow(answer, "part long, range long, flags binary")
+    sent_as = "range long, part long, keys binary"
+    if known is None:
+        sent = parts.groupBy("part").applyInArrow(lambda part: send(part), sent_as)
+    else:
+        sent = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(lambda part, more: send(part, more), sent_as)
+    return sent.groupBy("range").applyInArrow(answer, "part long, range long, flags binary, many binary")
 
 
-def flags_of(keys: np.ndarray, answers: pa.Table, n: int) -> np.ndarray:
+def flags_of(keys: np.ndarray, answers: pa.Table, n: int, column: str = "flags") -> np.ndarray:
     """The bit for each of a part's sorted distinct ``keys``."""
     sizes = np.diff(_cuts(keys, n))
-    bits = answers.sort_by("range")["flags"].to_pylist()
-    return np.concatenate([np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=size) for b, size in zip(bits, sizes, strict=True)]).astype(bool)
+    bits = answers.sort_by("range")[column].to_pylist()
+    return np.concatenate([np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=size) if b else np.zeros(size, dtype=np.uint8) for b, size in zip(bits, sizes, strict=True)]).astype(bool)

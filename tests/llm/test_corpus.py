@@ -60,8 +60,9 @@ def test_passages_of_earlier_documents_are_removed(docs, rows, many_parts):
         assert found[doc_id] == (len(words), len(words) - len(left), hashlib.sha256(" ".join(left).encode()).hexdigest())
 
 
-def test_repeated_strings_are_removed_everywhere(docs, rows, many_parts):
-    found = {r["doc_id"]: tuple(r)[1:] for r in suffixes.without_repeated_strings(docs).collect()}
+@pytest.mark.parametrize("frequent", [2, 3, 16])
+def test_repeated_strings_are_removed_everywhere(docs, rows, many_parts, frequent):
+    found = {r["doc_id"]: tuple(r)[1:] for r in suffixes.without_repeated_strings(docs, frequent).collect()}
     data = {r[0]: (r[1] or "").encode() for r in rows}
     count = Counter(t[i : i + 400] for t in data.values() for i in range(len(t) - 399))
     for doc_id, text in data.items():
