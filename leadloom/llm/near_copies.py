@@ -26,7 +26,8 @@ from leadloom.session import cut_lineage, stored_copy
 MINIMA = 64
 #: Neighbours on each side that are candidates.
 REACH = 4
-#: Share of equal minima that makes a neighbour at the end of the reach a sign of a crowd.
+#: A document is in a crowd if even the neighbour this far away has this share of equal minima.
+CROWD_REACH = 12
 CROWDED = 0.35
 #: Counters that tell rare shingles from frequent ones, however many there are.
 COUNTERS = 1 << 20
@@ -132,14 +133,13 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
             left.append(ids[found])
             right.append(ids[found + step])
             near.append(np.full(len(found), step == 1))
-            if step == REACH:
-                ends = np.flatnonzero((alike >= CROWDED * MINIMA) & (tree[step:] == tree[:-step]))
-                crowd = np.unique(np.concatenate([ids[ends], ids[ends + step]]))
-                left.append(crowd)
-                right.append(crowd)
-                near.append(np.full(len(crowd), False))
             if step == 1:
                 breaks = np.flatnonzero((alike < related) | (tree[1:] != tree[:-1])) + 1
+        far = np.flatnonzero(((keys[CROWD_REACH:] == keys[:-CROWD_REACH]).sum(axis=1) >= CROWDED * MINIMA) & (tree[CROWD_REACH:] == tree[:-CROWD_REACH]))
+        crowd = np.unique(np.concatenate([ids[far], ids[far + CROWD_REACH]]))
+        left.append(crowd)
+        right.append(crowd)
+        near.append(np.full(len(crowd), False))
         edges = np.concatenate([[0], breaks, [len(ids)]]).astype(int)
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             if b - a > REACH + 1:
@@ -167,7 +167,7 @@ def _candidates(signatures: DataFrame, trees: int, similarity: float) -> DataFra
             held.append(batch)
             if sum(map(len, held)) >= LIST_ROWS:
                 yield look()
-                held = [held[-1][-REACH:]]
+                held = [held[-1][-CROWD_REACH:]]
         if held:
             yield look()
 
@@ -198,7 +198,7 @@ def _counter(shingle: np.ndarray) -> np.ndarray:
 
 
 def _crowded_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b`` of documents in different components that may be similar enough; no such pair is left out.
+    """``a, b`` of documents in different components, and these, that may be similar enough; no such pair is left out.
 
     ``sets``: ``doc_id, component, set``. Shingles are ordered from rare to frequent. Two similar sets share one among the first
     of both: a fifth of the larger set and a ninth of the smaller one, at 80 percent. What stands behind the shared shingle bounds the overlap.
@@ -230,7 +230,9 @@ def _crowded_pairs(sets: DataFrame, percent: int) -> DataFrame:
     enough = F.expr(f"least(x.rest, y.rest) * {100 + percent} >= {percent} * (x.size + y.size)")
     close = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & smaller_first & close & enough)
-    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    swap = F.col("x.doc_id") > F.col("y.doc_id")
+    pairs = [F.when(swap, F.col(f"{p}.{c}")).otherwise(F.col(f"{q}.{c}")).alias(name) for c, names in (("doc_id", "ab"), ("component", ("component_a", "component_b"))) for name, p, q in ((names[0], "y", "x"), (names[1], "x", "y"))]
+    return met.select(*pairs).distinct()
 
 
 def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int) -> DataFrame:
@@ -243,7 +245,7 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     pairs = cut_lineage(_candidates(signatures, trees, percent / 100))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), (F.col("a") == F.col("b")).alias("crowded")).groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
     sets = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(_full_sets(k), "doc_id long, set binary")
-    sets = cut_lineage(sets)
+    sets = stored_copy(sets, "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,11 +264,19 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     known = connected_components(first, "a", "b")
     of_a, of_b = (known.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
     others = pairs.where("NOT near AND a < b").join(of_a, "a", "left").join(of_b, "b", "left")
-    others = others.where("component_a IS NULL OR component_b IS NULL OR component_a <> component_b").select("a", "b")
+    others = others.select("a", "b", F.coalesce("component_a", "a").alias("component_a"), F.coalesce("component_b", "b").alias("component_b")).where("component_a <> component_b")
     crowded = sets.join(wanted.where("crowded").select("doc_id"), "doc_id").join(known, F.col("doc_id") == F.col("node"), "left")
     crowded = crowded.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "set")
-    others = cut_lineage(others.unionAll(_crowded_pairs(crowded, percent)).distinct())
-    return first.unionAll(compare(others))
+    others = cut_lineage(others.unionByName(_crowded_pairs(crowded, percent)).distinct())
+    # One pair for each two components comes first: where it is linked, no other pair of them matters.
+    sides = F.least("component_a", "component_b").alias("s"), F.greatest("component_a", "component_b").alias("t")
+    chosen = others.groupBy(*sides).agg(F.min(F.struct(F.xxhash64("a", "b"), "a", "b")).alias("pair"))
+    second = cut_lineage(compare(chosen.select("pair.a", "pair.b")))
+    joined = connected_components(others.join(second, ["a", "b"]), "component_a", "component_b")
+    of_a, of_b = (joined.select(F.col("node").alias(f"component_{c}"), F.col("component").alias(f"joined_{c}")) for c in "ab")
+    rest = others.join(of_a, "component_a", "left").join(of_b, "component_b", "left")
+    rest = rest.where(F.coalesce("joined_a", "component_a") != F.coalesce("joined_b", "component_b")).join(second, ["a", "b"], "left_anti")
+    return first.unionAll(second).unionAll(compare(rest.select("a", "b")))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

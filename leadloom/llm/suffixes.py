@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.text_parts import by_id, flags_of, in_parts, shared_keys
 from leadloom.llm.words import BYTE_CODES, chunks, prefix_hash, span_hash, text_buffer
+from leadloom.session import cut_lineage
 
 LENGTH = 400
 #: Bytes hashed at a place, and places of an anchor inside a string.
@@ -128,8 +129,6 @@ def without_repeated_strings(docs: DataFrame, many_parts: int = MANY_PARTS) -> D
         return flags_of(distinct, answers, n, "many")[inverse]
 
     def frequent_strings(part: pa.Table, answers: pa.Table) -> np.ndarray:
-        if not any(answers["many"].to_pylist()):
-            return np.zeros(0, dtype=np.uint64)
         part = by_id(part)
         found = _anchors(part["text"])
         data, offsets = text_buffer(part["text"])
@@ -210,8 +209,9 @@ def without_repeated_strings(docs: DataFrame, many_parts: int = MANY_PARTS) -> D
         return pa.table([part["doc_id"], *map(pa.array, (np.diff(offsets), n_removed, n_spans, digests))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     grouped = parts.groupBy("part")
-    anchors = shared_keys(parts, n, keys, earlier=False, many=many_parts)
-    strings = shared_keys(parts, n, frequent_strings, earlier=False, known=anchors)
+    anchors = cut_lineage(shared_keys(parts, n, keys, earlier=False, many=many_parts))
+    some = not anchors.where("octet_length(many) > 0").isEmpty()
+    strings = shared_keys(parts, n, frequent_strings, earlier=False, known=anchors) if some else anchors.limit(0)
     sent = grouped.cogroup(anchors.groupBy("part")).applyInArrow(contexts, "range long, part long, hash long, key long, before long, context binary")
     sorted_texts = sent.groupBy("range").applyInArrow(sort, "part long, key long, whole boolean, starts binary")
     answers = [df.withColumn("kind", F.lit(kind)) for kind, df in enumerate((anchors, strings, sorted_texts))]
