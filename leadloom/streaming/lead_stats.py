@@ -26,7 +26,7 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 DELTA_SCHEMA = "dimension STRING, value STRING, delta BIGINT"
-STATE_SCHEMA = "known BOOLEAN, status STRING, last BIGINT"
+STATE_SCHEMA = "status STRING, last BIGINT"
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("dimension", T.StringType()),
@@ -36,41 +36,49 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def _lead_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What one lead's changes of a micro-batch add to the counts; its latest status stays in state.
+def _status_moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the status edits of one lead move between the counts; its latest edit stays in state.
 
-    The change with the greatest ``ord`` sets the status, in whatever order files land. Edits of a lead
-    that has not arrived wait in state and count once it does. Repeated changes count once.
+    The edit with the greatest ``ord`` sets the status, in whatever order files land.
     """
-    known, before, last = state.get if state.exists else (False, None, None)
-    events = pd.concat(list(batches)).sort_values("ord")
-    rows, status, counted = [], before, known
-    for at, is_insert, source, value in zip(events["ord"], events["is_insert"], events["source"], events["status"]):
-        if is_insert and not known:
-            known = True
-            rows += [("total", None, 1), ("source", source, 1)]
-        if last is None or at > last:
-            status, last = value, int(at)
-    state.update((known, status, last))
-    if counted and status != before:
-        rows += [("status", before, -1)]
-    if known and (not counted or status != before):
-        rows += [("status", status, 1)]
+    edits = pd.concat(list(batches))
+    newest = edits.loc[edits["ord"].idxmax()]
+    before, last = state.get if state.exists else (newest["first_status"], None)
+    rows = []
+    if last is None or newest["ord"] > last:
+        state.update((newest["status"], int(newest["ord"])))
+        if newest["status"] != before:
+            rows = [("status", before, -1), ("status", newest["status"], 1)]
     yield pd.DataFrame(rows, columns=["dimension", "value", "delta"])
 
 
+def count_changes(changes: DataFrame) -> DataFrame:
+    """What a stream of changes adds to the counts: (dimension, value, delta).
+
+    An insert counts where it stands. Status edits are joined to their lead's insert, whichever comes first, so only
+    leads with such edits need a status of their own. Repeated inserts count once; edits of leads that never arrive don't count.
+    """
+    inserts = changes.where("is_insert").select("lead_id", "source", F.col("status").alias("first_status")).dropDuplicates(["lead_id"])
+    values = {"total": F.lit(None).cast("string"), "source": F.col("source"), "status": F.col("first_status")}
+    counted = [F.struct(F.lit(d).alias("dimension"), v.alias("value"), F.lit(1).cast("long").alias("delta")) for d, v in values.items()]
+    added = inserts.select(F.inline(F.array(*counted)))
+    edits = changes.where("NOT is_insert").select("ord", "lead_id", "status")
+    moves = edits.join(inserts.drop("source"), "lead_id").groupBy("lead_id").applyInPandasWithState(
+        _status_moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return added.unionByName(moves)
+
+
 def start_lead_stats(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep (dimension, value, count) current; every micro-batch writes the full counts.
 
-    Two streams run one after the other. The first keeps every lead's status in state and lands what each
+    Two streams run one after the other. The first lands what each
     change adds to the counts. The second sums that up; its running counts are state too. Returns the second.
     """
     changes = landing_stream(spark, source_dir, CHANGE_SCHEMA, files_per_batch)
-    deltas = changes.groupBy("lead_id").applyInPandasWithState(
-        _lead_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    deltas = count_changes(changes)
     landed = os.path.join(out_dir, "lead_stats_deltas")
     run_until_caught_up(
         deltas.writeStream.format("parquet")
