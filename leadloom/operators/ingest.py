@@ -17,7 +17,7 @@ LOCAL_SOURCES = {"osm": (0,), "google": (1,), "both": (0, 1)}
 
 
 def union_sources(
-    osm: DataFrame, places: DataFrame, jobs: DataFrame, local_source: str = "google", place_columns: Sequence[str] = (),
+    osm: DataFrame | None, places: DataFrame, jobs: DataFrame | None, local_source: str = "google", place_columns: Sequence[str] = (),
     list_order: Sequence[str] = (),
 ) -> DataFrame:
     """One ordered candidate batch: map, then place, then job leads (a bag union).
@@ -26,11 +26,12 @@ def union_sources(
     city and category; then element id and type (map), hit rank (places), or page
     and item (jobs). ``place_columns`` of place leads come along; other leads have NULL there.
     Columns named in ``list_order``, which all three inputs then have, order the leads of a source first.
+    Map and job leads may be left out.
     """
     wanted = LOCAL_SOURCES.get((local_source or "").lower(), (1,))
     fields = [F.col(c) for c in (*RAW_FIELDS, *list_order)]
     parts = []
-    if 0 in wanted:
+    if 0 in wanted and osm is not None:
         parts.append(osm.select(
             F.lit(0).alias("src_rank"), *fields,
             F.struct(F.col("city").alias("a"), F.col("category").alias("b"), F.col("id").alias("c"),
@@ -42,11 +43,12 @@ def union_sources(
             F.struct(F.col("city").alias("a"), F.col("category").alias("b"), F.col("rank").cast("long").alias("c"),
                      F.lit(None).cast("string").alias("d")).alias("_o"),
         ))
-    parts.append(jobs.select(
-        F.lit(2).alias("src_rank"), *fields,
-        F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
-                 F.col("pos").cast("long").alias("c"), F.col("item").cast("string").alias("d")).alias("_o"),
-    ))
+    if jobs is not None:
+        parts.append(jobs.select(
+            F.lit(2).alias("src_rank"), *fields,
+            F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"),
+                     F.col("pos").cast("long").alias("c"), F.col("item").cast("string").alias("d")).alias("_o"),
+        ))
     batch = parts[0]
     for p in parts[1:]:
         batch = batch.unionByName(p, allowMissingColumns=True)
@@ -116,3 +118,10 @@ def ingest_report(judged: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "duplicate").alias("duplicate"),
         F.count_if(F.col("outcome") == "invalid").alias("invalid"),
     )
+
+
+def places_landed_since(search_pages: DataFrame, since: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The pages fetched before ``since``, and all pages, old and new, of queries with one fetched later."""
+    at = F.lit(str(since)).cast("timestamp_ntz")
+    fresh = search_pages.filter(F.col("fetched_at") >= at).select("query").distinct()
+    return search_pages.filter(F.col("fetched_at") < at), search_pages.join(fresh, "query", "left_semi")

@@ -6,6 +6,7 @@ import os
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults
 from leadloom.operators.leads import dedupe_insert as judge_batch
 from leadloom.operators.positions import add_position
 from leadloom.plans.collect import landed_sources
-from leadloom.session import cut_lineage, read_table, use_utc, write_once
+from leadloom.session import cut_lineage, read_table, stored_copy, use_utc, write_once
 from leadloom.sources import imports as im
+from leadloom.sources.places import cap_search_results, places_leads
 
 DEFAULT_INGEST_AT = "2026-08-31 09:00:00"
 DEFAULT_IMPORT_AT = "2026-08-31 10:00:00"
@@ -200,3 +202,59 @@ def run_rebuild(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
         "leads": write_once(hs.replay(leads, *events), os.path.join(base, "leads")),
         "unmatched": write_once(hs.unmatched_events(leads, *events), os.path.join(base, "unmatched")),
     }
+
+
+def _place_batch(spark: SparkSession, data_dir: str, search_pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The place leads of some search pages, in order, enriched and judged against ``stored``."""
+    found = places_leads(cap_search_results(search_pages), read_table(spark, data_dir, "place_details"))
+    return ig.judge_candidates(stored, ig.union_sources(None, found, None), read_table(spark, data_dir, "site_pages"))
+
+
+def ingest_landed_since(spark: SparkSession, data_dir: str, since: str = "2026-06-01 00:00:00", as_of: str = DEFAULT_INGEST_AT) -> DataFrame:
+    """New lead rows of the place searches that landed since ``since``, where an earlier run took in all before.
+
+    The earlier run's leads are worked out here; :func:`run_ingest_since` keeps them stored instead.
+    """
+    use_utc(spark)
+    before, fresh = ig.places_landed_since(read_table(spark, data_dir, "search_pages"), since)
+    leads = read_table(spark, data_dir, "leads").select(*LEAD_COLUMNS)
+    earlier = ig.new_lead_rows(_place_batch(spark, data_dir, before, leads), as_of).select(*LEAD_COLUMNS)
+    return ig.new_lead_rows(_place_batch(spark, data_dir, fresh, stored_copy(leads.unionByName(earlier), "leads-so-far")), as_of)
+
+
+RUNS = "as_of string, landed_until timestamp_ntz, leads string, report string"
+
+
+def run_ingest_since(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_INGEST_AT) -> dict:
+    """Take in the place searches that landed since the last run, and remember how far they were read.
+
+    ``out_dir/runs`` has a row for every finished run: how far it read, and where its ``leads`` (the whole table, as a new snapshot) and its ``report`` are.
+    The first run starts from the stored leads and reads all pages; a later one reads on from the last. A run that broke off is
+    done again, and one that finished is not. Pages fetched at the very time that a run ended with are read once more, and add nothing.
+    """
+    use_utc(spark)
+    runs = os.path.join(out_dir, "runs")
+    try:
+        done = spark.read.schema(RUNS).parquet(runs)
+    except AnalysisException:
+        done = spark.createDataFrame([], RUNS)
+    same = done.where(F.col("as_of") == str(as_of)).first()
+    if same is not None:
+        return same.asDict()
+    last = done.orderBy(F.desc("landed_until"), F.desc("as_of")).first()
+    pages = read_table(spark, data_dir, "search_pages")
+    until = pages.agg(F.max("fetched_at")).first()[0] or (last and last["landed_until"])
+    stored = read_table(spark, data_dir, "leads") if last is None else spark.read.parquet(last["leads"])
+    stored = stored.select(*LEAD_COLUMNS)
+    # What lands while the run works is left to the next one.
+    pages = pages.where(F.col("fetched_at") <= F.lit(until))
+    if last is not None:
+        pages = ig.places_landed_since(pages, last["landed_until"])[1]
+    base = os.path.join(out_dir, "ingest_" + str(as_of).replace(" ", "T").replace(":", ""))
+    judged = spark.read.parquet(write_once(_place_batch(spark, data_dir, pages, stored), os.path.join(base, "judged")))
+    new_rows = ig.new_lead_rows(judged, as_of).select(*LEAD_COLUMNS)
+    leads = write_once(stored.unionByName(new_rows), os.path.join(base, "leads"))
+    report = write_once(ig.ingest_report(judged), os.path.join(base, "report"))
+    row = (str(as_of), until, leads, report)
+    spark.createDataFrame([row], RUNS).write.mode("append").parquet(runs)
+    return dict(zip(("as_of", "landed_until", "leads", "report"), row, strict=True))

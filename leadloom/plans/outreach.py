@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import messages as ms
+from leadloom.operators import outbox as ob
 from leadloom.operators import outreach as ot
 from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
@@ -215,3 +216,17 @@ def template_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     tables = (read_table(spark, data_dir, name) for name in ("outbox_history", "delivery_receipts", "leads"))
     return ot.template_performance(*tables)
+
+
+def settle_outbox(spark, data_dir, as_of: str = "2026-09-01 00:00:00", optouts: str | None = None) -> DataFrame:
+    """What became of every planned message: delivered, pending, to be sent again or withdrawn."""
+    use_utc(spark)
+    tables = [read_table(spark, data_dir, name) for name in ("outbox_history", "delivery_receipts", "leads")]
+    return ob.settle_outbox(*tables, accepted_blacklist(spark, data_dir, optouts), as_of)
+
+
+def run_resend(spark, data_dir, out_dir: str, as_of: str = "2026-09-01 00:00:00", optouts: str | None = None) -> str:
+    """Write the messages to send again, as the sender's next outbox; returns its folder."""
+    messages = settle_outbox(spark, data_dir, as_of, optouts).where("state = 'send'").select("message_id")
+    stamp = str(as_of).replace(" ", "T").replace(":", "")
+    return write_once(read_table(spark, data_dir, "outbox_history").join(messages, "message_id", "left_semi"), os.path.join(out_dir, f"resend_{stamp}"))
