@@ -30,6 +30,8 @@ _PLACES = LENGTH - _WIDTH + 1
 _PLACE_BITS = np.uint64(28)
 #: Contexts sorted at once.
 _SORT_ROWS = 50_000
+#: Bytes of text in a part.
+PART_BYTES = 6 << 20
 #: An anchor in so many parts of the corpus is a frequent one.
 MANY_PARTS = 16
 
@@ -119,7 +121,7 @@ def without_repeated_strings(docs: DataFrame, many_parts: int = MANY_PARTS) -> D
     ``kept_sha256``. A null text is empty; repeated rows are documents of their own; other columns are ignored. An empty
     table gives no rows. Anchors in ``many_parts`` parts of the corpus are settled by hashes of their strings.
     """
-    parts, n = in_parts(docs.select("doc_id", "text"))
+    parts, n = in_parts(docs.select("doc_id", "text"), PART_BYTES)
 
     def keys(part: pa.Table) -> np.ndarray:
         return np.unique(_anchors(by_id(part)["text"])["hash"])

@@ -44,7 +44,7 @@ def many_parts(monkeypatch):
     """Deal even the small table into several parts."""
     deal = text_parts.in_parts
     for module in (passages, suffixes):
-        monkeypatch.setattr(module, "in_parts", lambda docs: deal(docs, 30_000))
+        monkeypatch.setattr(module, "in_parts", lambda docs, *_: deal(docs, 30_000))
 
 
 def test_passages_of_earlier_documents_are_removed(docs, rows, many_parts):
