@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.phones import DEFAULT_COUNTRY_CODE, messaging_number
 from leadloom.functions.text import blank_to_null, present, trim_space
+from leadloom.operators.graph import connected_components
 from leadloom.operators.positions import add_position
 from leadloom.session import cut_lineage
 
@@ -23,39 +25,35 @@ def _requests(blacklist: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_add(blacklist: DataFrame) -> DataFrame:
-    """Accept opt-out requests in id order, each phone and each email at most once.
+#: Requests that one task replays in order; groups with more settle in rounds.
+GROUP_ROWS = 100_000
 
-    A request is rejected when an earlier *accepted* request holds its phone or its
-    email; a rejected request blocks nothing. One pass cannot decide this (for
-    (p1,e1), (p1,e2), (p2,e2) the third is accepted only because the second was
-    rejected), so the list is settled in rounds: a pending request that is the
-    earliest pending one for each of its identifiers is certainly accepted; pending
-    requests that share an identifier with it are rejected; repeat. The earliest
-    pending request is accepted every round, and requests without conflicts are all
-    settled in the first.
 
-    Returns every request with ``accepted`` and its phone and email ('' as NULL).
+def _replay(group: pa.Table) -> pa.Table:
+    """The accepted requests of one group, taken in id order."""
+    phones, emails, taken = {None}, {None}, []
+    for row in group.sort_by("id").to_pylist():
+        if (row["phone"] is None or row["phone"] not in phones) and (row["email"] is None or row["email"] not in emails):
+            phones.add(row["phone"])
+            emails.add(row["email"])
+            taken.append(row["id"])
+    return pa.table({"id": pa.array(taken, pa.int64())})
+
+
+def _settle_in_rounds(pending: DataFrame) -> DataFrame:
+    """The accepted requests of groups of any size.
+
+    A pending request that is the earliest one for each of its identifiers is certainly accepted; pending
+    requests that share an identifier with it are rejected; repeat.
     """
-    spark = blacklist.sparkSession
-    requests = cut_lineage(_requests(blacklist))
-    pending = cut_lineage(requests.select("id", "phone", "email"))
-    accepted_parts: list[DataFrame] = []
+    accepted = pending.select("id").limit(0)
     while not pending.isEmpty():
-        first_phone = (
-            pending.filter(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("id").alias("_pmin"))
-        )
-        first_email = (
-            pending.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("_emin"))
-        )
+        first_phone = pending.filter(F.col("phone").isNotNull()).groupBy("phone").agg(F.min("id").alias("_pmin"))
+        first_email = pending.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("_emin"))
         ranked = pending.join(first_phone, "phone", "left").join(first_email, "email", "left")
-        winners = cut_lineage(
-            ranked.filter(
-                (F.col("phone").isNull() | (F.col("id") == F.col("_pmin")))
-                & (F.col("email").isNull() | (F.col("id") == F.col("_emin")))
-            ).select("id", "phone", "email")
-        )
-        accepted_parts.append(winners)
+        first = (F.col("phone").isNull() | (F.col("id") == F.col("_pmin"))) & (F.col("email").isNull() | (F.col("id") == F.col("_emin")))
+        winners = cut_lineage(ranked.filter(first).select("id", "phone", "email"))
+        accepted = accepted.unionByName(winners.select("id"))
         taken_phones = winners.filter(F.col("phone").isNotNull()).select("phone")
         taken_emails = winners.filter(F.col("email").isNotNull()).select("email")
         pending = cut_lineage(
@@ -63,21 +61,37 @@ def blacklist_add(blacklist: DataFrame) -> DataFrame:
             .join(taken_phones, "phone", "left_anti")
             .join(taken_emails, "email", "left_anti")
         )
-    if accepted_parts:
-        accepted_ids = accepted_parts[0].select("id")
-        for part in accepted_parts[1:]:
-            accepted_ids = accepted_ids.unionByName(part.select("id"))
-    else:
-        accepted_ids = spark.createDataFrame([], "id long")
-    marked = accepted_ids.withColumn("accepted", F.lit(True))
-    return requests.join(marked, "id", "left").select(
-        "id",
-        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-        "phone",
-        "email",
-        "reason",
-        "created_at",
-    )
+    return accepted
+
+
+def blacklist_add(blacklist: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Accept opt-out requests in id order, each phone and each email at most once.
+
+    A request is rejected when an earlier *accepted* request holds its phone or its
+    email; a rejected request blocks nothing. One pass over the table cannot decide this (for
+    (p1,e1), (p1,e2), (p2,e2) the third is accepted only because the second was
+    rejected). But requests only matter to those that they reach over shared phones and emails. A request that shares
+    nothing is accepted; each group of connected ones is replayed in order by one task. Groups of more than
+    ``group_rows`` are too large for that and settle in rounds.
+
+    Returns every request with ``accepted`` and its phone and email ('' as NULL).
+    """
+    requests = cut_lineage(_requests(blacklist))
+    links = None
+    for field in ("phone", "email"):
+        present_ones = requests.filter(F.col(field).isNotNull())
+        first = present_ones.groupBy(field).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+        shared = present_ones.join(first, field).where("id <> first").select("id", "first")
+        links = shared if links is None else links.unionByName(shared)
+    groups = connected_components(cut_lineage(links), "id", "first")
+    grouped = cut_lineage(requests.select("id", "phone", "email").join(groups, F.col("id") == F.col("node")).drop("node"))
+    large = grouped.groupBy("component").count().where(F.col("count") > group_rows).select("component")
+    small = grouped.join(large, "component", "left_anti")
+    accepted = small.groupBy("component").applyInArrow(_replay, "id long")
+    accepted = accepted.unionByName(_settle_in_rounds(grouped.join(large, "component", "left_semi").select("id", "phone", "email")))
+    judged = grouped.select("id").join(accepted.withColumn("_taken", F.lit(True)), "id", "left").select("id", F.coalesce("_taken", F.lit(False)).alias("_taken"))
+    # A request without a group shares nothing.
+    return requests.join(judged, "id", "left").select("id", F.coalesce("_taken", F.lit(True)).alias("accepted"), "phone", "email", "reason", "created_at")
 
 
 def accepted_entries(blacklist: DataFrame) -> DataFrame:

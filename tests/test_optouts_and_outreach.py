@@ -27,9 +27,28 @@ def accept_in_order(rows):
     return out
 
 
-def run_accept(spark, rows):
+def run_accept(spark, rows, **how):
     df = spark.createDataFrame([(i, p, e, None, T0) for i, p, e in rows], BL)
-    return {r.id: r.accepted for r in blacklist_add(df).collect()}
+    return {r.id: r.accepted for r in blacklist_add(df, **how).collect()}
+
+
+def test_a_long_chain_takes_no_more_jobs_than_a_short_one(spark):
+    """Every request of the chain shares its phone with one neighbour and its email with the other."""
+    jobs = {}
+    tracker = spark.sparkContext.statusTracker()
+    for n in (10, 1000):
+        rows = [(i, f"p{i // 2}", f"e{(i + 1) // 2}") for i in range(n)]
+        spark.sparkContext.setJobGroup(f"chain-{n}", "")
+        assert run_accept(spark, rows) == accept_in_order(rows)
+        jobs[n] = len(tracker.getJobIdsForGroup(f"chain-{n}"))
+    spark.sparkContext.setJobGroup(None, "")
+    assert jobs[1000] <= 3 * jobs[10]
+
+
+def test_groups_too_large_for_a_task_settle_in_rounds(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, "", f"p{rng.randint(0, 9)}"]), rng.choice([None, f"e{rng.randint(0, 9)}"])) for i in range(60)] + [(100, "q", None), (101, "q", "r")]
+    assert run_accept(spark, rows, group_rows=5) == accept_in_order(rows)
 
 
 def test_rejected_request_blocks_nothing(spark):
