@@ -180,16 +180,16 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
     """How many documents have a shingle of each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for blob in batch.column(0):
-                total += np.bincount(_counter(_unpack(blob.as_py())), minlength=COUNTERS)
+                np.add.at(total, _counter(_unpack(blob.as_py())), 1)
         used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+        yield pa.record_batch([pa.array(used), pa.array(total[used].astype(np.int64))], ["counter", "n"])
 
     found = sets.select("set").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(COUNTERS, dtype=np.int64)
-    out[found["counter"].to_numpy()] = found["n"].to_numpy()
+    out = np.zeros(COUNTERS, dtype=np.uint32)
+    out[found["counter"].to_numpy()] = np.minimum(found["n"].to_numpy(), (1 << 32) - 1)
     return out
 
 
