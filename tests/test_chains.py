@@ -1,7 +1,9 @@
 """Chains that take many rounds to settle, and receipt batches that follow each other. All rows are made up for the tests."""
 
+import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadloom.operators.graph import connected_components
@@ -12,11 +14,23 @@ from leadloom.plans import upkeep
 NOW = datetime(2026, 5, 1, 9)
 
 
-def test_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("task_links", [5, 1 << 20])
+def test_components_equal_a_plain_search(spark, task_links):
+    rng = random.Random(3)
     nodes = [(i * 389) % 1009 for i in range(600)]
-    chain = spark.createDataFrame([*zip(nodes, nodes[1:], strict=False), (2001, 2000), (2002, 2000)], "a long, b long")
-    found = {r["node"]: r["component"] for r in connected_components(chain, "a", "b").collect()}
-    assert found == {n: min(nodes) for n in nodes} | {n: 2000 for n in (2000, 2001, 2002)}
+    links = [*zip(nodes, nodes[1:], strict=False), (2001, 2000), (2002, 2000), (2001, 2000), (3000, 3000), (None, 5), (-4, 1 << 60)]
+    links += [(rng.randrange(5000, 6000), rng.randrange(5000, 6000)) for _ in range(450)] + [(7000, 7001 + i) for i in range(300)]
+    reach: dict[int, set[int]] = {}
+    for a, b in links:
+        if a is not None and a != b:
+            both = reach.get(a, {a}) | reach.get(b, {b})
+            reach.update(dict.fromkeys(both, both))
+    rows = connected_components(spark.createDataFrame(links, "a long, b long").repartition(3), "a", "b", task_links).collect()
+    assert sorted(map(tuple, rows)) == sorted((n, min(group)) for n, group in reach.items())
+
+
+def test_components_of_no_links(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").collect() == []
 
 
 def test_alternating_optouts_settle_to_the_end(spark):
