@@ -276,7 +276,8 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, k: int, percent: int)
     of_a, of_b = (joined.select(F.col("node").alias(f"component_{c}"), F.col("component").alias(f"joined_{c}")) for c in "ab")
     rest = others.join(of_a, "component_a", "left").join(of_b, "component_b", "left")
     rest = rest.where(F.coalesce("joined_a", "component_a") != F.coalesce("joined_b", "component_b")).join(second, ["a", "b"], "left_anti")
-    return first.unionAll(second).unionAll(compare(rest.select("a", "b")))
+    # Stored, so that a task which reads the links runs no second Python worker for these comparisons.
+    return first.unionAll(second).unionAll(cut_lineage(compare(rest.select("a", "b"))))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
