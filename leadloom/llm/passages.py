@@ -31,11 +31,11 @@ def _edges(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         h, _, _, ends = chunk.word_hashes()
         edge, first, doc = windows(h, ends, k)
         hashes.append(edge)
-        firsts.append(first + at)
-        docs.append(doc + chunk.first)
+        firsts.append((first + at).astype(np.int32))
+        docs.append((doc + chunk.first).astype(np.int32))
         bounds.append(ends[1:] + at)
         at += len(h)
-    empty = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    empty = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int32)]
     return *(np.concatenate(x or e) for x, e in zip((hashes, firsts, docs), empty, strict=True)), np.concatenate(bounds)
 
 
@@ -52,17 +52,28 @@ def repeated_passages(docs: DataFrame, k: int = WORDS) -> DataFrame:
     def distinct(part: pa.Table) -> np.ndarray:
         return np.unique(_edges(by_id(part)["text"], k)[0])
 
-    def apply(part: pa.Table, answers: pa.Table) -> pa.Table:
-        part = by_id(part)
+    def kept_words(part: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word stays, and the first word of each text. A function of its own, so that its arrays are gone before texts are built."""
         edges, first, doc, bounds = _edges(part["text"], k)
-        keys, where, inverse = np.unique(edges, return_index=True, return_inverse=True)
         ids = part["doc_id"].to_pandas().fillna(-(1 << 63)).to_numpy(dtype=np.int64)
-        repeated = flags_of(keys, answers, n)[inverse] | (ids[doc[where]][inverse] < ids[doc])
-        # Paths: a word is removed if a repeated edge that is still open covers it.
+        order = np.argsort(edges, kind="stable").astype(np.int32)
+        edges = edges[order]
+        new = np.ones(len(edges), dtype=bool)
+        new[1:] = edges[1:] != edges[:-1]
+        keys, starts = edges[new], np.flatnonzero(new)
+        del edges
+        runs = np.diff(starts, append=len(order))
+        in_part = np.repeat(ids[doc[order[starts]]], runs) < ids[doc[order]]
+        first = first[order[np.repeat(flags_of(keys, answers, n), runs) | in_part]]
+        # A word is removed if a repeated edge that is still open covers it.
         opened = np.zeros(bounds[-1] + k + 1, dtype=np.int32)
-        np.add.at(opened, first[repeated], 1)
-        np.add.at(opened, first[repeated] + k, -1)
-        kept = np.cumsum(opened)[: bounds[-1]] == 0
+        np.add.at(opened, first, 1)
+        np.add.at(opened, first + k, -1)
+        return np.cumsum(opened)[: bounds[-1]] == 0, bounds
+
+    def apply(part: pa.Table, answers: pa.Table) -> pa.Table:
+        part = by_id(part)
+        kept, bounds = kept_words(part, answers)
         data, offsets = text_buffer(part["text"])
         left = np.concatenate([[0], np.cumsum(kept)])
         n_words, n_kept = np.diff(bounds), left[bounds[1:]] - left[bounds[:-1]]
