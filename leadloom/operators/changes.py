@@ -185,3 +185,24 @@ def lead_status_history(leads: DataFrame, edits: DataFrame, receipts: DataFrame)
         (F.row_number().over(by_time) == 1).alias("first"), F.lag(status).over(by_time).alias("before"),
     ).filter(F.col("first") | ~F.col("status").eqNullSafe(F.col("before")))
     return changes.select("lead_id", "status", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))
+
+
+#: Statuses that show that a lead reached a stage, now or before.
+STAGES = {"contacted": ("contacted", "replied", "won", "lost"), "replied": ("replied", "won", "lost"), "won": ("won",)}
+
+
+def conversion_cohorts(history: DataFrame, as_of: str, weeks: int = 12) -> DataFrame:
+    """(cohort, week, leads, contacted, replied, won): how far the leads created in one week got within ``week`` weeks of their creation.
+
+    ``history`` is what :func:`lead_status_history` gives. A lead keeps a stage once it reached it. Only weeks that were over
+    for the whole cohort on ``as_of`` are given, so young leads don't lower the rates.
+    """
+    reached = [F.min(F.when(F.col("status").isin(*found), F.col("valid_from"))).alias(stage) for stage, found in STAGES.items()]
+    leads = history.groupBy("lead_id").agg(F.min("valid_from").alias("created"), *reached)
+    # The week in which a stage was reached, from 1. Leads alike in all of them are counted before weeks are laid out.
+    alike = [(F.floor(F.timestamp_diff("MICROSECOND", F.col("created"), F.col(s)) / F.lit(7 * 86_400_000_000)) + 1).alias(s) for s in STAGES]
+    counts = leads.groupBy(F.date_trunc("week", "created").cast("date").alias("cohort"), *alike).agg(F.count(F.lit(1)).alias("n"))
+    laid_out = counts.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    over = F.date_add("cohort", 7 * (F.col("week") + 1)) <= F.lit(as_of).cast("date")
+    sums = [F.sum(F.when(F.col(s) <= F.col("week"), F.col("n")).otherwise(0)).alias(s) for s in STAGES]
+    return laid_out.where(over).groupBy("cohort", "week").agg(F.sum("n").alias("leads"), *sums)

@@ -13,6 +13,9 @@ from leadloom.sources.site_pages import mailto_of, may_have_mailto
 # Paths tried on a lead's site, in order.
 CONTACT_PATHS = ("", "/contact", "/contact-us", "/about", "/about-us")
 
+# Size of the map of candidate urls: blocks, and bits in each (as Spark's bitmap functions have them).
+_BLOCKS, _BLOCK_BITS = 4096, 32768
+
 
 def candidate_urls(leads: DataFrame, key: str = "id") -> DataFrame:
     """(key, rank, url): the pages to look at for leads with a website and no email."""
@@ -34,6 +37,20 @@ def _answer(pages: DataFrame, *keep: Column) -> DataFrame:
     return read.drop("html", "_email")
 
 
+def pages_asked_for(site_pages: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pages whose url is a candidate's, with a few others: a cheap test to run before pages are searched.
+
+    The candidates' hashed urls are set in a map of bits, at most 4,096 blocks of 4 KB however many there are, so it can be
+    sent to every task and page bodies stay where they are. No page that is asked for is lost.
+    """
+    place = F.pmod(F.xxhash64("url"), F.lit(_BLOCKS * _BLOCK_BITS))
+    block, bit = F.bitmap_bucket_number(place).alias("_block"), F.bitmap_bit_position(place)
+    blocks = candidates.groupBy(block).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = site_pages.withColumn("_block", block).join(F.broadcast(blocks), "_block")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*site_pages.columns)
+
+
 def page_answers(site_pages: DataFrame) -> DataFrame:
     """Per url, what its latest fetch answers: (url, answer), answer '' meaning "stop, none".
 
@@ -74,7 +91,7 @@ def enrichment_coverage(leads: DataFrame, site_pages: DataFrame) -> DataFrame:
     cands = candidate_urls(leads)
     landed = site_pages.select("url").distinct()
     with_pages = cands.join(landed, "url", "left_semi").select("id").distinct().withColumn("_landed", F.lit(True))
-    found = enrich_emails(cands, page_answers(site_pages))
+    found = enrich_emails(cands, page_answers(pages_asked_for(site_pages, cands)))
     per_lead = (
         leads.select("id", "source")
         .join(found, "id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import present
-from leadloom.operators.enrich import candidate_urls, enrich_emails, page_answers
+from leadloom.operators.enrich import candidate_urls, enrich_emails, page_answers, pages_asked_for
 from leadloom.operators.leads import LEAD_COLUMNS, RAW_FIELDS, apply_insert_defaults, dedupe_insert, lead_score
 from leadloom.operators.positions import add_position
 
@@ -76,7 +76,7 @@ def in_list_order(leads: DataFrame, column: str, listed: DataFrame, position: st
 def enrich_candidates(candidates: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Candidates with a website and no email take the email their site pages give."""
     urls = candidate_urls(candidates, key="seq")
-    found = enrich_emails(urls, page_answers(site_pages), key="seq").select(
+    found = enrich_emails(urls, page_answers(pages_asked_for(site_pages, urls)), key="seq").select(
         "seq", F.col("email").alias("_found")
     )
     return candidates.join(found, "seq", "left").withColumn(

@@ -83,6 +83,13 @@ def uncovered_businesses(spark: SparkSession, data_dir: str, radius_m: float = m
     return mx.uncovered_businesses(elements, niche_tags, mx.all_centres(elements), radius_m)
 
 
+def rank_search_cities(spark: SparkSession, data_dir: str, radius_m: float = mx.DEFAULT_RADIUS_M) -> DataFrame:
+    """Cities in the order in which searching them adds the most businesses."""
+    use_utc(spark)
+    elements = read_table(spark, data_dir, "map_elements")
+    return mx.rank_search_cities(elements, read_table(spark, data_dir, "niche_tags"), mx.all_centres(elements), radius_m)
+
+
 def cap_search_results(spark: SparkSession, data_dir: str, max_pages: int = 3, k: int = 15) -> DataFrame:
     """Each place query's hits in page order, capped."""
     use_utc(spark)

@@ -75,7 +75,8 @@ def enrich_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact emails found on fetched site pages for website-only leads."""
     leads = _leads(spark, data_dir)
     pages = read_table(spark, data_dir, "site_pages")
-    return en.enrich_emails(en.candidate_urls(leads), en.page_answers(pages))
+    candidates = en.candidate_urls(leads)
+    return en.enrich_emails(candidates, en.page_answers(en.pages_asked_for(pages, candidates)))
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

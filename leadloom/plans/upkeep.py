@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import changes as ch
+from leadloom.operators import erasure as er
 from leadloom.operators import messages as ms
 from leadloom.operators import suppression as sp
 from leadloom.operators.leads import LEAD_COLUMNS
 from pyspark.errors import AnalysisException
 
-from leadloom.session import read_table, use_utc, write_once
+from leadloom.session import read_table, scratch_path, use_utc, write_once
 
 EDIT_OUTPUT = ("id", "status", "priority", "notes", "follow_up_date")
 
@@ -114,6 +115,30 @@ def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.lead_status_history(*(read_table(spark, data_dir, name) for name in ("leads", "lead_edits", "delivery_receipts")))
 
 
+def conversion_cohorts(spark: SparkSession, data_dir: str, as_of: str = "2026-09-01", weeks: int = 12) -> DataFrame:
+    """How many leads of each creation week were contacted, replied and were won as the weeks passed."""
+    return ch.conversion_cohorts(lead_status_history(spark, data_dir), as_of, weeks)
+
+
+ERASED_TABLES = ("leads", "lead_edits", "lead_imports", "map_elements", "place_details", "site_pages")
+
+
+def erase_contacts(spark: SparkSession, data_dir: str, ids: Iterable[int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write all tables that hold contacts anew, without those of people who asked to be left alone, and return what was erased.
+
+    ``ids`` are those of opt-out requests, accepted or not (default: those that asked to stop). The tables being read and the
+    requests stay as they are; the new ones go to ``out_dir`` (default: a new folder under the checkpoint folder).
+    """
+    use_utc(spark)
+    requests = read_table(spark, data_dir, "blacklist")
+    chosen = F.col("reason").isin("asked to stop", "STOP") if ids is None else F.col("id").isin(*ids)
+    kept, erased = er.erase_contacts({name: read_table(spark, data_dir, name) for name in ERASED_TABLES}, requests.where(chosen))
+    out_dir = out_dir or scratch_path(spark, "without-erased")
+    for name, table in kept.items():
+        table.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return erased
+
+
 def optout_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose number matches a listed phone only after normalization."""
     use_utc(spark)

@@ -22,6 +22,12 @@ def _field_text(value: Column) -> Column:
     return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.variant_get(value, "$", "string"))
 
 
+def import_field_texts(body: Column, fields: list[str]) -> list[Column]:
+    """Fields of one line as text; NULL where the line is no record."""
+    record = json_object(body, fields)
+    return [_field_text(record.getField(f)) for f in fields]
+
+
 def parse_import_lines(lead_imports: DataFrame) -> DataFrame:
     """Every line with ``is_record`` (the body is a JSON object) and its lead fields.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.phones import messaging_number
@@ -262,6 +262,12 @@ def search_grid(cities: DataFrame, niches: DataFrame) -> DataFrame:
     )
 
 
+def named_businesses(elements: DataFrame, niche_tags: DataFrame) -> DataFrame:
+    """(type, id, name) of the elements that have a name and a niche."""
+    profiles = element_profiles(elements).select("type", "id", tag("name").alias("name")).filter(present("name"))
+    return profiles.join(match_niches(elements, niche_tags).select("type", "id").distinct(), ["type", "id"], "left_semi")
+
+
 def uncovered_businesses(
     elements: DataFrame,
     niche_tags: DataFrame,
@@ -279,13 +285,7 @@ def uncovered_businesses(
     so it settles whatever is left; it is reached only by elements with no centre
     within thousands of kilometres.
     """
-    profiles = element_profiles(elements).select("type", "id", tag("name").alias("name")).filter(present("name"))
-    with_niche = match_niches(elements, niche_tags).select("type", "id").distinct()
-    candidates = (
-        element_positions(elements)
-        .join(with_niche, ["type", "id"], "left_semi")
-        .join(profiles, ["type", "id"])
-    )
+    candidates = element_positions(elements).join(named_businesses(elements, niche_tags), ["type", "id"])
     covered = within_radius(elements, centres, radius_m).select("type", "id").distinct()
     remaining = cut_lineage(candidates.join(covered, ["type", "id"], "left_anti"))
     results = []
@@ -352,3 +352,36 @@ def uncovered_businesses(
         .agg(F.min(F.struct("distance_m", "nearest_city")).alias("m"))
         .select("type", "id", "name", "m.nearest_city", "m.distance_m")
     )
+
+
+def rank_search_cities(
+    elements: DataFrame, niche_tags: DataFrame, centres: DataFrame, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """(rank, city, added, reached): cities in the order in which each adds the most businesses to those already reached.
+
+    Businesses are first counted by the set of cities that reach them. A city that adds more than every other one with which it
+    shares a business (ties: the smaller name) comes before all of those, so what it adds is settled; all such cities are
+    settled at once, and the rounds grow with chains of overlapping cities, not with their number. What a city adds never
+    rises, so the order of picking is that of the settled numbers.
+    """
+    near = within_radius(elements, centres, radius_m).join(named_businesses(elements, niche_tags), ["type", "id"], "left_semi")
+    sets = near.groupBy("type", "id").agg(F.array_sort(F.collect_set("city")).alias("cities"))
+    sets = cut_lineage(sets.groupBy("cities").agg(F.count(F.lit(1)).alias("n")))
+    settled = []
+    while not sets.isEmpty():
+        pairs = sets.select("cities", "n", F.explode("cities").alias("city"))
+        gains = pairs.groupBy("city").agg(F.sum("n").alias("added"))
+        first = F.min(F.struct(-F.col("added"), "city")).over(Window.partitionBy("cities"))
+        judged = pairs.join(gains, "city").select("city", "added", (first["city"] == F.col("city")).alias("first"))
+        picked = cut_lineage(judged.groupBy("city", "added").agg(F.bool_and("first").alias("first")).where("first").drop("first"))
+        settled.append(picked)
+        done = pairs.join(picked, "city", "left_semi").select("cities").distinct()
+        sets = cut_lineage(sets.join(done, "cities", "left_anti"))
+    if not settled:
+        return sets.select(F.lit(0).alias("rank"), F.lit("").alias("city"), F.col("n").alias("added"), F.col("n").alias("reached"))
+    cities = settled[0]
+    for more in settled[1:]:
+        cities = cities.unionAll(more)
+    # One row for each city: few enough to be numbered in one task.
+    order = Window.orderBy(F.desc("added"), "city")
+    return cities.select(F.row_number().over(order).alias("rank"), "city", "added", F.sum("added").over(order).alias("reached"))
