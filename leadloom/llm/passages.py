@@ -32,7 +32,7 @@ NO_ID = -(1 << 63)
 
 _HALF = np.uint64(32)
 _SENT = "part long, range long, keys binary, around binary"
-_PATHS = "part long, path binary, first long, last long, places binary"
+_PATHS = "part long, path binary, first long, last long"
 
 
 def _in_order(part: pa.Table) -> pa.Table:
@@ -138,8 +138,35 @@ def _around(edges: np.ndarray, repeated: np.ndarray) -> np.ndarray:
     return mix(mix(before) + after) | np.uint64(1)
 
 
-def _paths(parts: DataFrame, n: int, k: int) -> DataFrame:
-    """The paths of each part: digest of the words, smallest and largest document id, and places (row in the part, first word, words)."""
+def _walk(texts: pa.Array, answers: pa.Table, n: int, k: int) -> dict[bytes, list[int]]:
+    """The paths of a part by the digest of their words, each with its places one after the other: text, first word, number of words."""
+    runs = _Runs(texts, k)
+    repeated = runs.repeated(answers, n)
+    touched = _touched(repeated)
+    keys, which = np.unique(_short(runs.nodes[touched], n), return_inverse=True)
+    cut = np.zeros(len(repeated), dtype=bool)
+    cut[touched] = _bits(keys, answers, 1, n)[which]
+    cut[1:] |= ~repeated[:-1]
+    cut[:1] = True
+    bounds = runs.bounds
+    del runs, touched, keys, which
+    on = np.flatnonzero(repeated)
+    starts = np.flatnonzero(cut[on])
+    first, size = on[starts], np.diff(starts, append=len(on)) + k - 1
+    doc = np.searchsorted(bounds, first, side="right") - 1
+    data, offsets = text_buffer(texts)
+    found: dict[bytes, list[int]] = {}
+    words, last = [], -1
+    for d, start, length in zip(doc.tolist(), (first - bounds[doc]).tolist(), size.tolist(), strict=True):
+        if d != last:
+            words, last = data[offsets[d] : offsets[d + 1]].tobytes().split(), d
+        digest = hashlib.blake2b(b" ".join(words[start : start + length]), digest_size=16).digest()
+        found.setdefault(digest, []).extend((d, start, length))
+    return found
+
+
+def _answers(parts: DataFrame, n: int, k: int) -> DataFrame:
+    """What each part has to know: its repeated edges (kind 0), its junctions (kind 1), and the paths that start in an earlier document, with its id (kind 2)."""
 
     def edges(part: pa.Table) -> pa.Table:
         runs = _Runs(part["text"], k)
@@ -160,43 +187,25 @@ def _paths(parts: DataFrame, n: int, k: int) -> DataFrame:
 
     def paths(part: pa.Table, answers: pa.Table) -> pa.Table:
         part = _in_order(part)
-        runs = _Runs(part["text"], k)
-        repeated = runs.repeated(answers, n)
-        touched = _touched(repeated)
-        keys, which = np.unique(_short(runs.nodes[touched], n), return_inverse=True)
-        cut = np.zeros(len(repeated), dtype=bool)
-        cut[touched] = _bits(keys, answers, 1, n)[which]
-        cut[1:] |= ~repeated[:-1]
-        cut[:1] = True
-        bounds = runs.bounds
-        del runs, touched, keys, which
-        on = np.flatnonzero(repeated)
-        starts = np.flatnonzero(cut[on])
-        first, size = on[starts], np.diff(starts, append=len(on)) + k - 1
-        doc = np.searchsorted(bounds, first, side="right") - 1
-        data, offsets = text_buffer(part["text"])
-        found: dict[bytes, list[int]] = {}
-        words, last = [], -1
-        for d, start, length in zip(doc.tolist(), (first - bounds[doc]).tolist(), size.tolist(), strict=True):
-            if d != last:
-                words, last = data[offsets[d] : offsets[d + 1]].tobytes().split(), d
-            digest = hashlib.blake2b(b" ".join(words[start : start + length]), digest_size=16).digest()
-            found.setdefault(digest, []).extend((d, start, length))
-        ids = _ids(part)
-        places = [np.array(p, dtype=np.int32) for p in found.values()]
+        found, ids = _walk(part["text"], answers, n, k), _ids(part)
         # Rows are in the order of their ids, so the first place has the smallest id and the last one the largest.
-        ends = [pa.array([ids[p[i]] for p in places], pa.int64()) for i in (0, -3)]
-        number = pa.array([part["part"][0].as_py()] * len(places), pa.int64())
-        return pa.table([number, pa.array(found, pa.binary()), *ends, pa.array([p.tobytes() for p in places], pa.binary())], ["part", "path", "first", "last", "places"])
+        ends = [pa.array([ids[places[i]] for places in found.values()], pa.int64()) for i in (0, -3)]
+        number = pa.array([part["part"][0].as_py()] * len(found), pa.int64())
+        return pa.table([number, pa.array(found, pa.binary()), *ends], ["part", "path", "first", "last"])
 
     def judged(sent: DataFrame, kind: int) -> DataFrame:
         bits = sent.groupBy("range").applyInArrow(_judge, "part long, range long, bits binary")
-        return bits.select("part", "range", F.lit(kind).alias("kind"), "bits")
+        return bits.select("part", "range", F.lit(kind).alias("kind"), "bits", F.lit(None).cast("long").alias("earliest"))
 
     by_part = parts.groupBy("part")
     repeated = judged(by_part.applyInArrow(edges, _SENT), 0)
     junctions = judged(by_part.cogroup(repeated.groupBy("part")).applyInArrow(nodes, _SENT), 1)
-    return by_part.cogroup(repeated.unionAll(junctions).groupBy("part")).applyInArrow(paths, _PATHS)
+    graph = repeated.unionAll(junctions)
+    # A path has one short row for each part that has it, so even the most frequent one gives a small group here.
+    earliest = F.min("first").over(Window.partitionBy("path")).alias("earliest")
+    found = by_part.cogroup(graph.groupBy("part")).applyInArrow(paths, _PATHS).select("part", "path", "last", earliest)
+    later = found.where("earliest < last").select("part", F.lit(None).cast("long").alias("range"), F.lit(2).alias("kind"), F.col("path").alias("bits"), "earliest")
+    return graph.unionAll(later)
 
 
 def repeated_passages(docs: DataFrame, k: int = WORDS) -> DataFrame:
@@ -210,15 +219,20 @@ def repeated_passages(docs: DataFrame, k: int = WORDS) -> DataFrame:
     """
     parts, n = in_parts(docs)
 
-    def apply(part: pa.Table, paths: pa.Table) -> pa.Table:
-        part = _in_order(part)
-        ids = _ids(part)
-        spans = [np.zeros((0, 3), dtype=np.int32)]
-        for places, earliest in zip(paths["places"].to_pylist(), paths["earliest"].to_pylist(), strict=True):
-            place = np.frombuffer(places, dtype=np.int32).reshape(-1, 3)
-            spans.append(place[ids[place[:, 0]] > earliest])
+    def repeats(part: pa.Table, answers: pa.Table) -> np.ndarray:
+        """Places to remove. A function of its own, so that its arrays are gone before texts are built."""
+        ids, found = _ids(part), _walk(part["text"], answers, n, k)
+        spans = [np.zeros((0, 3), dtype=np.int64)]
+        paths = answers.filter(pc.equal(answers["kind"], 2))
+        for path, earliest in zip(paths["bits"].to_pylist(), paths["earliest"].to_pylist(), strict=True):
+            places = np.array(found[path]).reshape(-1, 3)
+            spans.append(places[ids[places[:, 0]] > earliest])
         spans = np.concatenate(spans)
-        spans = spans[np.argsort(spans[:, 0], kind="stable")]
+        return spans[np.argsort(spans[:, 0], kind="stable")]
+
+    def apply(part: pa.Table, answers: pa.Table) -> pa.Table:
+        part = _in_order(part)
+        spans = repeats(part, answers)
         of_row = np.searchsorted(spans[:, 0], np.arange(len(part) + 1))
         data, offsets = text_buffer(part["text"])
         n_words, n_removed, digests, texts = [], [], [], []
@@ -238,11 +252,8 @@ def repeated_passages(docs: DataFrame, k: int = WORDS) -> DataFrame:
         columns = [part["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(digests, pa.string())]
         return pa.table([*columns, pa.array(texts, pa.binary()).cast(pa.string()), part["row"]], NAMES)
 
-    # A path has one row for each part that has it, so even the most frequent one gives a small group here.
-    earliest = F.min("first").over(Window.partitionBy("path")).alias("earliest")
-    paths = _paths(parts, n, k).select("part", "last", "places", earliest).where("earliest < last").drop("last")
     schema = StructType([*(StructField(name, kind) for name, kind in zip(NAMES, KINDS, strict=False)), parts.schema["row"]])
-    return parts.groupBy("part").cogroup(paths.groupBy("part")).applyInArrow(apply, schema)
+    return parts.groupBy("part").cogroup(_answers(parts, n, k).groupBy("part")).applyInArrow(apply, schema)
 
 
 def without_repeated_passages(docs: DataFrame, k: int = WORDS) -> DataFrame:
