@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.phones import messaging_number
 from leadloom.functions.text import collapse_space, present, trim_space
 from leadloom.operators.graph import connected_components
+from leadloom.operators.positions import add_position
 from leadloom.session import cut_lineage
 
 MIN_NUMBER_DIGITS = 8
@@ -59,80 +60,67 @@ def contact_identity_clusters(leads: DataFrame) -> DataFrame:
     return assigned.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 
 
-def name_grams(leads: DataFrame) -> DataFrame:
-    """(id, city, norm, grams): the set of 3-character pieces of each normalized name."""
-    norm = collapse_space(F.lower(F.col("name")))
-    with_norm = leads.filter(F.col("city").isNotNull()).select("id", "city", norm.alias("norm")).filter(
-        F.col("norm") != ""
-    )
-    n = F.length("norm")
-    grams = F.when(
-        n < 3, F.array(F.col("norm"))
-    ).otherwise(
-        F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(F.col("norm"), i, 3)))
+def name_grams(norm: str) -> Column:
+    """The set of 3-character pieces of a normalized name; a shorter name is its own only piece."""
+    n = F.length(norm)
+    pieces = F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(F.col(norm), i, 3))
+    return F.when(n < 3, F.array(norm)).otherwise(F.array_distinct(pieces))
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(name_a, name_b, similarity) for sets of one city with a Jaccard similarity of at least ``threshold``.
+
+    ``sets`` has ``name, city, ranks, bits``: a number of its own, the members as sorted numbers, the rarest first, and
+    a long in which every member has set one bit. Two
+    similar sets share one of the first |A| - ceil(t |A|) + 1 members of each, so sets meet only through those. A pair
+    is compared where it meets first and nowhere else: no pairs are exchanged between tasks, only sets are.
+    """
+    size = F.size("ranks")
+    prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
+    keys = sets.select("city", "name", "ranks", "bits", F.posexplode(F.slice("ranks", 1, prefix_len)).alias("i", "g"))
+    # A fixed number of parts: the sets are few beside their pairs, so parts merged by size would leave tasks idle.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = keys.repartition(parts, "city", "g")
+    a, b = (keys.select("city", "g", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "ranks", "bits", "i")]) for side in "ab")
+    size_a, size_b = F.size("ranks_a"), F.size("ranks_b")
+    # Length filter, and the positional filter: at the first shared member, the overlap can be at most 1 plus the
+    # members left after it in either set. Each bit that differs stands for a member that only one of the sets has.
+    needed = F.ceil((size_a + size_b) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
+    reachable = F.least(size_a - F.col("i_a"), size_b - F.col("i_b"))
+    met = a.join(b.hint("merge"), ["city", "g"]).where(
+        (F.col("name_a") < F.col("name_b"))
+        & (size_a >= size_b * F.lit(threshold) - F.lit(1e-9))
+        & (size_b >= size_a * F.lit(threshold) - F.lit(1e-9))
+        & (reachable >= needed)
+        & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= size_a + size_b - needed * 2)
     )
-    return with_norm.select("id", "city", "norm", grams.alias("grams"))
+    # Exploding an array of one keeps the intersection from being computed anew for each use.
+    shared = F.explode(F.array(F.array_intersect("ranks_a", "ranks_b"))).alias("shared")
+    compared = met.select("name_a", "name_b", "g", (size_a + size_b).alias("n"), shared).where(F.get("shared", 0) == F.col("g"))
+    inter = F.size("shared")
+    return compared.select("name_a", "name_b", (inter / (F.col("n") - inter)).alias("similarity")).where(
+        F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
 
 
 def near_duplicate_names(leads: DataFrame, threshold: float = 0.7) -> DataFrame:
     """(id_a, id_b, similarity): leads of one city whose names are near copies.
 
-    Exact prefix filtering: grams are ordered by how rare they are overall; two
-    gram sets with Jaccard similarity at least t must share one of the first
-    |A| - ceil(t |A|) + 1 grams of each. Pairs of distinct names are generated
-    only through those rare prefix grams (per city), pruned by length and by
-    gram position, verified exactly, and then expanded to the leads holding each
-    name. Identical names are never paired.
+    Every distinct name of a city is compared once, exactly, by its set of 3-character pieces; similar names are
+    then expanded to the leads holding each. Identical names are never paired.
     """
-    # Reused several times below: materialize each once instead of re-deriving it from the scan.
-    grams = cut_lineage(name_grams(leads))
-    names = cut_lineage(grams.select("city", "norm", "grams").distinct())
-    freq = names.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
-    ranked = (
-        names.select("city", "norm", "grams", F.explode("grams").alias("g"))
-        .join(freq, "g")
-        .groupBy("city", "norm", "grams")
-        .agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("order"))
-    )
-    size = F.size("grams")
-    prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixes = ranked.select(
-        "city", "norm", "grams", F.posexplode(F.slice("order", 1, prefix_len)).alias("i", "p")
-    ).select("city", "norm", "grams", "i", F.col("p.g").alias("g"))
-    # Pair names through shared prefix grams carrying only the names, set sizes and
-    # gram positions; the gram sets join back once per distinct candidate pair.
-    keys = cut_lineage(prefixes.select("city", "g", "norm", F.size("grams").alias("n"), "i"))
-    a = keys.select("city", "g", F.col("norm").alias("na"), F.col("n").alias("sa"), F.col("i").alias("ia"))
-    b = keys.select("city", "g", F.col("norm").alias("nb"), F.col("n").alias("sb"), F.col("i").alias("ib"))
-    # Length filter, and the positional filter: at the first shared gram, the
-    # overlap can be at most 1 plus the grams left after it in either name.
-    needed = F.ceil((F.col("sa") + F.col("sb")) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
-    reachable = F.lit(1) + F.least(F.col("sa") - F.col("ia") - 1, F.col("sb") - F.col("ib") - 1)
-    candidates = (
-        a.join(b, ["city", "g"])
-        .filter(F.col("na") < F.col("nb"))
-        .filter(
-            (F.col("sa") >= F.col("sb") * F.lit(threshold) - F.lit(1e-9))
-            & (F.col("sb") >= F.col("sa") * F.lit(threshold) - F.lit(1e-9))
-            & (reachable >= needed)
-        )
-        .select("city", "na", "nb")
-        .distinct()
-    )
-    sets = names.select("city", "norm", "grams")
-    pairs = candidates.join(
-        sets.select("city", F.col("norm").alias("na"), F.col("grams").alias("ga")), ["city", "na"]
-    ).join(sets.select("city", F.col("norm").alias("nb"), F.col("grams").alias("gb")), ["city", "nb"])
-    inter = F.size(F.array_intersect("ga", "gb"))
-    sim = inter / (F.size("ga") + F.size("gb") - inter)
-    similar = pairs.select("city", "na", "nb", sim.alias("similarity")).filter(
-        F.col("similarity") >= F.lit(threshold) - F.lit(1e-12)
-    )
-    ids = grams.select("id", "city", "norm")
-    left = ids.select(F.col("id").alias("ia"), "city", F.col("norm").alias("na"))
-    right = ids.select(F.col("id").alias("ib"), "city", F.col("norm").alias("nb"))
-    expanded = similar.join(left, ["city", "na"]).join(right, ["city", "nb"])
-    return expanded.select(
+    norm = collapse_space(F.lower(F.col("name")))
+    named = cut_lineage(leads.where("city IS NOT NULL").select("id", "city", norm.alias("norm")).where("norm <> ''"))
+    # Numbers stand for names and pieces from here on; they are stored, so that they stay the same.
+    names = cut_lineage(named.select("city", "norm").distinct().withColumn("name", F.monotonically_increasing_id()))
+    pieces = names.select("city", "name", F.explode(name_grams("norm")).alias("gram"))
+    rarest_first = [F.col("f"), F.col("gram")]
+    ranks = add_position(pieces.groupBy("gram").agg(F.count("*").alias("f")), rarest_first, "rank").select("gram", "rank")
+    bits = F.bit_or(F.expr("shiftleft(1L, CAST(rank % 64 AS INT))")).alias("bits")
+    sets = pieces.join(ranks, "gram").groupBy("name", "city").agg(F.sort_array(F.collect_list("rank")).alias("ranks"), bits)
+    similar = cut_lineage(similar_sets(sets, threshold))
+    ids = named.join(names, ["city", "norm"])
+    left, right = (ids.select(F.col("id").alias(f"i{side}"), F.col("name").alias(f"name_{side}")) for side in "ab")
+    return similar.join(left, "name_a").join(right, "name_b").select(
         F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity"
     )
 
