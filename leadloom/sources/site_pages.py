@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +15,10 @@ from leadloom.sources.html_text import first_mailto
 _MAY_LINK = r"""[Hh][Rr][Ee][Ff]\s*=\s*["']?(m|&)"""
 
 
-@F.pandas_udf(T.StringType())
-def _first_mailto(html: pd.Series) -> pd.Series:
-    return html.map(lambda h: None if h is None else first_mailto(h))
+@F.arrow_udf(T.StringType())
+def _first_mailto(html: pa.Array) -> pa.Array:
+    """Pages become Python text one at a time, so that a worker holds no second copy of a batch."""
+    return pa.array((None if h is None else first_mailto(h) for h in (page.as_py() for page in html)), pa.string())
 
 
 def distinct_pages(site_pages: DataFrame) -> DataFrame:
@@ -54,11 +55,14 @@ def mailto_of(html_col: str = "html"):
 
 
 def extract_mailto(site_pages: DataFrame) -> DataFrame:
-    """(url, fetched_at, mailto) for pages that have a mail link."""
+    """(url, fetched_at, mailto) for pages that have a mail link.
+
+    Pages without one are dropped last: a filter right after the parser would run it a second time for every page.
+    """
     found = (
         distinct_pages(site_pages)
         .filter(may_have_mailto())
         .select("url", "fetched_at", "_html_sha", mailto_of().alias("mailto"))
-        .filter(F.col("mailto").isNotNull())
     )
-    return found.dropDuplicates(["url", "fetched_at", "_html_sha"]).select("url", "fetched_at", "mailto")
+    once = found.dropDuplicates(["url", "fetched_at", "_html_sha"])
+    return once.filter(F.col("mailto").isNotNull()).select("url", "fetched_at", "mailto")
