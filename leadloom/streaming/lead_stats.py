@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from leadloom.streaming.common import BATCH, landing_stream, read_batches, run_until_caught_up, write_batch
+from leadloom.streaming.common import BATCH, batch_path, landing_stream, read_batches, run_until_caught_up, write_batch
 
 # A change: an insert carries the lead's source and status, an edit the new status.
 # ``ord`` puts the changes of a lead in order, its insert first.
@@ -26,7 +23,11 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 DELTA_SCHEMA = "dimension STRING, value STRING, delta BIGINT"
-STATE_SCHEMA = "status STRING, last BIGINT"
+_CHANGE = T.StructType([CHANGE_SCHEMA["ord"], CHANGE_SCHEMA["source"], CHANGE_SCHEMA["status"]])
+# A lead's insert and newest status edit, after a micro-batch and before it.
+STANDING_SCHEMA = T.StructType(
+    [CHANGE_SCHEMA["lead_id"], *(T.StructField(c, _CHANGE) for c in ("insert", "edit", "insert_before", "edit_before"))]
+)
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("dimension", T.StringType()),
@@ -36,37 +37,34 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def _status_moves(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the status edits of one lead move between the counts; its latest edit stays in state.
+def merge_changes(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every lead that ``changes`` touch, with its insert and newest status edit before and after them.
 
-    The edit with the greatest ``ord`` sets the status, in whatever order files land.
-    """
-    edits = pd.concat(list(batches))
-    newest = edits.loc[edits["ord"].idxmax()]
-    before, last = state.get if state.exists else (newest["first_status"], None)
-    rows = []
-    if last is None or newest["ord"] > last:
-        state.update((newest["status"], int(newest["ord"])))
-        if newest["status"] != before:
-            rows = [("status", before, -1), ("status", newest["status"], 1)]
-    yield pd.DataFrame(rows, columns=["dimension", "value", "delta"])
-
-
-def count_changes(changes: DataFrame) -> DataFrame:
-    """What a stream of changes adds to the counts: (dimension, value, delta).
-
-    An insert counts where it stands. Status edits are joined to their lead's insert, whichever comes first, so only
-    leads with such edits need a status of their own. Repeated inserts count once; edits of leads that never arrive don't count.
+    The edit with the greatest ``ord`` sets the status, in whatever order changes arrive. Repeated inserts are one.
     """
-    inserts = changes.where("is_insert").select("lead_id", "source", F.col("status").alias("first_status")).dropDuplicates(["lead_id"])
-    values = {"total": F.lit(None).cast("string"), "source": F.col("source"), "status": F.col("first_status")}
-    counted = [F.struct(F.lit(d).alias("dimension"), v.alias("value"), F.lit(1).cast("long").alias("delta")) for d, v in values.items()]
-    added = inserts.select(F.inline(F.array(*counted)))
-    edits = changes.where("NOT is_insert").select("ord", "lead_id", "status")
-    moves = edits.join(inserts.drop("source"), "lead_id").groupBy("lead_id").applyInPandasWithState(
-        _status_moves, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    row = F.struct("ord", "source", "status")
+    arrived = changes.where("is_insert OR lead_id IS NOT NULL").select(
+        "lead_id", F.when(F.col("is_insert"), row).alias("insert"), F.when(~F.col("is_insert"), row).alias("edit"), F.lit(True).alias("new")
+    )
+    earlier = F.when(~F.col("new"), F.col("insert")), F.when(~F.col("new"), F.col("edit"))
+    merged = known.select("lead_id", "insert", "edit", F.lit(False).alias("new")).unionByName(arrived).groupBy("lead_id").agg(
+        F.min(earlier[0]).alias("insert_before"), F.max(earlier[1]).alias("edit_before"),
+        F.min("insert").alias("insert"), F.max("edit").alias("edit"), F.max("new").alias("new"),
     )
-    return added.unionByName(moves)
+    return merged.where("new").drop("new")
+
+
+def count_moves(merged: DataFrame) -> DataFrame:
+    """What merged changes add to the counts: (dimension, value, delta). Edits of leads that have not arrived don't count yet."""
+
+    def counted(insert: str, edit: str, delta: int) -> DataFrame:
+        status = F.when(F.col(edit).isNotNull(), F.col(f"{edit}.status")).otherwise(F.col(f"{insert}.status"))
+        values = {"total": F.lit(None).cast("string"), "source": F.col(f"{insert}.source"), "status": status}
+        places = [F.struct(F.lit(d).alias("dimension"), v.alias("value"), F.lit(delta).alias("delta")) for d, v in values.items()]
+        return merged.where(F.col(insert).isNotNull()).select(F.inline(F.array(*places)))
+
+    moves = counted("insert_before", "edit_before", -1).unionByName(counted("insert", "edit", 1))
+    return moves.groupBy("dimension", "value").agg(F.sum("delta").alias("delta")).where("delta <> 0")
 
 
 def start_lead_stats(
@@ -74,21 +72,28 @@ def start_lead_stats(
 ) -> StreamingQuery:
     """Keep (dimension, value, count) current; every micro-batch writes the full counts.
 
-    Two streams run one after the other. The first lands what each
-    change adds to the counts. The second sums that up; its running counts are state too. Returns the second.
+    Two streams run one after the other. The first stores how the leads it touches stand, beside its progress, and lands
+    what that adds to the counts. The second sums that up; its running counts are state too. Returns the second.
     """
     changes = landing_stream(spark, source_dir, CHANGE_SCHEMA, files_per_batch)
-    deltas = count_changes(changes)
+    standings = os.path.join(checkpoint, "standings")
     landed = os.path.join(out_dir, "lead_stats_deltas")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_batch(merge_changes(read_batches(session, standings, STANDING_SCHEMA, before=batch_id), batch), standings, batch_id)
+        merged = session.read.schema(STANDING_SCHEMA).parquet(batch_path(standings, batch_id))
+        write_batch(count_moves(merged).coalesce(1), landed, batch_id)
+
     run_until_caught_up(
-        deltas.writeStream.format("parquet")
-        .option("path", landed)
-        .option("checkpointLocation", os.path.join(checkpoint, "deltas"))
+        changes.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", os.path.join(checkpoint, "changes"))
         .trigger(availableNow=True)
         .start()
     )
     base = os.path.join(out_dir, "lead_stats")
-    counts = spark.readStream.schema(DELTA_SCHEMA).parquet(landed).groupBy("dimension", "value").agg(F.sum("delta").alias("count"))
+    deltas = spark.readStream.schema(DELTA_SCHEMA).option("recursiveFileLookup", "true").parquet(landed)
+    counts = deltas.groupBy("dimension", "value").agg(F.sum("delta").alias("count"))
     return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: write_batch(batch, base, batch_id))
