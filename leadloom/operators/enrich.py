@@ -22,10 +22,10 @@ def candidate_urls(leads: DataFrame, key: str = "id") -> DataFrame:
     site = trim_space("website")
     with_scheme = F.when(site.startswith("http"), site).otherwise(F.concat(F.lit("https://"), site))
     base = F.regexp_replace(with_scheme, "/$", "")
-    wanted = leads.filter(present("website") & ~present("email"))
-    return wanted.select(
-        key, F.posexplode(F.array(*[F.concat(base, F.lit(p)) for p in CONTACT_PATHS])).alias("rank", "url")
-    ).select(key, F.col("rank").cast("int"), "url")
+    # The site is worked out before its paths are laid out, so once for each lead.
+    wanted = leads.filter(present("website") & ~present("email")).select(key, base.alias("_base"))
+    paths = wanted.select(key, "_base", F.posexplode(F.array(*[F.lit(p) for p in CONTACT_PATHS])).alias("rank", "_path"))
+    return paths.select(key, F.col("rank").cast("int"), F.concat("_base", "_path").alias("url"))
 
 
 def _answer(pages: DataFrame, *keep: Column) -> DataFrame:
@@ -51,6 +51,28 @@ def pages_asked_for(site_pages: DataFrame, candidates: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*site_pages.columns)
 
 
+def _fetch_time() -> Column:
+    """When a page was fetched, as ``t``; one without a fetch time counts as the latest."""
+    return F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit((1 << 63) - 1)).alias("t")
+
+
+def search_pages(site_pages: DataFrame, *keep: Column) -> DataFrame:
+    """(url, t, body, answer) of every fetch, searched where it is stored; ``body`` tells different pages apart."""
+    return _answer(site_pages, F.col("url"), _fetch_time(), F.xxhash64("html").alias("body"), *keep)
+
+
+def latest_answers(searched: DataFrame, bodies: DataFrame) -> DataFrame:
+    """(url, answer) of the latest of the ``searched`` fetches of each url; ``bodies`` (url, t, html) are read only for ties."""
+    fetches = searched.groupBy("url", "t").agg(F.min("answer").alias("answer"), (F.min("body") != F.max("body")).alias("tied"))
+    latest = fetches.groupBy("url").agg(F.max(F.struct("t", "answer", "tied")).alias("p")).select("url", "p.*")
+    latest = stored_copy(latest, "page-answers")
+    # Stored too, so that Spark knows how few there are when it plans the join with the pages.
+    ties = stored_copy(latest.where("tied").select("url", "t"), "page-ties")
+    tied = bodies.join(ties, ["url", "t"], "left_semi")
+    smallest = _answer(tied.groupBy("url").agg(F.min(F.struct("html")).alias("p")).select("url", "p.html"), F.col("url"))
+    return latest.where("NOT tied").select("url", "answer").unionByName(smallest).where("answer IS NOT NULL")
+
+
 def page_answers(site_pages: DataFrame) -> DataFrame:
     """Per url, what its latest fetch answers: (url, answer), answer '' meaning "stop, none".
 
@@ -59,18 +81,7 @@ def page_answers(site_pages: DataFrame) -> DataFrame:
     reduced to their answers where they are stored. Only different pages of one url that were
     fetched at the same, latest time are shuffled to be compared.
     """
-    spark = site_pages.sparkSession
-    # A page without a fetch time counts as the latest.
-    time = F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit((1 << 63) - 1)).alias("t")
-    read = _answer(site_pages, F.col("url"), time, F.xxhash64("html").alias("body"))
-    fetches = read.groupBy("url", "t").agg(F.min("answer").alias("answer"), (F.min("body") != F.max("body")).alias("tied"))
-    latest = fetches.groupBy("url").agg(F.max(F.struct("t", "answer", "tied")).alias("p")).select("url", "p.*")
-    latest = stored_copy(latest, "page-answers")
-    # Stored too, so that Spark knows how few there are when it plans the join with the pages.
-    ties = stored_copy(latest.where("tied").select("url", "t"), "page-ties")
-    tied = site_pages.select("url", time, "html").join(ties, ["url", "t"], "left_semi")
-    smallest = _answer(tied.groupBy("url").agg(F.min(F.struct("html")).alias("p")).select("url", "p.html"), F.col("url"))
-    return latest.where("NOT tied").select("url", "answer").unionByName(smallest).where("answer IS NOT NULL")
+    return latest_answers(search_pages(site_pages), site_pages.select("url", _fetch_time(), "html"))
 
 
 def enrich_emails(candidates: DataFrame, answers: DataFrame, key: str = "id") -> DataFrame:

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from leadloom.functions.emails import page_emails
-from leadloom.operators.enrich import candidate_urls
-from leadloom.sources.site_pages import mailto_of, may_have_mailto
-from leadloom.streaming.common import landing_stream, latest_per_key, read_batches, write_batch
+from leadloom.operators.enrich import candidate_urls, enrich_emails, latest_answers, search_pages
+from leadloom.streaming.common import batch_path, landing_stream, latest_per_key, read_batches, write_batch
 
 ANSWER_SCHEMA = T.StructType(
     [
@@ -25,47 +20,24 @@ ANSWER_SCHEMA = T.StructType(
         T.StructField("found_rank", T.IntegerType()),
     ]
 )
-OUT_SCHEMA = "id BIGINT, email STRING, found_rank INT"
-# Per lead: the latest page seen at each candidate rank, and the answer last emitted.
-STATE_SCHEMA = (
-    "ranks ARRAY<INT>, ts ARRAY<BIGINT>, htmls ARRAY<STRING>, answers ARRAY<STRING>, "
-    "emitted BOOLEAN, email STRING, found_rank INT"
+# A landed page with what was found in it.
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("body", T.LongType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("answer", T.StringType()),
+    ]
+)
+# A candidate url of a lead that a page has landed for.
+ROUTE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("url", T.StringType()),
+    ]
 )
-
-
-def _answer(pages: dict[int, tuple]) -> tuple[str | None, int | None]:
-    for rank in sorted(pages):
-        answer = pages[rank][2]
-        if answer is not None:
-            return (answer or None), rank
-    return None, None
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pages: dict[int, tuple] = {}
-    emitted, email, found_rank = False, None, None
-    if state.exists:
-        ranks, ts, htmls, answers, emitted, email, found_rank = state.get
-        pages = {r: (t, h, a) for r, t, h, a in zip(ranks, ts, htmls, answers)}
-    for pdf in batches:
-        for rank, t, html, answer in zip(pdf["rank"], pdf["t"], pdf["html"], pdf["answer"]):
-            rank, t = int(rank), int(t)
-            answer = None if answer is None or (isinstance(answer, float) and pd.isna(answer)) else answer
-            old = pages.get(rank)
-            # The latest fetch of a url counts; at equal times the smallest html.
-            if old is None or t > old[0] or (t == old[0] and html < old[1]):
-                pages[rank] = (t, html, answer)
-    new_email, new_rank = _answer(pages)
-    ranks = sorted(pages)
-    changed = (not emitted and new_rank is not None) or (emitted and (new_email, new_rank) != (email, found_rank))
-    if changed:
-        emitted, email, found_rank = True, new_email, new_rank
-    state.update(
-        (ranks, [pages[r][0] for r in ranks], [pages[r][1] for r in ranks], [pages[r][2] for r in ranks],
-         emitted, email, found_rank)
-    )
-    rows = [(key[0], new_email, new_rank)] if changed else []
-    yield pd.DataFrame(rows, columns=["id", "email", "found_rank"])
 
 
 def start_site_emails(
@@ -77,40 +49,36 @@ def start_site_emails(
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Route each landed page to the leads whose candidate urls name it, and keep
-    each lead's answer in state; a micro-batch writes only leads whose answer changed.
+    """Keep each lead's answer current; a micro-batch writes only leads whose answer changed.
 
-    The page is reduced to its answer (first address, else mail link) in the JVM
-    before routing; state per lead holds at most five pages.
+    Each page is searched once, where it landed, and stored beside the stream's progress with its answer. A micro-batch
+    then looks again at the leads that its pages belong to. Bodies are read again only to settle ties.
     """
-    cands = candidate_urls(spark.read.parquet(leads_path))
-    pages = landing_stream(spark, source_dir, schema, files_per_batch)
-    timed = pages.select(
-        "url", "html", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("t"),
-        F.get(page_emails("html"), 0).alias("email"),
-    )
-    # Only pages without an address and with a possible mail link reach the parser.
-    by_email = timed.filter(F.col("email").isNotNull()).select("url", "html", "t", F.col("email").alias("answer"))
-    by_link = timed.filter(F.col("email").isNull() & may_have_mailto("html")).select(
-        "url", "html", "t", mailto_of("html").alias("answer")
-    )
-    neither = timed.filter(F.col("email").isNull() & ~may_have_mailto("html")).select(
-        "url", "html", "t", F.lit(None).cast("string").alias("answer")
-    )
-    answered = by_email.unionByName(by_link).unionByName(neither)
-    routed = answered.join(cands, "url")
-    changes = routed.groupBy("id").applyInPandasWithState(
-        _update, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    pages_base, routes_base = (os.path.join(checkpoint, p) for p in ("pages", "routes"))
     base = os.path.join(out_dir, "site_emails")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # One landed file may hold very many pages; dealt out, they are searched by all cores.
+        dealt = batch.repartition("url", "fetched_at")
+        write_batch(search_pages(dealt, F.col("html").alias("page")), pages_base, batch_id)
+        landed = session.read.schema(PAGE_SCHEMA).parquet(batch_path(pages_base, batch_id)).select("url").distinct()
+        candidates = candidate_urls(session.read.parquet(leads_path))
+        write_batch(candidates.join(landed, "url", "left_semi").select("id", "rank", "url"), routes_base, batch_id)
+        touched = session.read.schema(ROUTE_SCHEMA).parquet(batch_path(routes_base, batch_id)).select("id").distinct()
+        routes = read_batches(session, routes_base, ROUTE_SCHEMA, before=batch_id + 1).join(touched, "id", "left_semi")
+        pages = read_batches(session, pages_base, PAGE_SCHEMA, before=batch_id + 1)
+        asked = pages.select("url", "t", "body", "answer").join(routes.select("url").distinct(), "url", "left_semi")
+        answers = latest_answers(asked, pages.select("url", "t", F.col("page").alias("html")))
+        now = enrich_emails(routes.select("id", "rank", "url").distinct(), answers)
+        written = latest_per_key(read_batches(session, base, ANSWER_SCHEMA, before=batch_id), ["id"], ["email", "found_rank"])
+        before = written.select("id", F.struct("email", "found_rank").alias("_before"))
+        same = F.col("email").eqNullSafe(F.col("_before.email")) & F.col("found_rank").eqNullSafe(F.col("_before.found_rank"))
+        write_batch(now.join(before, "id", "left").where(~same).select("id", "email", "found_rank"), base, batch_id)
 
     return (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+        landing_stream(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(update)
+        .option("checkpointLocation", os.path.join(checkpoint, "progress"))
         .trigger(availableNow=True)
         .start()
     )
