@@ -40,3 +40,16 @@ def test_each_unanswered_message_is_reported_once(spark, tmp_path, cuts):
     assert reported[: cuts] == [0] * cuts
     rows = sorted((r.message_id, r.lead_id, r.channel, r.planned_at, r.due_at) for r in current_unanswered(spark, out).collect())
     assert rows == [(i, lead, channel, at, at + dt.timedelta(hours=24)) for i, lead, channel, at in MESSAGES if i in (3, 4, 5, 6)]
+
+
+def test_waiting_messages_are_not_rows_of_a_state_store(spark, tmp_path):
+    """Each row of a state store costs far more than a row of a file. A message that lands after its time is reported too."""
+    outbox, receipts, out, checkpoint = (str(tmp_path / p) for p in ("outbox", "receipts", "out", "checkpoint"))
+    for messages in ([(1, 10, "email", T0), (2, 11, "email", hours(FAR))], [(3, 12, "email", T0), (4, 10, "email", hours(-1))]):
+        spark.createDataFrame(messages, OUTBOX).coalesce(1).write.mode("append").parquet(outbox)
+        spark.createDataFrame([(10, "email", True, T0), (99, "email", True, hours(FAR))], RECEIPTS).coalesce(1).write.mode("append").parquet(receipts)
+        schemas = spark.read.parquet(outbox).schema, spark.read.parquet(receipts).schema
+        query = start_unanswered(spark, outbox, schemas[0], receipts, schemas[1], out, checkpoint)
+        run_until_caught_up(query)
+        assert not query.lastProgress["stateOperators"]
+    assert [r.message_id for r in current_unanswered(spark, out).collect()] == [3]
