@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.strict_json import json_object
 from leadloom.operators.leads import LEAD_COLUMNS, apply_insert_defaults, dedupe_insert, lead_score
+from leadloom.session import cut_lineage
 
 IMPORT_TEXT_FIELDS = (
     "source", "category", "name", "city", "phone", "whatsapp", "email", "website", "job_url", "notes", "priority",
@@ -64,8 +65,11 @@ def score_imports(lead_imports: DataFrame) -> DataFrame:
 def judge_import_lines(stored: DataFrame, lead_imports: DataFrame, id_base: int | None = None) -> DataFrame:
     """Every line with its outcome (``rejected``, ``invalid``, ``duplicate``, ``inserted``),
     normalized fields, score and the id given to inserted lines (``id_base`` + 1 +
-    import_id; ``id_base`` defaults to the largest stored id)."""
-    parsed = parse_import_lines(lead_imports)
+    import_id; ``id_base`` defaults to the largest stored id).
+
+    A few files may hold very many lines. Dealt out, they are parsed by all cores, and only once, however often the
+    parsed lines are used."""
+    parsed = cut_lineage(parse_import_lines(lead_imports.repartition("import_id")))
     records = apply_insert_defaults(parsed.filter("is_record")).withColumn("score", lead_score())
     judged = dedupe_insert(stored, records, order_col="import_id", id_base=id_base)
     rejected = parsed.filter(~F.col("is_record")).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from leadloom.operators.insights import similar_sets
+from leadloom.sources.imports import judge_import_lines
 from leadloom.sources.site_pages import extract_mailto
 
 
@@ -24,3 +25,12 @@ def test_each_page_is_parsed_once(spark):
     found = extract_mailto(pages)
     assert sorted(map(tuple, found.collect())) == [("u", 1, "a@b.example"), ("w", 2, "")]
     assert plan_of(found).split("Initial Plan")[-1].count("EvalPython") == 1
+
+
+def test_each_import_line_is_parsed_once(spark):
+    stored = spark.createDataFrame([(7, "x", "a", None, None)], "id long, source string, name string, phone string, job_url string")
+    bodies = ['{"source": "x", "name": "a"}', '{"source": "x", "name": "b"}', '{"source": "x", "name": "b"}', '{"name": "c"}', "[]"]
+    lines = spark.createDataFrame([(i, "f", i, b) for i, b in enumerate(bodies)], "import_id long, file_name string, line_no int, body string")
+    judged = judge_import_lines(stored, lines.selectExpr("*", "TIMESTAMP_NTZ '2026-05-01' AS landed_at"))
+    assert "from_json" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.outcome for r in judged.orderBy("import_id").collect()] == ["duplicate", "inserted", "duplicate", "invalid", "rejected"]
